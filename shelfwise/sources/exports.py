@@ -23,7 +23,9 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Write ``df`` as headed CSV; with ``skip_empty``, write nothing for no rows.
 
-    Returns whether anything was written.
+    Text with quotes, commas or padding reads back unchanged; NULL is an empty
+    field, so an empty string reads back as NULL. Returns whether anything was
+    written.
     """
     if skip_empty and df.isEmpty():
         return False
