@@ -184,20 +184,49 @@ def rule_inventory() -> list[tuple[str, str, str]]:
     return rules
 
 
-def integrity_counts(required: DataFrame, duplicates: DataFrame, enums: DataFrame,
-                     orphans: DataFrame, dates: DataFrame, inventory: DataFrame) -> DataFrame:
+def required_counts(table: str, df: DataFrame) -> DataFrame:
+    """Missing values per required column: (check, table_name, rule, violations), one scan."""
+    values = _feed_values(table, df) if table in FEEDS else df
+    columns = required_columns(table)
+    counts = values.agg(*(F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)))
+    names = F.array(*(F.lit(c) for c in columns))
+    long = counts.unpivot([], [f"c{i}" for i in range(len(columns))], "slot", "violations")
+    return long.select(
+        F.lit("required").alias("check"), F.lit(table).alias("table_name"),
+        F.element_at(names, F.regexp_extract("slot", r"\d+", 0).cast("int") + 1).alias("rule"),
+        "violations")
+
+
+def orphan_counts(child_table: str, child: DataFrame, column: str,
+                  parent_table: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows without a parent: (check, table_name, rule, violations).
+
+    Child rows are counted per value before the anti-join, so only one row per
+    distinct value reaches it.
+    """
+    per_value = (child.select(F.col(column).alias("value")).filter(F.col("value").isNotNull())
+                 .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    keys = parent.select(F.col(parent_column).alias("value")).distinct()
+    if parent_table in _DIMENSIONS:
+        keys = small_table(keys, DIMENSION_ROWS)
+    missing = per_value.join(keys, "value", "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
+        F.lit("orphan").alias("check"), F.lit(child_table).alias("table_name"),
+        F.lit(column).alias("rule"), "violations")
+
+
+def date_order_counts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Shipments breaking each date rule: (check, table_name, rule, violations)."""
+    broken = date_order_violations(shipments, orders)
+    return broken.groupBy("rule").agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit("date_order").alias("check"), F.lit("shipments").alias("table_name"),
+        "rule", "violations")
+
+
+def integrity_counts(counts: list[DataFrame], inventory: DataFrame) -> DataFrame:
     """Violations per (check, table_name, rule), with 0 for rules nobody breaks."""
-    counted = _union([
-        required.select(F.lit("required").alias("check"), F.col("source").alias("table_name"),
-                        F.col("column").alias("rule")),
-        duplicates.select(F.lit("duplicate").alias("check"), "table_name", "rule"),
-        enums.select(F.lit("enum").alias("check"), "table_name", F.col("column").alias("rule")),
-        orphans.select(F.lit("orphan").alias("check"), F.col("child_table").alias("table_name"),
-                       F.col("column").alias("rule")),
-        dates.select(F.lit("date_order").alias("check"), F.lit("shipments").alias("table_name"),
-                     "rule"),
-    ]).groupBy("check", "table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    counted = _union(counts).groupBy("check", "table_name", "rule").agg(
+        F.sum("violations").alias("violations"))
     return inventory.join(counted, ["check", "table_name", "rule"], "left").select(
         "check", "table_name", "rule",
         F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
-

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import integrity as K
 from shelfwise.operators.upsert import upsert
@@ -52,13 +53,24 @@ def align_order_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, base: str) -> DataFrame:
-    """Violations of every integrity rule, one row per check, table and rule."""
+    """Violations of every integrity rule, one row per check, table and rule.
+
+    Counts come from count-only forms of the checks (no violating row is
+    materialised), joined onto the list of every rule so unbroken rules show 0.
+    """
     inventory = spark.createDataFrame(K.rule_inventory(), "check string, table_name string, rule string")
-    return K.integrity_counts(
-        required_value_violations(spark, base), duplicate_key_violations(spark, base),
-        enum_violations(spark, base), orphan_references(spark, base),
-        date_order_violations(spark, base), inventory,
-    )
+    t = {name: read_table(spark, base, name) for name in (*ENTITY_TABLES, *FEEDS)}
+    counts = [K.required_counts(name, df) for name, df in t.items()]
+    counts.append(duplicate_key_violations(spark, base).groupBy("table_name", "rule").agg(
+        F.count(F.lit(1)).alias("violations")).select(F.lit("duplicate").alias("check"),
+                                                       "table_name", "rule", "violations"))
+    counts.append(enum_violations(spark, base).groupBy("table_name", "column").agg(
+        F.count(F.lit(1)).alias("violations")).select(
+        F.lit("enum").alias("check"), "table_name", F.col("column").alias("rule"), "violations"))
+    counts += [K.orphan_counts(child, t[child], col, parent, t[parent], parent_col)
+               for child, col, parent, parent_col in K.REFERENCES]
+    counts.append(K.date_order_counts(t["shipments"], t["order_book"]))
+    return K.integrity_counts(counts, inventory)
 
 
 def stock_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
