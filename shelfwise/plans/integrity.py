@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import integrity as K
+from shelfwise.operators.customers import validate_emails
 from shelfwise.operators.upsert import upsert
 from shelfwise.schemas import ENTITY_TABLES, FEEDS
 from shelfwise.session import run_dir
@@ -82,3 +83,8 @@ def stock_upsert(spark: SparkSession, base: str, out_dir: str | None = None) ->
     out = out_dir or run_dir(spark, "stock-snapshot")
     merged = upsert(read_table(spark, base, "stock_snapshot"), read_table(spark, base, "stock_updates"))
     return materialize(merged, f"{out}/version-1")
+
+
+def customer_email_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer with email checks; is_invalid flags malformed or shared addresses."""
+    return validate_emails(read_table(spark, base, "shoppers"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.functions import metrics as M
 from shelfwise.operators import demand as D
 from shelfwise.operators import restock as R
+from shelfwise.operators.forecast import demand_forecast as forecast_demand
 from shelfwise.operators.labels import restock_labels
 from shelfwise.operators.replay import restock_replay
 from shelfwise.session import run_dir
@@ -98,3 +99,9 @@ def fulfilled_orders(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
 def shipped_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return D.shipped_order_lines(read_table(spark, base, "order_book"),
                                  read_table(spark, base, "shipments"))
+
+
+def demand_forecast(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Trend forecast of units per product and shipping warehouse for the next 30 days."""
+    return forecast_demand(read_table(spark, base, "order_book"),
+                           read_table(spark, base, "shipments"), as_of)
