@@ -15,6 +15,21 @@ MATCH_COLUMNS = ["order_line_no", "order_id", "order_status", "shipment_line_no"
                  "status", "match_status"]
 
 
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame, left_key: str,
+                             right_key: str) -> DataFrame:
+    """Left join on one key where rows with a NULL key bypass the shuffle.
+
+    A NULL key matches nothing, but in a shuffle join all NULL-keyed rows would
+    land in one task; they are passed through with empty right-hand columns and
+    appended instead.
+    """
+    matched = left.filter(F.col(left_key).isNotNull()).join(
+        right, F.col(left_key) == F.col(right_key), "left")
+    unmatched = left.filter(F.col(left_key).isNull()).select(
+        *left.columns, *(F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields))
+    return matched.unionByName(unmatched)
+
+
 def order_shipment_pairs(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Cleaned orders left-joined to cleaned shipments, labelled Match or Mismatch.
 
@@ -24,7 +39,7 @@ def order_shipment_pairs(orders: DataFrame, shipments: DataFrame) -> DataFrame:
                          "order_status")
     right = shipments.select(F.col("line_no").alias("shipment_line_no"), "shipment_id",
                              F.col("order_id").alias("shipped_order_id"), "status")
-    joined = left.join(right, left["order_id"] == right["shipped_order_id"], "left")
+    joined = left_join_skipping_nulls(left, right, "order_id", "shipped_order_id")
     match = F.when(F.col("order_status") == F.col("status"), F.lit("Match")).otherwise(F.lit("Mismatch"))
     return joined.select(*MATCH_COLUMNS[:6], "product_id", match.alias("match_status"))
 
@@ -68,6 +83,6 @@ def order_stock_enrichment(pairs: DataFrame, stock: DataFrame) -> DataFrame:
     stock_rows = stock.select(F.col("line_no").alias("stock_line_no"),
                               F.col("product_id").alias("stock_product_id"),
                               "warehouse_id", "stock_quantity")
-    joined = pairs.join(stock_rows, pairs["product_id"] == stock_rows["stock_product_id"], "left")
+    joined = left_join_skipping_nulls(pairs, stock_rows, "product_id", "stock_product_id")
     return joined.select("order_line_no", "shipment_line_no", "order_id", "product_id",
                          "match_status", "stock_line_no", "warehouse_id", "stock_quantity")
