@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.metrics import as_date
 from shelfwise.operators.demand import AS_OF, fulfilled_orders
+from shelfwise.operators.restock import available_inventory, recommend, warehouse_shipment_time
 
 HISTORY_WEEKS = 12
 HORIZON_DAYS = 30
@@ -60,3 +61,16 @@ def demand_forecast(orders: DataFrame, shipments: DataFrame, as_of: str | dt.dat
         (weekly_rate / F.lit(7.0)).alias("forecast_daily_rate"),
         (weekly_rate * F.lit(horizon_days / 7.0)).alias("forecast_units"),
     )
+
+
+def forecast_restock_recommendations(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
+                                     as_of: str | dt.date = AS_OF, weeks: int = HISTORY_WEEKS,
+                                     **policy) -> DataFrame:
+    """Restock recommendations driven by the forecast daily rate instead of the trailing velocity.
+
+    The restock policy is unchanged; products without a forecast keep the
+    no-sales velocity.
+    """
+    rate = demand_forecast(orders, shipments, as_of, weeks).select(
+        "product_id", "warehouse_id", F.col("forecast_daily_rate").alias("sales_velocity_per_day"))
+    return recommend(available_inventory(snapshot), rate, warehouse_shipment_time(shipments), **policy)

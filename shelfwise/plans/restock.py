@@ -14,6 +14,7 @@ from shelfwise.functions import metrics as M
 from shelfwise.operators import demand as D
 from shelfwise.operators import restock as R
 from shelfwise.operators.forecast import demand_forecast as forecast_demand
+from shelfwise.operators.forecast import forecast_restock_recommendations as forecast_restock
 from shelfwise.operators.labels import restock_labels
 from shelfwise.operators.replay import restock_replay
 from shelfwise.session import run_dir
@@ -105,3 +106,9 @@ def demand_forecast(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF
     """Trend forecast of units per product and shipping warehouse for the next 30 days."""
     return forecast_demand(read_table(spark, base, "order_book"),
                            read_table(spark, base, "shipments"), as_of)
+
+
+def forecast_restock_recommendations(spark: SparkSession, base: str,
+                                     as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Restock recommendations with the weekly-trend forecast as the daily rate."""
+    return R.sort_by_urgency(forecast_restock(*_inputs(spark, base), as_of=as_of))

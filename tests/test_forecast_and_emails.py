@@ -71,3 +71,23 @@ def test_email_checks_by_brute_force(spark, odd_dir):
     assert got["X3"].reason == "malformed" and got["X4"].reason == "shared"
     assert got["X5"].is_invalid is False and got["X5"].non_ascii_local_part is True
     assert got["X6"].reason == "malformed"
+
+
+def test_forecast_restock_uses_the_trend_rate(spark):
+    from datetime import datetime
+
+    from shelfwise.operators.forecast import forecast_restock_recommendations
+    # a flat 14 units every week for 12 weeks from one warehouse: trend 0, rate 2/day
+    as_of = date(2026, 6, 30)
+    orders = spark.createDataFrame(
+        [(f"O{w}", "C1", "P1", date.fromordinal(as_of.toordinal() - 7 * w), "Delivered", 14)
+         for w in range(12)], SCHEMAS["order_book"])
+    shipments = spark.createDataFrame(
+        [(f"S{w}", f"O{w}", "W1", "C1", "Standard", "Delivered", as_of, as_of, None, f"T{w}")
+         for w in range(12)], SCHEMAS["shipments"])
+    snapshot = spark.createDataFrame([("P1", "W1", 10, 0, datetime(2026, 6, 1))],
+                                     SCHEMAS["stock_snapshot"])
+    (row,) = forecast_restock_recommendations(snapshot, orders, shipments).collect()
+    assert row.sales_velocity_per_day == 2.0
+    assert (row.reorder_point, row.safety_stock, row.target_stock) == (24.0, 28.0, 88.0)
+    assert row.recommended_restock_quantity == 78
