@@ -22,6 +22,22 @@ def decimal_text(c: Column, digits: int) -> Column:
     return F.regexp_replace(trimmed, r"\.$", ".0")
 
 
+def money_text(c: Column) -> Column:
+    """An amount with a dollar sign and grouped thousands ('$67,359.64')."""
+    return F.concat(F.lit("$"), F.format_number(c, 2))
+
+
+def percent_text(c: Column, digits: int = 1) -> Column:
+    """A percentage rounded for display ('56.7%')."""
+    return F.concat(F.format_number(c, digits), F.lit("%"))
+
+
+def status_text(c: Column) -> Column:
+    """A stock status as words ('OUT_OF_STOCK' -> 'Out of stock')."""
+    words = F.lower(F.regexp_replace(c, "_", " "))
+    return F.concat(F.upper(F.substring(words, 1, 1)), F.substring(words, 2, 1 << 20))
+
+
 def restock_labels(top: DataFrame, by_warehouse: DataFrame) -> DataFrame:
     """Labels for the top restock priorities, with their warehouse's totals."""
     summary = by_warehouse.select(
