@@ -14,7 +14,7 @@ from shelfwise.operators import reconcile as RC
 from shelfwise.plans.restock import recommendations
 from shelfwise.schemas import FEED_KEYS, FEEDS
 from shelfwise.session import run_dir
-from shelfwise.sources.exports import materialize
+from shelfwise.sources.exports import materialize, run_together
 from shelfwise.sources.tables import read_table
 
 AS_OF = CL.AS_OF
@@ -91,9 +91,10 @@ def feed_preview(spark: SparkSession, base: str, n: int = 5, as_of: str | dt.dat
 def _cleaning_job(spark: SparkSession, name: str, audits: dict[str, DataFrame],
                   clean: DataFrame, out_dir: str | None) -> DataFrame:
     out = out_dir or run_dir(spark, f"clean-{name}")
-    for audit, df in audits.items():
-        df.write.mode("errorifexists").parquet(f"{out}/audit/{audit}")
-    return materialize(clean, f"{out}/clean").orderBy("line_no")
+    writes = [lambda df=df, audit=audit: df.write.mode("errorifexists").parquet(f"{out}/audit/{audit}")
+              for audit, df in audits.items()]
+    results = run_together([*writes, lambda: materialize(clean, f"{out}/clean")])
+    return results[-1].orderBy("line_no")
 
 
 def clean_order_feed(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,

@@ -12,7 +12,7 @@ from shelfwise.operators import products as P
 from shelfwise.operators import shortages as S
 from shelfwise.operators.demand import AS_OF
 from shelfwise.session import run_dir
-from shelfwise.sources.exports import export_csv, materialize
+from shelfwise.sources.exports import export_csv, materialize, run_together
 from shelfwise.sources.tables import read_table
 
 
@@ -120,10 +120,15 @@ def supply_chain_insights(spark: SparkSession, base: str, as_of: str | dt.date =
     read those tables, so no base analytic is computed twice.
     """
     out = out_dir or run_dir(spark, "insights")
-    perf = materialize(_perf(spark, base), f"{out}/carrier_performance")
-    top = materialize(P.top_selling_products(_sales(spark, base, as_of)), f"{out}/top_products")
-    short = materialize(_classified(spark, base, as_of), f"{out}/inventory_shortages")
-    export_csv(C.sort_carriers(perf), f"{out}/carrier_performance.csv", skip_empty=False)
-    export_csv(top.orderBy("rank"), f"{out}/top_products.csv", skip_empty=False)
-    export_csv(S.inventory_shortages(short), f"{out}/inventory_shortages.csv", skip_empty=False)
+    perf, top, short = run_together([
+        lambda: materialize(_perf(spark, base), f"{out}/carrier_performance"),
+        lambda: materialize(P.top_selling_products(_sales(spark, base, as_of)), f"{out}/top_products"),
+        lambda: materialize(_classified(spark, base, as_of), f"{out}/inventory_shortages"),
+    ])
+    run_together([
+        lambda: export_csv(C.sort_carriers(perf), f"{out}/carrier_performance.csv", skip_empty=False),
+        lambda: export_csv(top.orderBy("rank"), f"{out}/top_products.csv", skip_empty=False),
+        lambda: export_csv(S.inventory_shortages(short), f"{out}/inventory_shortages.csv",
+                           skip_empty=False),
+    ])
     return I.executive_summary(top, perf, short)

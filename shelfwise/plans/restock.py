@@ -18,7 +18,7 @@ from shelfwise.operators.forecast import forecast_restock_recommendations as for
 from shelfwise.operators.labels import restock_labels
 from shelfwise.operators.replay import restock_replay
 from shelfwise.session import run_dir
-from shelfwise.sources.exports import export_csv, export_json_lines, materialize
+from shelfwise.sources.exports import export_csv, export_json_lines, materialize, run_together
 from shelfwise.sources.tables import read_table
 
 AS_OF = D.AS_OF
@@ -46,8 +46,8 @@ def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date
     out = out_dir or run_dir(spark, "restock")
     saved = materialize(recommendations(spark, base, as_of), f"{out}/recommendations")
     ordered = R.sort_by_urgency(saved)
-    export_csv(ordered, f"{out}/restock_recommendations.csv")
-    export_json_lines(ordered, f"{out}/restock_recommendations.json")
+    run_together([lambda: export_csv(ordered, f"{out}/restock_recommendations.csv"),
+                  lambda: export_json_lines(ordered, f"{out}/restock_recommendations.json")])
     return ordered
 
 

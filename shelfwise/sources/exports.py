@@ -8,8 +8,14 @@ of the DataFrame, so a sorted DataFrame gives sorted part files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # CSV options that keep values exactly: quotes escaped by doubling, and no
 # trimming of leading or trailing white space on either side of a round trip.
 CSV_OPTIONS = {
@@ -51,3 +57,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a CSV export under a known schema."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+def run_together(actions: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    Each action is submitted from its own thread, so the scheduler can run the
+    jobs side by side and keep every executor busy; the first failure is raised.
+    """
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [future.result() for future in futures]
