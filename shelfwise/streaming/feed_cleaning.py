@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import cleaning as CL
 from shelfwise.schemas import FEED_KEYS, ORDER_STATUSES, SCHEMAS, SHIPMENT_STATUSES, UNKNOWN
+from shelfwise.sources.exports import run_together
 from shelfwise.streaming import versioned as V
 
 REJECT_SCHEMA = T.StructType([
@@ -103,14 +104,15 @@ class FeedCleaningStream:
 
         first = (V.read_table(self.spark, self.first_dir, self.parsed_schema)
                  .filter(F.col(V.BATCH) == batch_id).drop(V.BATCH))
-        V.write_batch(_repair(self.feed, first, self.as_of), self.clean_dir, batch_id)
-
         duplicates = parsed.join(first.select("line_no"), "line_no", "left_anti").select(
             F.lit(self.feed).alias("feed"), "line_no", F.lit("duplicate").alias("reason"))
         dropped = first.select(F.lit(self.feed).alias("feed"), "line_no",
                                _date_reason(self.feed, self.as_of).alias("reason")
                                ).filter(F.col("reason").isNotNull())
-        V.write_batch(duplicates.unionByName(dropped), self.reject_dir, batch_id)
+        run_together([
+            lambda: V.write_batch(_repair(self.feed, first, self.as_of), self.clean_dir, batch_id),
+            lambda: V.write_batch(duplicates.unionByName(dropped), self.reject_dir, batch_id),
+        ])
 
     def start(self, source_dir: str, file_glob: str | None = None,
               files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:

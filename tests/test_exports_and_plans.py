@@ -80,16 +80,36 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# jobs that only build a plan (the writing jobs are covered by the DuckDB comparisons)
+LAZY_JOBS = [
+    restock.recommendations, restock.restock_core, restock.top_restocks, restock.restock_by_warehouse,
+    restock.restock_display_labels, restock.restock_as_of_replay, restock.sales_velocity,
+    restock.demand_profile, restock.warehouse_shipment_time, restock.demand_forecast,
+    restock.forecast_restock_recommendations, insights.carrier_performance, insights.carrier_summary,
+    insights.carrier_service_pivot, insights.best_worst_carrier, insights.carrier_options,
+    insights.product_sales, insights.top_selling_products, insights.top_category,
+    insights.approx_product_reach, insights.inventory_shortages, insights.stock_status_pivot,
+    insights.urgent_warehouses, insights.shortage_listing, insights.executive_summary,
+    insights.distinct_dimension_values, feeds.feed_row_counts, feeds.feed_null_profile,
+    feeds.duplicate_feed_rows, feeds.feed_quality_report, feeds.feed_rejects, feeds.feed_preview,
+    feeds.order_shipment_matches, feeds.unshipped_orders, feeds.order_stock_enrichment,
+    integrity.required_value_violations, integrity.duplicate_key_violations,
+    integrity.enum_violations, integrity.orphan_references, integrity.date_order_violations,
+    integrity.align_order_status, integrity.integrity_report, integrity.customer_email_validation,
+]
+
+
 def test_plans_stay_in_the_jvm_and_avoid_products(spark, small_dir):
-    jobs = [restock.recommendations(spark, small_dir), insights.inventory_shortages(spark, small_dir),
-            insights.carrier_options(spark, small_dir), feeds.order_stock_enrichment(spark, small_dir),
-            integrity.orphan_references(spark, small_dir), feeds.feed_rejects(spark, small_dir),
-            restock.restock_as_of_replay(spark, small_dir)]
-    for df in jobs:
-        plan = _plan(df)
+    for job in LAZY_JOBS:
+        plan = _plan(job(spark, small_dir))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
-            assert bad not in plan, bad
+            assert bad not in plan, (job.__name__, bad)
+
+
+def test_few_valued_join_keys_are_broadcast(spark, small_dir):
+    plan = _plan(insights.carrier_options(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_first_line_per_key_is_an_aggregate_not_a_window(spark, small_dir):
