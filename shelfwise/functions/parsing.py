@@ -1,6 +1,6 @@
 """Parsing and stripping of raw feed text, as JVM-side column expressions.
 
-Spark's own casts are more lenient than the feeds' contract (``try_cast`` takes
+Spark's own casts are more lenient than the feed format allows (``try_cast`` takes
 ``' 2025-7-1'`` as a date and ``'1d'`` as a number), so every parse is guarded
 by an anchored pattern of exactly the accepted forms.
 """

@@ -23,7 +23,7 @@ WELL_FORMED = rf"^{_ATOM}(?:\.{_ATOM})*@(?:{_LABEL}\.)+\p{{L}}{{2,}}\z"
 
 
 def validate_emails(shoppers: DataFrame) -> DataFrame:
-    """One row per customer with the checks and an overall verdict."""
+    """One row per customer with each check and whether the address is invalid."""
     email = F.col("email")
     address = F.lower(F.trim(email))
     holders = (shoppers.select(address.alias("address")).filter(F.col("address").isNotNull())
