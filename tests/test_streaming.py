@@ -13,9 +13,10 @@ from shelfwise.operators import quality as Q
 from shelfwise.operators.carriers import carrier_performance
 from shelfwise.operators.upsert import upsert
 from shelfwise.schemas import SCHEMAS
+from shelfwise.streaming import versioned
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
-from shelfwise.streaming.feed_cleaning import FeedCleaningStream
-from shelfwise.streaming.stock_stream import StockUpsertStream
+from shelfwise.streaming.feed_cleaning import REJECT_SCHEMA, FeedCleaningStream
+from shelfwise.streaming.stock_stream import VERSION_SCHEMA, StockUpsertStream
 from tests.conftest import same_rows, spark_rows
 
 
@@ -104,3 +105,29 @@ def test_cleaning_is_idempotent(spark, odd_dir):
     once = CL.clean_shipment_feed(raw)
     again = CL.clean_shipment_feed(once)
     assert same_rows(spark_rows(once), spark_rows(again))
+
+
+def test_rerun_batches_replace_their_own_output(spark, small_dir):
+    raw = spark.read.schema(SCHEMAS["order_feed"]).parquet(os.path.join(small_dir, "order_feed.parquet"))
+    first, second = _split(raw, "line_no", 2)
+    stream = FeedCleaningStream(spark, "order_feed", tempfile.mkdtemp(prefix="rerun-"))
+    for path, schema in ((stream.first_dir, stream.parsed_schema),
+                         (stream.clean_dir, stream.clean_schema), (stream.reject_dir, REJECT_SCHEMA)):
+        versioned.ensure_table(spark, path, schema)
+    # a batch that fails after writing is run again with the same id: output must not double
+    stream.process(first, 0)
+    stream.process(first, 0)
+    stream.process(second, 1)
+    stream.process(second, 1)
+    assert same_rows(spark_rows(stream.clean_table()), spark_rows(Q.clean_feed("order_feed", raw)))
+    assert same_rows(spark_rows(stream.rejects()), spark_rows(Q.rejects("order_feed", raw)))
+
+    ts = datetime(2026, 6, 1)
+    snapshot = spark.createDataFrame([("P1", "W1", 5, 0, ts)], SCHEMAS["stock_snapshot"])
+    updates = spark.createDataFrame([(1, "P1", "W1", 9, 0, ts), (2, "P2", "W1", 3, 0, ts)],
+                                    SCHEMAS["stock_updates"])
+    stock = StockUpsertStream(spark, tempfile.mkdtemp(prefix="rerun-stock-"), snapshot)
+    versioned.ensure_table(spark, stock.version_dir, VERSION_SCHEMA)
+    stock.process(updates, 0)
+    stock.process(updates, 0)
+    assert same_rows(spark_rows(stock.current_snapshot()), spark_rows(upsert(snapshot, updates)))
