@@ -15,8 +15,11 @@ State lives in three batch-partitioned tables under ``state_dir`` (first lines,
 clean rows, rejects) plus the stream checkpoint, so a restart neither loses nor
 repeats a line, and the clean table can be read while the stream runs.
 
-Scale: step 1 is a partial aggregate, so a hot key leaves each task as one row;
-step 2 scans only the key columns of the claimed table.
+Scale: step 1 is a partial aggregate, so a hot key leaves each task as one row.
+Step 2 broadcasts the batch's keys (after checking their count) and scans only
+the key columns of the claimed table against them, so the claimed table, which
+grows with the stream, is never shuffled; larger batches fall back to a
+shuffle join.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.operators import cleaning as CL
 from shelfwise.schemas import FEED_KEYS, ORDER_STATUSES, SCHEMAS, SHIPMENT_STATUSES, UNKNOWN
 from shelfwise.sources.exports import run_together
+from shelfwise.sources.tables import small_table
 from shelfwise.streaming import versioned as V
 
 REJECT_SCHEMA = T.StructType([
@@ -39,6 +43,9 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType(), True),
 ])
 
+# Largest number of distinct keys in one micro-batch that is broadcast to probe the claimed keys.
+BATCH_KEY_ROWS = 5_000_000
+
 _PARSE = {"order_feed": CL.parse_order_feed, "shipment_feed": CL.parse_shipment_feed}
 
 
@@ -96,11 +103,20 @@ class FeedCleaningStream:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         parsed = _PARSE[self.feed](lines)
-        candidates = CL.keep_first(parsed, self.keys)
-        claimed = self._claimed_keys(batch_id)
-        on = [candidates[k].eqNullSafe(claimed[f"claimed_{k}"]) for k in self.keys]
-        new_first = candidates.join(claimed, on, "left_anti")
-        V.write_batch(new_first, self.first_dir, batch_id)
+        candidates = CL.keep_first(parsed, self.keys).persist()
+        try:
+            # probe the (large, growing) claimed table with this batch's keys: once the
+            # batch's key count is checked, the keys are broadcast and the claimed table
+            # is only scanned, never shuffled
+            probe = small_table(candidates.select(*self.keys), BATCH_KEY_ROWS)
+            claimed = self._claimed_keys(batch_id)
+            on = [claimed[f"claimed_{k}"].eqNullSafe(probe[k]) for k in self.keys]
+            seen = claimed.join(probe, on, "left_semi")
+            back = [candidates[k].eqNullSafe(seen[f"claimed_{k}"]) for k in self.keys]
+            new_first = candidates.join(seen, back, "left_anti")
+            V.write_batch(new_first, self.first_dir, batch_id)
+        finally:
+            candidates.unpersist()
 
         first = (V.read_table(self.spark, self.first_dir, self.parsed_schema)
                  .filter(F.col(V.BATCH) == batch_id).drop(V.BATCH))
