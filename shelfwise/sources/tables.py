@@ -6,6 +6,7 @@ schema, so column pruning and filter pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def register_views(spark: SparkSession, base: str, names: tuple[str, ...] | None = None) -> list[str]:
+    """Register tables of ``base`` as temporary views named after them, for SQL users.
+
+    Missing tables are skipped; returns the names registered.
+    """
+    registered = []
+    for name in names or tuple(SCHEMAS):
+        try:
+            read_table(spark, base, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        registered.append(name)
+    return registered
+
+
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 

@@ -50,3 +50,12 @@ def test_csv_numbering_across_many_splits(spark, small_dir):
         assert same_rows(spark_rows(got), spark_rows(_expected(feed)))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_tables_register_as_sql_views(spark, small_dir):
+    from shelfwise.sources.tables import register_views
+    names = register_views(spark, small_dir)
+    assert {"order_book", "shipments", "order_feed", "stock_updates"} <= set(names)
+    count = spark.sql("SELECT COUNT(*) FROM order_book WHERE order_status = 'Delivered'").first()[0]
+    assert count == spark.read.parquet(os.path.join(small_dir, "order_book.parquet")).filter(
+        "order_status = 'Delivered'").count()
