@@ -21,7 +21,7 @@ MODULES = (restock, insights, feeds, integrity, streams)
 def find_job(name: str):
     for module in MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        if callable(job) and not name.startswith("_") and job.__module__ == module.__name__:
             return job
     raise SystemExit(f"unknown job: {name}")
 
