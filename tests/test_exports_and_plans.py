@@ -126,3 +126,14 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan or \
         "GreaterThanOrEqual(order_date" in plan
     assert "ReadSchema: struct<order_id:string,product_id:string,order_date:date,order_status:string,quantity:bigint>" in plan
+
+
+def test_date_partitioned_order_book_is_pruned(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="partitioned-")
+    for name in ("order_book", "shipments"):
+        df = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(small_dir, f"{name}.parquet"))
+        writer = df.write.partitionBy("order_date") if name == "order_book" else df.write
+        writer.parquet(os.path.join(base, f"{name}.parquet"))
+    partitioned = restock.sales_velocity(spark, base)
+    assert "PartitionFilters: [isnotnull(order_date" in _plan(partitioned)
+    assert same_rows(spark_rows(partitioned), spark_rows(restock.sales_velocity(spark, small_dir)))
