@@ -137,3 +137,10 @@ def test_date_partitioned_order_book_is_pruned(spark, small_dir):
     partitioned = restock.sales_velocity(spark, base)
     assert "PartitionFilters: [isnotnull(order_date" in _plan(partitioned)
     assert same_rows(spark_rows(partitioned), spark_rows(restock.sales_velocity(spark, small_dir)))
+
+
+def test_windows_only_over_bounded_input(spark, small_dir):
+    for job in LAZY_JOBS:
+        plan = _plan(job(spark, small_dir))
+        if "Window [" in plan or "WindowGroupLimit" in plan:
+            assert "TakeOrderedAndProject" in plan or "GlobalLimit" in plan, job.__name__
