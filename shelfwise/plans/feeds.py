@@ -154,8 +154,8 @@ def order_shipment_reconciliation(spark: SparkSession, base: str, as_of: str | d
     return RC.reconciliation_summary(pairs)
 
 
-def order_shipment_matches(spark: SparkSession, base: str) -> DataFrame:
-    return RC.order_shipment_matches(_pairs(spark, base))
+def order_shipment_matches(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return RC.order_shipment_matches(_pairs(spark, base, as_of))
 
 
 def unshipped_orders(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -163,10 +163,10 @@ def unshipped_orders(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
                                CL.clean_shipment_feed(_feed(spark, base, "shipment_feed")))
 
 
-def status_match_counts(spark: SparkSession, base: str) -> DataFrame:
-    return RC.status_match_counts(_pairs(spark, base))
+def status_match_counts(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return RC.status_match_counts(_pairs(spark, base, as_of))
 
 
-def order_stock_enrichment(spark: SparkSession, base: str) -> DataFrame:
-    return RC.order_stock_enrichment(_pairs(spark, base),
+def order_stock_enrichment(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return RC.order_stock_enrichment(_pairs(spark, base, as_of),
                                      CL.clean_stock_feed(_feed(spark, base, "stock_feed")))

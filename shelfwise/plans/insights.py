@@ -64,12 +64,13 @@ def product_sales(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF)
     return _sales(spark, base, as_of)
 
 
-def top_selling_products(spark: SparkSession, base: str, k: int = P.TOP_PRODUCTS) -> DataFrame:
-    return P.top_selling_products(_sales(spark, base), k)
+def top_selling_products(spark: SparkSession, base: str, k: int = P.TOP_PRODUCTS,
+                         as_of: str | dt.date = AS_OF) -> DataFrame:
+    return P.top_selling_products(_sales(spark, base, as_of), k)
 
 
-def top_category(spark: SparkSession, base: str) -> DataFrame:
-    return P.top_category(P.top_selling_products(_sales(spark, base)))
+def top_category(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return P.top_category(P.top_selling_products(_sales(spark, base, as_of)))
 
 
 def approx_product_reach(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -83,32 +84,35 @@ def inventory_shortages(spark: SparkSession, base: str, as_of: str | dt.date = A
     return S.inventory_shortages(_classified(spark, base, as_of))
 
 
-def stock_status_pivot(spark: SparkSession, base: str) -> DataFrame:
-    return S.stock_status_pivot(_classified(spark, base)).orderBy("warehouse_name")
+def stock_status_pivot(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return S.stock_status_pivot(_classified(spark, base, as_of)).orderBy("warehouse_name")
 
 
-def urgent_warehouses(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
-    return S.urgent_warehouses(_classified(spark, base), k)
+def urgent_warehouses(spark: SparkSession, base: str, k: int = 3,
+                      as_of: str | dt.date = AS_OF) -> DataFrame:
+    return S.urgent_warehouses(_classified(spark, base, as_of), k)
 
 
-def shortage_listing(spark: SparkSession, base: str) -> DataFrame:
-    return S.shortage_listing(_classified(spark, base))
+def shortage_listing(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return S.shortage_listing(_classified(spark, base, as_of))
 
 
-def warehouses_with_shortage(spark: SparkSession, base: str) -> DataFrame:
-    return S.warehouses_with_shortage(_classified(spark, base)).orderBy("warehouse_name")
+def warehouses_with_shortage(spark: SparkSession, base: str,
+                             as_of: str | dt.date = AS_OF) -> DataFrame:
+    return S.warehouses_with_shortage(_classified(spark, base, as_of)).orderBy("warehouse_name")
 
 
 # summary
 
-def executive_summary(spark: SparkSession, base: str) -> DataFrame:
-    return I.executive_summary(P.top_selling_products(_sales(spark, base)), _perf(spark, base),
-                               _classified(spark, base))
+def executive_summary(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return I.executive_summary(P.top_selling_products(_sales(spark, base, as_of)), _perf(spark, base),
+                               _classified(spark, base, as_of))
 
 
-def distinct_dimension_values(spark: SparkSession, base: str) -> DataFrame:
-    return I.distinct_dimension_values(P.top_selling_products(_sales(spark, base)),
-                                       _classified(spark, base), _perf(spark, base))
+def distinct_dimension_values(spark: SparkSession, base: str,
+                              as_of: str | dt.date = AS_OF) -> DataFrame:
+    return I.distinct_dimension_values(P.top_selling_products(_sales(spark, base, as_of)),
+                                       _classified(spark, base, as_of), _perf(spark, base))
 
 
 def supply_chain_insights(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,

@@ -51,20 +51,22 @@ def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date
     return ordered
 
 
-def restock_core(spark: SparkSession, base: str) -> DataFrame:
-    return R.restock_core(recommendations(spark, base))
+def restock_core(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return R.restock_core(recommendations(spark, base, as_of))
 
 
-def top_restocks(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return R.top_restocks(recommendations(spark, base), k)
+def top_restocks(spark: SparkSession, base: str, k: int = 10,
+                 as_of: str | dt.date = AS_OF) -> DataFrame:
+    return R.top_restocks(recommendations(spark, base, as_of), k)
 
 
-def restock_by_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    return R.restock_by_warehouse(recommendations(spark, base))
+def restock_by_warehouse(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    return R.restock_by_warehouse(recommendations(spark, base, as_of))
 
 
-def restock_display_labels(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    recs = recommendations(spark, base)
+def restock_display_labels(spark: SparkSession, base: str, k: int = 10,
+                           as_of: str | dt.date = AS_OF) -> DataFrame:
+    recs = recommendations(spark, base, as_of)
     return restock_labels(R.top_restocks(recs, k), R.restock_by_warehouse(recs))
 
 

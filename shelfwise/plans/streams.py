@@ -7,8 +7,12 @@ processed everything available.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators.cleaning import AS_OF
+
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
@@ -20,8 +24,8 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def order_feed_stream_cleaning(spark: SparkSession, base: str) -> DataFrame:
-    stream = FeedCleaningStream(spark, "order_feed", run_dir(spark, "order-feed-stream"))
+def order_feed_stream_cleaning(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    stream = FeedCleaningStream(spark, "order_feed", run_dir(spark, "order-feed-stream"), as_of)
     _run(stream.start(base, file_glob="order_feed.parquet"))
     return stream.clean_table().orderBy("line_no")
 
