@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.cleaning import AS_OF
-
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
