@@ -14,6 +14,7 @@ from shelfwise.operators import reconcile as RC
 from shelfwise.plans.restock import recommendations
 from shelfwise.schemas import FEED_KEYS, FEEDS
 from shelfwise.session import run_dir
+from shelfwise.sources.csv_feed import read_csv_feed
 from shelfwise.sources.exports import materialize, run_together
 from shelfwise.sources.tables import read_table
 
@@ -170,3 +171,15 @@ def status_match_counts(spark: SparkSession, base: str, as_of: str | dt.date = A
 def order_stock_enrichment(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     return RC.order_stock_enrichment(_pairs(spark, base, as_of),
                                      CL.clean_stock_feed(_feed(spark, base, "stock_feed")))
+
+
+def clean_csv_feed(spark: SparkSession, path: str, feed: str, as_of: str | dt.date = AS_OF,
+                   out_dir: str | None = None) -> DataFrame:
+    """Clean a feed delivered as headed CSV files: lines numbered in file order, then cleaned.
+
+    Missing-value tokens in the CSV become NULL before the cleaning rules apply;
+    the cleaned table is written once under out_dir and returned.
+    """
+    raw = read_csv_feed(spark, path, feed)
+    out = out_dir or run_dir(spark, f"clean-csv-{feed}")
+    return materialize(Q.clean_feed(feed, raw, as_of), f"{out}/clean").orderBy("line_no")

@@ -59,3 +59,14 @@ def test_tables_register_as_sql_views(spark, small_dir):
     count = spark.sql("SELECT COUNT(*) FROM order_book WHERE order_status = 'Delivered'").first()[0]
     assert count == spark.read.parquet(os.path.join(small_dir, "order_book.parquet")).filter(
         "order_status = 'Delivered'").count()
+
+
+def test_csv_delivered_feed_cleans_like_parquet(spark, odd_dir):
+    from shelfwise.operators import quality as Q
+    from shelfwise.plans.feeds import clean_csv_feed
+    raw = spark.read.schema(SCHEMAS["shipment_feed"]).parquet(os.path.join(odd_dir, "shipment_feed.parquet"))
+    raw = raw.withColumn("line_no", F.row_number().over(Window.orderBy("line_no")).cast("long"))
+    out = tempfile.mkdtemp(prefix="csv-clean-")
+    _write_csv(raw, os.path.join(out, "ships.csv"), 2)
+    got = clean_csv_feed(spark, os.path.join(out, "ships.csv"), "shipment_feed", out_dir=os.path.join(out, "run"))
+    assert same_rows(spark_rows(got), spark_rows(Q.clean_feed("shipment_feed", _expected(raw))))
