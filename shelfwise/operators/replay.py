@@ -8,8 +8,11 @@ Plan: one pass over the inputs for all dates rather than one plan per date.
 Order-shipment pairs are first reduced to (product, warehouse, order_date)
 sums, then each sum is fanned out only to the dates whose 30-day window holds
 that order date (at most five); deliveries are reduced to (warehouse, day) sums
-and fanned out to the dates on or after that day. Both fan-outs multiply
-pre-aggregated rows by a bounded number of dates, never raw rows by raw rows.
+and fanned out to the dates on or after that day. The per-date velocities of a
+(product, warehouse) and the per-date shipment times of a warehouse are then
+folded into maps of at most one entry per date, so the snapshot is joined once
+at its own grain and only expanded to the dates after the join: the shuffle
+carries each snapshot row once, not once per date.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import metrics as M
 from shelfwise.operators.demand import AS_OF, fulfilled_orders
-from shelfwise.operators.restock import available_inventory, recommend
+from shelfwise.operators.restock import apply_policy, available_inventory
 
 
 def replay_dates(as_of: str | dt.date = AS_OF, weeks: int = 13) -> list[dt.date]:
@@ -55,8 +58,10 @@ def restock_replay(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
         daily.select("product_id", "warehouse_id", "units",
                      F.explode(in_window).alias("as_of"))
         .groupBy("as_of", "product_id", "warehouse_id")
-        .agg((F.sum("units").cast("double") / F.lit(float(velocity_days)))
-             .alias("sales_velocity_per_day"))
+        .agg((F.sum("units").cast("double") / F.lit(float(velocity_days))).alias("v"))
+        # at most one entry per replay date, so each map holds at most ``weeks`` entries
+        .groupBy("product_id", "warehouse_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "v"))).alias("v_by_date"))
     )
 
     delivered = (
@@ -70,12 +75,19 @@ def restock_replay(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
     shipment_time = (
         delivered.select("warehouse_id", "n", "days", F.explode(after_delivery).alias("as_of"))
         .groupBy("as_of", "warehouse_id")
-        .agg((F.sum("days").cast("double") / F.sum("n")).alias("mean_days"))
-        .select("as_of", "warehouse_id",
-                F.when(F.col("mean_days") == 0, F.lit(M.NO_DELIVERY_DAYS))
-                .otherwise(F.col("mean_days")).alias("avg_shipment_time_days"))
+        .agg((F.sum("days").cast("double") / F.sum("n")).alias("t"))
+        .groupBy("warehouse_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "t"))).alias("t_by_date"))
     )
 
-    inventory = available_inventory(snapshot).select(
-        F.explode(date_array).alias("as_of"), "product_id", "warehouse_id", "available_quantity")
-    return recommend(inventory, velocity, shipment_time, extra_keys=("as_of",), **policy)
+    joined = (
+        available_inventory(snapshot).select("product_id", "warehouse_id", "available_quantity")
+        .join(velocity, ["product_id", "warehouse_id"], "left")
+        .join(shipment_time, "warehouse_id", "left")
+    )
+    per_date = joined.select(
+        "product_id", "warehouse_id", "available_quantity", "v_by_date", "t_by_date",
+        F.explode(date_array).alias("as_of"))
+    return apply_policy(per_date, ["as_of", "product_id", "warehouse_id"],
+                        F.try_element_at(F.col("v_by_date"), F.col("as_of")),
+                        F.try_element_at(F.col("t_by_date"), F.col("as_of")), **policy)

@@ -70,12 +70,7 @@ def warehouse_shipment_time(shipments: DataFrame, delivered_by: str | dt.date |
 
 
 def recommend(inventory: DataFrame, velocity: DataFrame, shipment_time: DataFrame,
-              safety_days: int = M.SAFETY_STOCK_DAYS,
-              threshold_days: int = M.RESTOCK_THRESHOLD_DAYS,
-              replenish_days: int = M.REPLENISH_DAYS,
-              no_sales_velocity: float = M.NO_SALES_VELOCITY,
-              no_delivery_days: float = M.NO_DELIVERY_DAYS,
-              extra_keys: tuple[str, ...] = ()) -> DataFrame:
+              extra_keys: tuple[str, ...] = (), **policy) -> DataFrame:
     """Apply the restock policy to inventory joined with velocity and shipment time.
 
     ``inventory`` has product_id, warehouse_id, available_quantity; ``velocity``
@@ -90,16 +85,31 @@ def recommend(inventory: DataFrame, velocity: DataFrame, shipment_time: DataFram
         .join(shipment_time.select(*extra_keys, "warehouse_id", "avg_shipment_time_days"),
               [*extra_keys, "warehouse_id"], "left")
     )
-    v = F.coalesce(F.col("sales_velocity_per_day"), F.lit(no_sales_velocity))
-    t = F.coalesce(F.nullif(F.col("avg_shipment_time_days"), F.lit(0.0)), F.lit(no_delivery_days))
+    return apply_policy(joined, keys, F.col("sales_velocity_per_day"),
+                        F.col("avg_shipment_time_days"), **policy)
+
+
+def apply_policy(rows: DataFrame, keys: list[str], velocity: Column, shipment_days: Column,
+                 safety_days: int = M.SAFETY_STOCK_DAYS,
+                 threshold_days: int = M.RESTOCK_THRESHOLD_DAYS,
+                 replenish_days: int = M.REPLENISH_DAYS,
+                 no_sales_velocity: float = M.NO_SALES_VELOCITY,
+                 no_delivery_days: float = M.NO_DELIVERY_DAYS) -> DataFrame:
+    """The recommendation columns for rows with available_quantity, a velocity and a shipment time.
+
+    Missing velocity falls back to the no-sales velocity; missing or zero
+    shipment time to the default days. Rows above their reorder point drop out.
+    """
+    v = F.coalesce(velocity, F.lit(no_sales_velocity))
+    t = F.coalesce(F.nullif(shipment_days, F.lit(0.0)), F.lit(no_delivery_days))
     a = F.col("available_quantity")
-    levels = joined.select(
+    levels = rows.select(
         *keys, a.alias("a"), v.alias("v"), t.alias("t"),
         M.safety_stock(v, safety_days).alias("safety"),
         M.reorder_point(v, t, threshold_days).alias("reorder"),
     ).withColumn("target", M.target_stock(F.col("v"), F.col("safety"), replenish_days))
     return levels.filter(F.col("a").cast("double") <= F.col("reorder")).select(
-        *extra_keys, "product_id", "warehouse_id",
+        *keys,
         M.restock_quantity(F.col("target"), F.col("a")).alias("recommended_restock_quantity"),
         F.col("a").alias("current_available_stock"),
         round_exact(F.col("v"), 2).alias("sales_velocity_per_day"),
