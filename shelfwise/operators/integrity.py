@@ -225,8 +225,8 @@ def date_order_counts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def integrity_counts(counts: list[DataFrame], inventory: DataFrame) -> DataFrame:
     """Violations per (check, table_name, rule), with 0 for rules nobody breaks."""
-    counted = _union(counts).groupBy("check", "table_name", "rule").agg(
-        F.sum("violations").alias("violations"))
+    # every count branch already yields one row per (check, table_name, rule)
+    counted = _union(counts)
     return inventory.join(counted, ["check", "table_name", "rule"], "left").select(
         "check", "table_name", "rule",
         F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
