@@ -5,14 +5,12 @@ For every date D of the replay, the recommendation is recomputed with
 on or before D; stock is the current snapshot throughout.
 
 Plan: one pass over the inputs for all dates rather than one plan per date.
-Order-shipment pairs are first reduced to (product, warehouse, order_date)
-sums, then each sum is fanned out only to the dates whose 30-day window holds
-that order date (at most five); deliveries are reduced to (warehouse, day) sums
-and fanned out to the dates on or after that day. The per-date velocities of a
-(product, warehouse) and the per-date shipment times of a warehouse are then
-folded into maps of at most one entry per date, so the snapshot is joined once
-at its own grain and only expanded to the dates after the join: the shuffle
-carries each snapshot row once, not once per date.
+Order-shipment pairs are aggregated once per (product, warehouse) with one
+conditional sum per replay date (the units of the pairs inside that date's
+window), and deliveries once per warehouse with one conditional total and count
+per date. Both aggregate partially before their shuffle. The snapshot is joined
+once at its own grain and only expanded to the dates after the join, so the
+shuffle carries each snapshot row once, not once per date.
 """
 
 from __future__ import annotations
@@ -37,57 +35,38 @@ def restock_replay(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
                    as_of: str | dt.date = AS_OF, weeks: int = 13,
                    velocity_days: int = M.VELOCITY_DAYS, **policy) -> DataFrame:
     dates = replay_dates(as_of, weeks)
-    date_array = F.array(*(F.lit(d) for d in dates))
     first, last = min(dates), max(dates)
 
     recent = fulfilled_orders(
         orders.select("order_id", "product_id", "order_date", "order_status", "quantity"),
         first, velocity_days,
     ).filter(F.col("order_date") <= F.lit(last))
-    daily = (
-        recent.join(shipments.select("order_id", "warehouse_id"), "order_id", "inner")
-        .groupBy("product_id", "warehouse_id", "order_date")
-        .agg(F.sum("quantity").alias("units"))
-    )
-    in_window = F.filter(
-        date_array,
-        lambda d: (d >= F.col("order_date"))
-        & (F.col("order_date") >= F.date_sub(d, velocity_days)),
-    )
-    velocity = (
-        daily.select("product_id", "warehouse_id", "units",
-                     F.explode(in_window).alias("as_of"))
-        .groupBy("as_of", "product_id", "warehouse_id")
-        .agg((F.sum("units").cast("double") / F.lit(float(velocity_days))).alias("v"))
-        # at most one entry per replay date, so each map holds at most ``weeks`` entries
-        .groupBy("product_id", "warehouse_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "v"))).alias("v_by_date"))
-    )
+    pairs = recent.join(shipments.select("order_id", "warehouse_id"), "order_id", "inner")
+    order_date = F.col("order_date")
+    # one conditional sum per replay date: units of the pairs inside that date's window
+    velocity = pairs.groupBy("product_id", "warehouse_id").agg(*(
+        (F.sum(F.when((order_date <= F.lit(d)) & (order_date >= F.date_sub(F.lit(d), velocity_days)),
+                      F.col("quantity"))).cast("double") / F.lit(float(velocity_days))).alias(f"v{i}")
+        for i, d in enumerate(dates)))
 
-    delivered = (
-        shipments.filter(F.col("actual_delivery").isNotNull()
-                         & (F.col("actual_delivery") <= F.lit(last)))
-        .groupBy("warehouse_id", "actual_delivery")
-        .agg(F.count(F.lit(1)).alias("n"),
-             F.sum(M.delivery_days(F.col("actual_delivery"), F.col("ship_date"))).alias("days"))
-    )
-    after_delivery = F.filter(date_array, lambda d: d >= F.col("actual_delivery"))
-    shipment_time = (
-        delivered.select("warehouse_id", "n", "days", F.explode(after_delivery).alias("as_of"))
-        .groupBy("as_of", "warehouse_id")
-        .agg((F.sum("days").cast("double") / F.sum("n")).alias("t"))
-        .groupBy("warehouse_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "t"))).alias("t_by_date"))
-    )
+    actual = F.col("actual_delivery")
+    days = M.delivery_days(actual, F.col("ship_date"))
+    delivered = shipments.filter(actual.isNotNull() & (actual <= F.lit(last)))
+    # per replay date: total days and count of the deliveries made by then
+    shipment_time = delivered.groupBy("warehouse_id").agg(*(
+        (F.sum(F.when(actual <= F.lit(d), days)).cast("double")
+         / F.count(F.when(actual <= F.lit(d), F.lit(1)))).alias(f"t{i}")
+        for i, d in enumerate(dates)))
 
     joined = (
         available_inventory(snapshot).select("product_id", "warehouse_id", "available_quantity")
         .join(velocity, ["product_id", "warehouse_id"], "left")
         .join(shipment_time, "warehouse_id", "left")
     )
-    per_date = joined.select(
-        "product_id", "warehouse_id", "available_quantity", "v_by_date", "t_by_date",
-        F.explode(date_array).alias("as_of"))
-    return apply_policy(per_date, ["as_of", "product_id", "warehouse_id"],
-                        F.try_element_at(F.col("v_by_date"), F.col("as_of")),
-                        F.try_element_at(F.col("t_by_date"), F.col("as_of")), **policy)
+    per_date = F.array(*(
+        F.struct(F.lit(d).alias("as_of"), F.col(f"v{i}").alias("v"), F.col(f"t{i}").alias("t"))
+        for i, d in enumerate(dates)))
+    expanded = joined.select("product_id", "warehouse_id", "available_quantity",
+                             F.inline(per_date))
+    return apply_policy(expanded, ["as_of", "product_id", "warehouse_id"],
+                        F.col("v"), F.col("t"), **policy)
