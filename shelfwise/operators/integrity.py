@@ -216,9 +216,16 @@ def orphan_counts(child_table: str, child: DataFrame, column: str,
 
 
 def date_order_counts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Shipments breaking each date rule: (check, table_name, rule, violations)."""
-    broken = date_order_violations(shipments, orders)
-    return broken.groupBy("rule").agg(F.count(F.lit(1)).alias("violations")).select(
+    """Shipments breaking each date rule: (check, table_name, rule, violations), one aggregate."""
+    joined = shipments.select("order_id", "ship_date", "estimated_delivery", "actual_delivery").join(
+        orders.select("order_id", "order_date"), "order_id", "left")
+    ship = F.col("ship_date")
+    counts = joined.agg(
+        F.count_if(ship < F.col("order_date")).alias(DATE_RULES[0]),
+        F.count_if(F.col("estimated_delivery") < ship).alias(DATE_RULES[1]),
+        F.count_if(F.col("actual_delivery") < ship).alias(DATE_RULES[2]),
+    )
+    return counts.unpivot([], list(DATE_RULES), "rule", "violations").select(
         F.lit("date_order").alias("check"), F.lit("shipments").alias("table_name"),
         "rule", "violations")
 
