@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.carriers import carrier_summary
 
-_PART_SCHEMA = ("part", "amount", "label", "rate")
-
-
 def _part(df: DataFrame, part: str, amount=None, label=None, rate=None) -> DataFrame:
     none = F.lit(None)
     return df.select(

@@ -96,7 +96,3 @@ FEED_KEYS: dict[str, tuple[str, ...]] = {
     "stock_feed": ("product_id", "warehouse_id"),
     "shipment_feed": ("shipment_id",),
 }
-
-
-def columns_of(name: str) -> list[str]:
-    return SCHEMAS[name].fieldNames()
