@@ -6,10 +6,12 @@ enforce; these jobs find every row that breaks one, so a data team can count,
 quarantine or fix them.
 
 Scale: each check is one scan of its table. Key checks aggregate partially
-before the shuffle; foreign-key checks first reduce the child column to its
-distinct values, anti-join those with the parent keys, and only then pick the
-child rows holding a missing value, so a hot product or warehouse costs one
-row per task on the way to the join.
+before the shuffle. Foreign-key checks broadcast the parent keys when the
+parent is provably small and anti-join the child in one map-side scan; for a
+large parent they reduce the child column to its distinct values, anti-join
+those with the parent keys, and only then pick the child rows holding a
+missing value, so a hot product or warehouse costs one row per task on the
+way to the join.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from shelfwise.operators import cleaning as CL
 from shelfwise.schemas import (
     ENTITY_TABLES, FEEDS, ORDER_STATUSES, PRIMARY_KEYS, SCHEMAS, SERVICE_LEVELS, SHIPMENT_STATUSES,
 )
-from shelfwise.sources.tables import DIMENSION_ROWS, small_table
+from shelfwise.sources.tables import has_at_most
 
 # Columns the data model lets be NULL.
 OPTIONAL_COLUMNS = {("shipments", "actual_delivery")}
@@ -65,8 +67,8 @@ DATE_RULES = ("shipped_before_ordered", "estimated_before_shipped", "delivered_b
 # Tables referenced by their whole composite key; the others by their first column.
 _COMPOSITE_REFS = {"carriers", "stock_snapshot"}
 
-# Parents that are dimension tables, broadcast once their size is checked.
-_DIMENSIONS = {"warehouses", "carriers"}
+# Largest parent table whose keys are broadcast for a foreign-key check.
+PARENT_KEY_ROWS = 1_000_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -130,17 +132,30 @@ def enum_violations(table: str, df: DataFrame, column: str, allowed: tuple[str,
         row_ref(table).alias("row_ref"), F.col(column).alias("value")).distinct()
 
 
+def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows (with ``value``) whose non-NULL value has no parent row.
+
+    A parent of at most PARENT_KEY_ROWS rows (checked by counting no more than
+    that) has its keys broadcast, and the child is anti-joined in one map-side
+    scan without a shuffle. A larger parent is handled in two steps: distinct
+    child values are anti-joined with the parent keys, and the child rows
+    holding a missing value are then picked by a semi-join, so a hot value
+    reaches the first join as a single row.
+    """
+    present = child.filter(F.col(column).isNotNull()).withColumn("value", F.col(column))
+    keys = parent.select(F.col(parent_column).alias("value")).distinct()
+    if has_at_most(parent, PARENT_KEY_ROWS):
+        return present.join(F.broadcast(keys), "value", "left_anti")
+    missing = present.select("value").distinct().join(keys, "value", "left_anti")
+    return present.join(missing, "value", "left_semi")
+
+
 def orphan_references(child_table: str, child: DataFrame, column: str,
                       parent_table: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL value has no parent: (child_table, column, row_ref, value)."""
-    values = child.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    keys = parent.select(F.col(parent_column).alias("value")).distinct()
-    if parent_table in _DIMENSIONS:
-        keys = small_table(keys, DIMENSION_ROWS)
-    missing = values.join(keys, "value", "left_anti")
-    rows = child.withColumn("value", F.col(column)).join(missing, "value", "left_semi")
-    return rows.select(F.lit(child_table).alias("child_table"), F.lit(column).alias("column"),
-                       row_ref(child_table).alias("row_ref"), "value")
+    return _orphans(child, column, parent, parent_column).select(
+        F.lit(child_table).alias("child_table"), F.lit(column).alias("column"),
+        row_ref(child_table).alias("row_ref"), "value")
 
 
 def date_order_violations(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -199,18 +214,9 @@ def required_counts(table: str, df: DataFrame) -> DataFrame:
 
 def orphan_counts(child_table: str, child: DataFrame, column: str,
                   parent_table: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows without a parent: (check, table_name, rule, violations).
-
-    Child rows are counted per value before the anti-join, so only one row per
-    distinct value reaches it.
-    """
-    per_value = (child.select(F.col(column).alias("value")).filter(F.col("value").isNotNull())
-                 .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
-    keys = parent.select(F.col(parent_column).alias("value")).distinct()
-    if parent_table in _DIMENSIONS:
-        keys = small_table(keys, DIMENSION_ROWS)
-    missing = per_value.join(keys, "value", "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
+    """Child rows without a parent: (check, table_name, rule, violations)."""
+    return _orphans(child.select(column), column, parent, parent_column).agg(
+        F.count(F.lit(1)).alias("violations")).select(
         F.lit("orphan").alias("check"), F.lit(child_table).alias("table_name"),
         F.lit(column).alias("rule"), "violations")
 

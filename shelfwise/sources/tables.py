@@ -37,13 +37,18 @@ def register_views(spark: SparkSession, base: str, names: tuple[str, ...] | None
     return registered
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, counting no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 
     The bound is checked by counting at most ``max_rows + 1`` rows; a larger
     table is returned unchanged and joined by shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df, max_rows):
         return F.broadcast(df)
     return df
 
