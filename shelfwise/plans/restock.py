@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions import metrics as M
@@ -46,8 +47,13 @@ def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date
     out = out_dir or run_dir(spark, "restock")
     saved = materialize(recommendations(spark, base, as_of), f"{out}/recommendations")
     ordered = R.sort_by_urgency(saved)
-    run_together([lambda: export_csv(ordered, f"{out}/restock_recommendations.csv"),
-                  lambda: export_json_lines(ordered, f"{out}/restock_recommendations.json")])
+    # sort once for both exports; the cached partitions keep the sorted order
+    sorted_once = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_together([lambda: export_csv(sorted_once, f"{out}/restock_recommendations.csv"),
+                      lambda: export_json_lines(sorted_once, f"{out}/restock_recommendations.json")])
+    finally:
+        sorted_once.unpersist()
     return ordered
 
 
