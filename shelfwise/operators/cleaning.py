@@ -94,11 +94,16 @@ def parse_order_feed(raw: DataFrame) -> DataFrame:
     )
 
 
+def drop_bad_dates(orders: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Orders with a parsed date on or before ``as_of``; missing and future dates go."""
+    return orders.filter(F.col("order_date").isNotNull() & ~after_day(F.col("order_date"), as_of))
+
+
 def clean_order_feed(raw: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
     """One row per surviving order: first line, status repaired, valid past date."""
     first = keep_first(parse_order_feed(raw), ORDER_KEYS)
     repaired = first.withColumn("order_status", repair_status(F.col("order_status"), ORDER_STATUSES))
-    return repaired.filter(F.col("order_date").isNotNull() & ~after_day(F.col("order_date"), as_of))
+    return drop_bad_dates(repaired, as_of)
 
 
 def invalid_order_status_rows(raw: DataFrame) -> DataFrame:
@@ -121,15 +126,22 @@ def parse_stock_feed(raw: DataFrame) -> DataFrame:
                       parse_number(F.col("stock_quantity")).alias("stock_quantity"))
 
 
-def clean_stock_feed(raw: DataFrame) -> DataFrame:
-    """One integer, non-negative stock count per (product_id, warehouse_id)."""
-    parsed = parse_stock_feed(raw)
+def clamp_stock(stock: DataFrame) -> DataFrame:
+    """Negative stock counts become 0; missing counts stay missing."""
     q = F.col("stock_quantity")
-    clamped = parsed.withColumn("stock_quantity", F.when(q < 0, F.lit(0.0)).otherwise(q))
-    first = keep_first(clamped, STOCK_KEYS)
+    return stock.withColumn("stock_quantity", F.when(q < 0, F.lit(0.0)).otherwise(q))
+
+
+def stock_to_integer(stock: DataFrame) -> DataFrame:
+    """Missing counts become 0, then counts are truncated toward zero to BIGINT."""
     whole = F.coalesce(F.col("stock_quantity"), F.lit(0.0)).try_cast("bigint")
-    return first.select("line_no", "product_id", "warehouse_id",
-                        F.coalesce(whole, F.lit(0)).cast("bigint").alias("stock_quantity"))
+    return stock.withColumn("stock_quantity", F.coalesce(whole, F.lit(0)).cast("bigint"))
+
+
+def clean_stock_feed(raw: DataFrame) -> DataFrame:
+    """One integer, non-negative stock count per (product_id, warehouse_id)."""
+    first = keep_first(clamp_stock(parse_stock_feed(raw)), STOCK_KEYS)
+    return stock_to_integer(first).select("line_no", "product_id", "warehouse_id", "stock_quantity")
 
 
 def negative_stock_rows(raw: DataFrame) -> DataFrame:
@@ -154,13 +166,17 @@ def parse_shipment_feed(raw: DataFrame) -> DataFrame:
                       strip_text(F.col("status")).alias("status"))
 
 
+def fill_blank_carrier(carrier: Column) -> Column:
+    """A stripped carrier that is NULL or empty becomes Unknown."""
+    return F.when(carrier.isNull() | (carrier == ""), F.lit(UNKNOWN)).otherwise(carrier)
+
+
 def clean_shipment_feed(raw: DataFrame) -> DataFrame:
     """One row per shipment_id: first line, status repaired, blank carrier Unknown."""
     first = keep_first(parse_shipment_feed(raw), SHIPMENT_KEYS)
-    carrier = F.col("carrier")
     return first.select(
         "line_no", "shipment_id", "order_id",
-        F.when(carrier.isNull() | (carrier == ""), F.lit(UNKNOWN)).otherwise(carrier).alias("carrier"),
+        fill_blank_carrier(F.col("carrier")).alias("carrier"),
         repair_status(F.col("status"), SHIPMENT_STATUSES).alias("status"),
     )
 

@@ -8,13 +8,18 @@ Unknown on both sides can match, and an order without shipment is a mismatch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MATCH_COLUMNS = ["order_line_no", "order_id", "order_status", "shipment_line_no", "shipment_id",
                  "status", "match_status"]
 
 
+def status_match(order_status: Column, shipment_status: Column) -> Column:
+    """'Match' when both statuses are equal, else 'Mismatch' (a missing shipment included)."""
+    return F.when(order_status == shipment_status, F.lit("Match")).otherwise(F.lit("Mismatch"))
+
+
 def left_join_skipping_nulls(left: DataFrame, right: DataFrame, left_key: str,
                              right_key: str) -> DataFrame:
     """Left join on one key where rows with a NULL key bypass the shuffle.
@@ -40,7 +45,7 @@ def order_shipment_pairs(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     right = shipments.select(F.col("line_no").alias("shipment_line_no"), "shipment_id",
                              F.col("order_id").alias("shipped_order_id"), "status")
     joined = left_join_skipping_nulls(left, right, "order_id", "shipped_order_id")
-    match = F.when(F.col("order_status") == F.col("status"), F.lit("Match")).otherwise(F.lit("Mismatch"))
+    match = status_match(F.col("order_status"), F.col("status"))
     return joined.select(*MATCH_COLUMNS[:6], "product_id", match.alias("match_status"))
 
 

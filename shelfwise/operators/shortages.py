@@ -101,10 +101,15 @@ def urgent_warehouses(shortages: DataFrame, k: int = 3) -> DataFrame:
                       "warehouse_name")
 
 
+def filter_shortages(shortages: DataFrame, statuses: tuple[str, ...] = SHORT_STATUSES) -> DataFrame:
+    """Shortage rows whose stock status is one of ``statuses``."""
+    return shortages.filter(F.col("stock_status").isin(*statuses))
+
+
 def shortage_listing(shortages: DataFrame) -> DataFrame:
     """Every short product with its available units, by warehouse name and severity."""
     return (
-        shortages.filter(F.col("stock_status").isin(*SHORT_STATUSES))
+        filter_shortages(shortages)
         .orderBy(F.asc("warehouse_name"), M.stock_status_rank(F.col("stock_status")),
                  F.asc("warehouse_id"), F.asc("product_id"))
         .select("warehouse_id", "warehouse_name", "product_id", "product_name",

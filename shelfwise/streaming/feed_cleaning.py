@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import cleaning as CL
-from shelfwise.schemas import FEED_KEYS, ORDER_STATUSES, SCHEMAS, SHIPMENT_STATUSES, UNKNOWN
+from shelfwise.schemas import FEED_KEYS, ORDER_STATUSES, SCHEMAS, SHIPMENT_STATUSES
 from shelfwise.sources.exports import run_together
 from shelfwise.sources.tables import small_table
 from shelfwise.streaming import versioned as V
@@ -63,12 +63,10 @@ def _repair(feed: str, first: DataFrame, as_of: str | dt.date) -> DataFrame:
     if feed == "order_feed":
         repaired = first.withColumn(
             "order_status", CL.repair_status(F.col("order_status"), ORDER_STATUSES))
-        return repaired.filter(F.col("order_date").isNotNull()
-                               & ~CL.after_day(F.col("order_date"), as_of))
-    carrier = F.col("carrier")
+        return CL.drop_bad_dates(repaired, as_of)
     return first.select(
         "line_no", "shipment_id", "order_id",
-        F.when(carrier.isNull() | (carrier == ""), F.lit(UNKNOWN)).otherwise(carrier).alias("carrier"),
+        CL.fill_blank_carrier(F.col("carrier")).alias("carrier"),
         CL.repair_status(F.col("status"), SHIPMENT_STATUSES).alias("status"),
     )
 
