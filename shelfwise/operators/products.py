@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shelfwise.functions.rounding import round_scaled
 from shelfwise.operators.demand import AS_OF, fulfilled_orders
+from shelfwise.operators.ranking import top_k
 
 SALES_DAYS = 90
 TOP_PRODUCTS = 5
@@ -59,10 +59,7 @@ def best_sellers_order():
 
 def top_selling_products(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The k products with the most units, ties by product id; ranked 1..k."""
-    top = sales.orderBy(*best_sellers_order()).limit(k)
-    # at most k rows, so a window without partitioning is bounded
-    rank = F.row_number().over(Window.orderBy(*best_sellers_order()))
-    return top.select(rank.cast("int").alias("rank"), *SALES_COLUMNS)
+    return top_k(sales, best_sellers_order(), k, "rank", SALES_COLUMNS)
 
 
 def top_category(top: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shelfwise.functions.parsing import is_blank
 from shelfwise.operators import cleaning as CL
+from shelfwise.operators.ranking import top_k
 from shelfwise.schemas import FEED_KEYS, ORDER_STATUSES, SHIPMENT_STATUSES
 
 AS_OF = CL.AS_OF
@@ -113,10 +113,8 @@ def rejects(name: str, raw: DataFrame, as_of: str | dt.date = AS_OF) -> DataFram
 
 def preview(name: str, clean: DataFrame, n: int = 5) -> DataFrame:
     """The first n clean rows in file order: (feed, position, line_no)."""
-    top = clean.select("line_no").orderBy("line_no").limit(n)
-    # at most n rows, so a window without partitioning is bounded
-    position = F.row_number().over(Window.orderBy("line_no")).cast("int")
-    return top.select(F.lit(name).alias("feed"), position.alias("position"), "line_no")
+    top = top_k(clean.select("line_no"), [F.asc("line_no")], n, "position", ["line_no"])
+    return top.select(F.lit(name).alias("feed"), "position", "line_no")
 
 
 def row_count(source: str, df: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shelfwise.functions import metrics as M
 from shelfwise.functions.rounding import round_exact
 from shelfwise.operators.demand import AS_OF, sales_velocity
+from shelfwise.operators.ranking import top_k
 
 RECOMMENDATION_COLUMNS = [
     "product_id", "warehouse_id", "recommended_restock_quantity", "current_available_stock",
@@ -142,10 +142,7 @@ def sort_by_urgency(recs: DataFrame) -> DataFrame:
 
 def top_restocks(recs: DataFrame, k: int = 10) -> DataFrame:
     """The k most urgent recommendations, numbered 1..k (a top-k, planned as one sort-limit)."""
-    top = recs.orderBy(*urgency_order()).limit(k)
-    # ``top`` has at most k rows, so this window without a partition is bounded.
-    rank = F.row_number().over(Window.orderBy(*urgency_order()))
-    return top.select(rank.cast("int").alias("priority"), *RECOMMENDATION_COLUMNS)
+    return top_k(recs, urgency_order(), k, "priority", RECOMMENDATION_COLUMNS)
 
 
 def restock_core(recs: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shelfwise.functions import metrics as M
 from shelfwise.functions.rounding import round_scaled
 from shelfwise.operators.demand import AS_OF, warehouse_demand
+from shelfwise.operators.ranking import top_k
 from shelfwise.operators.restock import available_inventory
 from shelfwise.schemas import STOCK_STATUSES
 from shelfwise.sources.tables import DIMENSION_ROWS, small_table
@@ -94,11 +94,7 @@ def urgent_warehouses(shortages: DataFrame, k: int = 3) -> DataFrame:
         shortages.filter(F.col("stock_status") == "OUT_OF_STOCK")
         .groupBy("warehouse_name").agg(F.min("warehouse_id").alias("first_id"))
     )
-    order = [F.asc("first_id"), F.asc("warehouse_name")]
-    top = names.orderBy(*order).limit(k)
-    # at most k rows, so a window without partitioning is bounded
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "warehouse_name")
+    return top_k(names, [F.asc("first_id"), F.asc("warehouse_name")], k, "rank", ["warehouse_name"])
 
 
 def filter_shortages(shortages: DataFrame, statuses: tuple[str, ...] = SHORT_STATUSES) -> DataFrame:
