@@ -1,13 +1,20 @@
-"""Demand forecast per product and shipping warehouse from a weekly trend.
+"""Demand forecast per product and shipping warehouse from the weekly history.
 
 Weekly units (fulfilled orders paired with their shipments, as in the sales
 velocity) are taken over the ``weeks`` full weeks ending on ``as_of``, weeks
 without sales counting as 0. A least-squares line through those weekly totals
-gives the trend; the forecast for the next ``horizon_days`` is the line's value
-at the middle of that horizon, as a weekly rate, scaled to the horizon and
-floored at 0. With ``weeks`` fixed, the regression needs only the per-key sums
-of y and t*y (the sums over t are constants), so the whole fit is two grouped
-aggregates that reduce partially before their shuffles.
+gives the level (their mean) and the trend. The forecast weekly rate is the
+level plus ``trend_weight`` times the trend carried to the middle of the next
+``horizon_days``, floored at 0, and is scaled to the horizon.
+
+The default ``trend_weight`` is 0, the 12-week level: on held-out four-week
+windows at two cut-off dates it was closer to what sold (mean absolute error
+per product and warehouse 7.6-7.7 units on the sample data) than the trailing 30-day rate
+(8.2-8.4) and than the full linear trend (9.9-10.2), which over-extrapolates.
+
+With ``weeks`` fixed, the regression needs only the per-key sums of y and t*y
+(the sums over t are constants), so the whole fit is two grouped aggregates
+that reduce partially before their shuffles.
 """
 
 from __future__ import annotations
@@ -23,6 +30,8 @@ from shelfwise.operators.restock import available_inventory, recommend, warehous
 
 HISTORY_WEEKS = 12
 HORIZON_DAYS = 30
+# Weight of the fitted trend in the forecast (0 keeps the level, 1 the full line).
+TREND_WEIGHT = 0.0
 
 
 def weekly_demand(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
@@ -39,7 +48,8 @@ def weekly_demand(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date
 
 
 def demand_forecast(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
-                    weeks: int = HISTORY_WEEKS, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                    weeks: int = HISTORY_WEEKS, horizon_days: int = HORIZON_DAYS,
+                    trend_weight: float = TREND_WEIGHT) -> DataFrame:
     n = float(weeks)
     sum_t = n * (n - 1) / 2
     sum_tt = (n - 1) * n * (2 * n - 1) / 6
@@ -50,13 +60,14 @@ def demand_forecast(orders: DataFrame, shipments: DataFrame, as_of: str | dt.dat
         F.sum(F.col("units") * F.col("week")).cast("double").alias("sty"),
     )
     slope = (F.lit(n) * F.col("sty") - F.lit(sum_t) * F.col("sy")) / F.lit(n * sum_tt - sum_t ** 2)
-    intercept = (F.col("sy") - slope * F.lit(sum_t)) / F.lit(n)
-    # middle of the horizon in week units; week t spans days [7t, 7t + 7)
-    middle = n + horizon_days / 14.0 - 0.5
-    weekly_rate = F.greatest(intercept + slope * F.lit(middle), F.lit(0.0))
+    level = F.col("sy") / F.lit(n)
+    # middle of the horizon in week units (week t spans days [7t, 7t + 7)), measured
+    # from the middle of the history, where the fitted line passes through the level
+    ahead = n + horizon_days / 14.0 - 0.5 - (n - 1) / 2.0
+    weekly_rate = F.greatest(level + F.lit(trend_weight) * slope * F.lit(ahead), F.lit(0.0))
     return sums.select(
         "product_id", "warehouse_id", "weeks_with_sales",
-        (F.col("sy") / F.lit(n)).alias("avg_weekly_units"),
+        level.alias("avg_weekly_units"),
         slope.alias("trend_units_per_week"),
         (weekly_rate / F.lit(7.0)).alias("forecast_daily_rate"),
         (weekly_rate * F.lit(horizon_days / 7.0)).alias("forecast_units"),

@@ -18,6 +18,8 @@ def test_forecast_equals_least_squares_per_key(spark, small_dir):
     orders = spark.read.schema(SCHEMAS["order_book"]).parquet(os.path.join(small_dir, "order_book.parquet"))
     shipments = spark.read.schema(SCHEMAS["shipments"]).parquet(os.path.join(small_dir, "shipments.parquet"))
     got = {(r.product_id, r.warehouse_id): r for r in demand_forecast(orders, shipments).collect()}
+    trend = {(r.product_id, r.warehouse_id): r
+             for r in demand_forecast(orders, shipments, trend_weight=1.0).collect()}
 
     o = orders.toPandas()
     s = shipments.select("order_id", "warehouse_id").toPandas()
@@ -35,10 +37,11 @@ def test_forecast_equals_least_squares_per_key(spark, small_dir):
         for week, units in weekly.loc[key].items():
             y[week] = units
         slope, intercept = np.polyfit(t, y, 1)
-        rate = max(intercept + slope * (12 + 30 / 14 - 0.5), 0.0)
+        line_rate = max(intercept + slope * (12 + 30 / 14 - 0.5), 0.0)
         assert abs(row.trend_units_per_week - slope) < 1e-9
-        assert abs(row.forecast_units - rate * 30 / 7) < 1e-9
         assert abs(row.avg_weekly_units - y.mean()) < 1e-12
+        assert abs(row.forecast_units - y.mean() * 30 / 7) < 1e-9
+        assert abs(trend[key].forecast_units - line_rate * 30 / 7) < 1e-9
 
 
 _ATOM = r"[\p{L}\p{N}!#$%&'*+/=?^_`{|}~-]+"
@@ -91,3 +94,27 @@ def test_forecast_restock_uses_the_trend_rate(spark):
     assert row.sales_velocity_per_day == 2.0
     assert (row.reorder_point, row.safety_stock, row.target_stock) == (24.0, 28.0, 88.0)
     assert row.recommended_restock_quantity == 78
+
+
+def test_forecast_beats_the_trailing_rate_on_held_out_weeks(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.demand import fulfilled_orders, sales_velocity
+    orders = spark.read.schema(SCHEMAS["order_book"]).parquet(os.path.join(odd_dir, "order_book.parquet"))
+    shipments = spark.read.schema(SCHEMAS["shipments"]).parquet(os.path.join(odd_dir, "shipments.parquet"))
+    keys = ["product_id", "warehouse_id"]
+    for cut, end in (("2026-05-05", "2026-06-02"), ("2026-06-02", "2026-06-30")):
+        known = orders.filter(F.col("order_date") <= F.lit(cut))
+        forecast = demand_forecast(known, shipments, as_of=cut, horizon_days=28).select(
+            *keys, F.col("forecast_units").alias("forecast"))
+        trailing = sales_velocity(known, shipments, as_of=cut).select(
+            *keys, (F.col("sales_velocity_per_day") * 28).alias("trailing"))
+        actual = (fulfilled_orders(orders, end, 27).filter(F.col("order_date") <= F.lit(end))
+                  .join(shipments.select("order_id", "warehouse_id"), "order_id")
+                  .groupBy(*keys).agg(F.sum("quantity").alias("actual")))
+        every = forecast.select(*keys).union(trailing.select(*keys)).union(actual.select(*keys)).distinct()
+        scored = (every.join(forecast, keys, "left").join(trailing, keys, "left")
+                  .join(actual, keys, "left").na.fill(0.0))
+        errors = scored.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast"),
+                            F.avg(F.abs(F.col("trailing") - F.col("actual"))).alias("trailing")).first()
+        assert errors.forecast < errors.trailing, (cut, errors)
