@@ -74,6 +74,7 @@ def repair_status(status: Column, allowed: tuple[str, ...]) -> Column:
 
 
 def invalid_status(status: Column, allowed: tuple[str, ...]) -> Column:
+    """True for a status outside ``allowed``, NULL included."""
     return ~F.coalesce(status.isin(*allowed), F.lit(False))
 
 
@@ -107,12 +108,14 @@ def clean_order_feed(raw: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
 
 
 def invalid_order_status_rows(raw: DataFrame) -> DataFrame:
+    """Lines whose stripped status is not an allowed order status."""
     parsed = parse_order_feed(raw)
     return parsed.filter(invalid_status(F.col("order_status"), ORDER_STATUSES)).select(
         "line_no", "order_id", "order_status")
 
 
 def future_order_rows(raw: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Lines whose parsed date is on a day after ``as_of``."""
     parsed = parse_order_feed(raw)
     return parsed.filter(after_day(F.col("order_date"), as_of)).select(
         "line_no", "order_id", "order_date")
@@ -145,6 +148,7 @@ def clean_stock_feed(raw: DataFrame) -> DataFrame:
 
 
 def negative_stock_rows(raw: DataFrame) -> DataFrame:
+    """Lines whose parsed stock count is negative."""
     return parse_stock_feed(raw).filter(F.col("stock_quantity") < 0)
 
 
@@ -154,6 +158,7 @@ def non_integer_stock(q: Column) -> Column:
 
 
 def non_integer_stock_rows(raw: DataFrame) -> DataFrame:
+    """Lines whose parsed stock count is missing or fractional."""
     return parse_stock_feed(raw).filter(non_integer_stock(F.col("stock_quantity")))
 
 
@@ -182,6 +187,7 @@ def clean_shipment_feed(raw: DataFrame) -> DataFrame:
 
 
 def invalid_shipment_status_rows(raw: DataFrame) -> DataFrame:
+    """Lines whose stripped status is not an allowed shipment status."""
     parsed = parse_shipment_feed(raw)
     return parsed.filter(invalid_status(F.col("status"), SHIPMENT_STATUSES)).select(
         "line_no", "shipment_id", "status")

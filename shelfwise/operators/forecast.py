@@ -50,6 +50,7 @@ def weekly_demand(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date
 def demand_forecast(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
                     weeks: int = HISTORY_WEEKS, horizon_days: int = HORIZON_DAYS,
                     trend_weight: float = TREND_WEIGHT) -> DataFrame:
+    """Level, trend and forecast of shipped units per product and warehouse."""
     n = float(weeks)
     sum_t = n * (n - 1) / 2
     sum_tt = (n - 1) * n * (2 * n - 1) / 6

@@ -34,6 +34,7 @@ def replay_dates(as_of: str | dt.date = AS_OF, weeks: int = 13) -> list[dt.date]
 def restock_replay(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
                    as_of: str | dt.date = AS_OF, weeks: int = 13,
                    velocity_days: int = M.VELOCITY_DAYS, **policy) -> DataFrame:
+    """Restock recommendations at ``as_of`` and each 7 days before it, ``weeks`` dates in all."""
     dates = replay_dates(as_of, weeks)
     first, last = min(dates), max(dates)
 

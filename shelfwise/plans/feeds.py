@@ -38,6 +38,7 @@ def feed_row_counts(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF
 
 
 def feed_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of each raw feed after parsing, zeros included."""
     return _union([Q.null_profile(name, _feed(spark, base, name)) for name in FEEDS])
 
 
@@ -51,38 +52,47 @@ def duplicate_feed_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_order_status_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Order feed lines whose stripped status is not an allowed order status."""
     return CL.invalid_order_status_rows(_feed(spark, base, "order_feed"))
 
 
 def invalid_shipment_status_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Shipment feed lines whose stripped status is not an allowed shipment status."""
     return CL.invalid_shipment_status_rows(_feed(spark, base, "shipment_feed"))
 
 
 def future_order_rows(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Order feed lines whose parsed date falls on a day after ``as_of``."""
     return CL.future_order_rows(_feed(spark, base, "order_feed"), as_of)
 
 
 def negative_stock_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Stock feed lines whose parsed count is below zero."""
     return CL.negative_stock_rows(_feed(spark, base, "stock_feed"))
 
 
 def non_integer_stock_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Stock feed lines whose parsed count is missing or fractional."""
     return CL.non_integer_stock_rows(_feed(spark, base, "stock_feed"))
 
 
 def blank_carrier_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Shipment feed lines with a missing or blank carrier."""
     return CL.blank_carrier_rows(_feed(spark, base, "shipment_feed"))
 
 
 def feed_quality_report(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Count of every data-quality defect in the three raw feeds, before any repair."""
     return _union([Q.quality_report(name, _feed(spark, base, name), as_of) for name in FEEDS])
 
 
 def feed_rejects(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """The raw lines that cleaning removes, each with the first reason that applies."""
     return _union([Q.rejects(name, _feed(spark, base, name), as_of) for name in FEEDS])
 
 
 def feed_preview(spark: SparkSession, base: str, n: int = 5, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Positions and line numbers of the first ``n`` cleaned rows of each feed."""
     return _union([Q.preview(name, Q.clean_feed(name, _feed(spark, base, name), as_of), n)
                    for name in FEEDS])
 
@@ -156,19 +166,23 @@ def order_shipment_reconciliation(spark: SparkSession, base: str, as_of: str | d
 
 
 def order_shipment_matches(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Cleaned orders with each cleaned shipment, labelled Match or Mismatch."""
     return RC.order_shipment_matches(_pairs(spark, base, as_of))
 
 
 def unshipped_orders(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Cleaned orders that no cleaned shipment names."""
     return RC.unshipped_orders(CL.clean_order_feed(_feed(spark, base, "order_feed"), as_of),
                                CL.clean_shipment_feed(_feed(spark, base, "shipment_feed")))
 
 
 def status_match_counts(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Joined order-shipment rows per Match or Mismatch label."""
     return RC.status_match_counts(_pairs(spark, base, as_of))
 
 
 def order_stock_enrichment(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Joined order-shipment rows with every warehouse's cleaned stock of the product."""
     return RC.order_stock_enrichment(_pairs(spark, base, as_of),
                                      CL.clean_stock_feed(_feed(spark, base, "stock_feed")))
 

@@ -34,26 +34,32 @@ def _classified(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) ->
 # carriers
 
 def carrier_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery speed, delay and on-time rate per carrier and service level, sorted."""
     return C.sort_carriers(_perf(spark, base))
 
 
 def carrier_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per carrier from its service levels' rounded figures."""
     return C.carrier_summary(_perf(spark, base)).orderBy("carrier_id")
 
 
 def carrier_service_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered shipments per carrier in Express, Standard and Overnight columns."""
     return C.carrier_service_pivot(_perf(spark, base)).orderBy("carrier_id")
 
 
 def best_worst_carrier(spark: SparkSession, base: str) -> DataFrame:
+    """The carriers with the highest and the lowest mean on-time rate."""
     return C.best_worst_carrier(C.carrier_summary(_perf(spark, base)))
 
 
 def shipment_delivery_days(spark: SparkSession, base: str) -> DataFrame:
+    """Transit days, delay days and on-time flag for every shipment."""
     return C.shipment_delivery_days(read_table(spark, base, "shipments"))
 
 
 def carrier_options(spark: SparkSession, base: str, buffer_days: int = 0) -> DataFrame:
+    """Each shipment with the carriers offering its service level and their promised dates."""
     return C.carrier_options(read_table(spark, base, "shipments"),
                              read_table(spark, base, "carriers"), buffer_days)
 
@@ -61,19 +67,23 @@ def carrier_options(spark: SparkSession, base: str, buffer_days: int = 0) -> Dat
 # products
 
 def product_sales(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Units, orders, revenue and customers per product over 90 days of fulfilled orders."""
     return _sales(spark, base, as_of)
 
 
 def top_selling_products(spark: SparkSession, base: str, k: int = P.TOP_PRODUCTS,
                          as_of: str | dt.date = AS_OF) -> DataFrame:
+    """The ``k`` best-selling products by units, ranked."""
     return P.top_selling_products(_sales(spark, base, as_of), k)
 
 
 def top_category(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """The category most frequent among the best sellers."""
     return P.top_category(P.top_selling_products(_sales(spark, base, as_of)))
 
 
 def approx_product_reach(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Sketch-based distinct orders and customers per product, with exact units."""
     return P.approx_product_reach(read_table(spark, base, "order_book"),
                                   read_table(spark, base, "products"), as_of)
 
@@ -81,36 +91,43 @@ def approx_product_reach(spark: SparkSession, base: str, as_of: str | dt.date =
 # shortages
 
 def inventory_shortages(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Every stocked product at every known warehouse classified by days of stock, sorted."""
     return S.inventory_shortages(_classified(spark, base, as_of))
 
 
 def stock_status_pivot(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Rows per warehouse name and stock status, all four statuses present."""
     return S.stock_status_pivot(_classified(spark, base, as_of)).orderBy("warehouse_name")
 
 
 def urgent_warehouses(spark: SparkSession, base: str, k: int = 3,
                       as_of: str | dt.date = AS_OF) -> DataFrame:
+    """The first ``k`` warehouse names, in id order, with an out-of-stock product."""
     return S.urgent_warehouses(_classified(spark, base, as_of), k)
 
 
 def shortage_listing(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Every short product with its available units, by warehouse name and severity."""
     return S.shortage_listing(_classified(spark, base, as_of))
 
 
 def warehouses_with_shortage(spark: SparkSession, base: str,
                              as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Warehouse names with at least one product that is not ADEQUATE."""
     return S.warehouses_with_shortage(_classified(spark, base, as_of)).orderBy("warehouse_name")
 
 
 # summary
 
 def executive_summary(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """One row: best-seller revenue, mean delivery days, critical items, best carrier."""
     return I.executive_summary(P.top_selling_products(_sales(spark, base, as_of)), _perf(spark, base),
                                _classified(spark, base, as_of))
 
 
 def distinct_dimension_values(spark: SparkSession, base: str,
                               as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Distinct categories, warehouse names and carriers in the insight results."""
     return I.distinct_dimension_values(P.top_selling_products(_sales(spark, base, as_of)),
                                        _classified(spark, base, as_of), _perf(spark, base))
 

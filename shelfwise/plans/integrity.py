@@ -21,21 +21,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def required_value_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows lacking a required value, one row per missing column."""
     return _union([K.required_violations(t, read_table(spark, base, t))
                    for t in (*ENTITY_TABLES, *FEEDS)])
 
 
 def duplicate_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Values of primary keys and unique columns held by more than one row."""
     return _union([K.duplicate_key_violations(t, read_table(spark, base, t), cols)
                    for t, cols in K.UNIQUE_RULES])
 
 
 def enum_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose status or service level lies outside the allowed values."""
     return _union([K.enum_violations(t, read_table(spark, base, t), c, allowed)
                    for t, c, allowed in K.ENUM_RULES])
 
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    """Rows referring to a customer, product, order, warehouse or carrier that does not exist."""
     return _union([
         K.orphan_references(child, read_table(spark, base, child), col,
                             parent, read_table(spark, base, parent), parent_col)
@@ -44,11 +48,13 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_order_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Shipments whose dates contradict each other or their order's date."""
     return K.date_order_violations(read_table(spark, base, "shipments"),
                                    read_table(spark, base, "order_book"))
 
 
 def align_order_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's status aligned with its shipments' statuses."""
     return K.align_order_status(read_table(spark, base, "order_book"),
                                 read_table(spark, base, "shipments"))
 

@@ -58,54 +58,65 @@ def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date
 
 
 def restock_core(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Product, warehouse and quantity of every restock recommendation."""
     return R.restock_core(recommendations(spark, base, as_of))
 
 
 def top_restocks(spark: SparkSession, base: str, k: int = 10,
                  as_of: str | dt.date = AS_OF) -> DataFrame:
+    """The ``k`` most urgent restock recommendations, numbered by priority."""
     return R.top_restocks(recommendations(spark, base, as_of), k)
 
 
 def restock_by_warehouse(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Products and units to restock per warehouse."""
     return R.restock_by_warehouse(recommendations(spark, base, as_of))
 
 
 def restock_display_labels(spark: SparkSession, base: str, k: int = 10,
                            as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Readable labels for the top restock priorities and their warehouses."""
     recs = recommendations(spark, base, as_of)
     return restock_labels(R.top_restocks(recs, k), R.restock_by_warehouse(recs))
 
 
 def restock_as_of_replay(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                          weeks: int = 13) -> DataFrame:
+    """Restock recommendations recomputed at each weekly date of the last ``weeks`` weeks."""
     return restock_replay(*_inputs(spark, base), as_of=as_of, weeks=weeks)
 
 
 def sales_velocity(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                    days: int = M.VELOCITY_DAYS) -> DataFrame:
+    """Units sold per day over ``days`` days per product and shipping warehouse."""
     return D.sales_velocity(read_table(spark, base, "order_book"),
                             read_table(spark, base, "shipments"), as_of, days)
 
 
 def demand_profile(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Pairs, units, units per pair and daily rate over 30 days per product and warehouse."""
     return D.demand_profile(read_table(spark, base, "order_book"),
                             read_table(spark, base, "shipments"), as_of)
 
 
 def warehouse_shipment_time(spark: SparkSession, base: str) -> DataFrame:
+    """Mean ship-to-delivery days per warehouse over delivered shipments."""
     return R.warehouse_shipment_time(read_table(spark, base, "shipments"))
 
 
 def available_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Stock, reserved and available units per snapshot row."""
     return R.available_inventory(read_table(spark, base, "stock_snapshot"))
 
 
 def fulfilled_orders(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                      days: int | None = M.VELOCITY_DAYS) -> DataFrame:
+    """Shipped or delivered orders, optionally within a lookback of ``days``."""
     return D.fulfilled_orders(read_table(spark, base, "order_book"), as_of, days)
 
 
 def shipped_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each order paired with each of its shipments."""
     return D.shipped_order_lines(read_table(spark, base, "order_book"),
                                  read_table(spark, base, "shipments"))
 
