@@ -1,6 +1,6 @@
 """Run one job from the command line and save its result.
 
-    spark-submit -m shelfwise JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json]
+    spark-submit -m shelfwise JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json] [--as-of DAY]
     python -m shelfwise restock_recommendations /data/supply-chain /out/recs
 
 JOB is the name of a job in ``shelfwise.plans`` (restock, insights, feeds,
@@ -10,6 +10,7 @@ integrity, streams). The result is written to OUTPUT_FOLDER by the executors.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +33,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_folder")
     parser.add_argument("output_folder")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    parser.add_argument("--as-of", help="business day, yyyy-mm-dd (jobs that take one)")
     args = parser.parse_args(argv)
+    job = find_job(args.job)
+    options = {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} does not take a business day")
+        options["as_of"] = args.as_of
     spark = SparkSession.builder.appName(f"shelfwise-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.data_folder)
+    result = job(spark, args.data_folder, **options)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -31,3 +31,12 @@ def test_command_line_refuses_helpers():
     assert find_job("restock_recommendations") is restock.restock_recommendations
     with pytest.raises(SystemExit):
         find_job("read_table")
+
+
+def test_command_line_business_day(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "velocity")
+    main(["sales_velocity", small_dir, out, "--as-of", "2026-05-31"])
+    assert same_rows(spark_rows(spark.read.parquet(out)),
+                     spark_rows(restock.sales_velocity(spark, small_dir, as_of="2026-05-31")))
+    with pytest.raises(SystemExit):
+        main(["carrier_performance", small_dir, out + "-2", "--as-of", "2026-05-31"])
