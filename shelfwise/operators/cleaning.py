@@ -41,11 +41,13 @@ def keep_first(lines: DataFrame, keys: tuple[str, ...], order: str = "line_no")
             .select(*lines.columns))
 
 
-def flag_duplicates(lines: DataFrame, keys: tuple[str, ...], order: str = "line_no") -> DataFrame:
+def flag_duplicates(lines: DataFrame, keys: tuple[str, ...], order: str = "line_no",
+                    only_repeated: bool = False) -> DataFrame:
     """Every line with ``copies`` (lines sharing its key) and ``is_first`` (lowest line).
 
     Keys are compared as sent, NULL equal to NULL. Only repeated keys are
-    joined back, so the lookup side is the small set of duplicates.
+    joined back, so the lookup side is the small set of duplicates; with
+    ``only_repeated`` the join is inner and only lines of repeated keys come out.
     """
     key_alias = [f"dup_key_{i}" for i in range(len(keys))]
     repeated = (
@@ -55,7 +57,7 @@ def flag_duplicates(lines: DataFrame, keys: tuple[str, ...], order: str = "line_
         .select(*(F.col(k).alias(a) for k, a in zip(keys, key_alias)), "dup_copies", "dup_first")
     )
     on = [lines[k].eqNullSafe(repeated[a]) for k, a in zip(keys, key_alias)]
-    joined = lines.join(repeated, on, "left")
+    joined = lines.join(repeated, on, "inner" if only_repeated else "left")
     return joined.select(
         *lines.columns,
         F.coalesce(F.col("dup_copies"), F.lit(1)).cast("bigint").alias("copies"),
@@ -65,7 +67,7 @@ def flag_duplicates(lines: DataFrame, keys: tuple[str, ...], order: str = "line_
 
 def duplicate_lines(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Every line whose key occurs on two or more lines, the first included."""
-    return flag_duplicates(lines, keys).filter(F.col("copies") > 1)
+    return flag_duplicates(lines, keys, only_repeated=True)
 
 
 def repair_status(status: Column, allowed: tuple[str, ...]) -> Column:
