@@ -25,6 +25,7 @@ from shelfwise.operators import cleaning as CL
 from shelfwise.schemas import (
     ENTITY_TABLES, FEEDS, ORDER_STATUSES, PRIMARY_KEYS, SCHEMAS, SERVICE_LEVELS, SHIPMENT_STATUSES,
 )
+from shelfwise.sources.exports import run_together
 from shelfwise.sources.tables import has_at_most
 
 # Columns the data model lets be NULL.
@@ -132,7 +133,8 @@ def enum_violations(table: str, df: DataFrame, column: str, allowed: tuple[str,
         row_ref(table).alias("row_ref"), F.col(column).alias("value")).distinct()
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+             parent_is_small: bool | None = None) -> DataFrame:
     """Child rows (with ``value``) whose non-NULL value has no parent row.
 
     A parent of at most PARENT_KEY_ROWS rows (checked by counting no more than
@@ -144,16 +146,22 @@ def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: st
     """
     present = child.filter(F.col(column).isNotNull()).withColumn("value", F.col(column))
     keys = parent.select(F.col(parent_column).alias("value")).distinct()
-    if has_at_most(parent, PARENT_KEY_ROWS):
+    if parent_is_small is None:
+        parent_is_small = has_at_most(parent, PARENT_KEY_ROWS)
+    if parent_is_small:
         return present.join(F.broadcast(keys), "value", "left_anti")
     missing = present.select("value").distinct().join(keys, "value", "left_anti")
     return present.join(missing, "value", "left_semi")
 
 
 def orphan_references(child_table: str, child: DataFrame, column: str,
-                      parent_table: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL value has no parent: (child_table, column, row_ref, value)."""
-    return _orphans(child, column, parent, parent_column).select(
+                      parent_table: str, parent: DataFrame, parent_column: str,
+                      parent_is_small: bool | None = None) -> DataFrame:
+    """Child rows whose non-NULL value has no parent: (child_table, column, row_ref, value).
+
+    ``parent_is_small`` may carry an earlier check of the parent's size.
+    """
+    return _orphans(child, column, parent, parent_column, parent_is_small).select(
         F.lit(child_table).alias("child_table"), F.lit(column).alias("column"),
         row_ref(child_table).alias("row_ref"), "value")
 
@@ -213,14 +221,25 @@ def required_counts(table: str, df: DataFrame) -> DataFrame:
 
 
 def orphan_counts(child_table: str, child: DataFrame, column: str,
-                  parent_table: str, parent: DataFrame, parent_column: str) -> DataFrame:
+                  parent_table: str, parent: DataFrame, parent_column: str,
+                  parent_is_small: bool | None = None) -> DataFrame:
     """Child rows without a parent: (check, table_name, rule, violations)."""
-    return _orphans(child.select(column), column, parent, parent_column).agg(
+    return _orphans(child.select(column), column, parent, parent_column, parent_is_small).agg(
         F.count(F.lit(1)).alias("violations")).select(
         F.lit("orphan").alias("check"), F.lit(child_table).alias("table_name"),
         F.lit(column).alias("rule"), "violations")
 
 
+def small_parents(tables: dict[str, DataFrame]) -> dict[str, bool]:
+    """For every parent of a foreign key, whether it is small enough to broadcast its keys.
+
+    The parents are checked once each, with the checks submitted together.
+    """
+    parents = sorted({parent for _, _, parent, _ in REFERENCES})
+    checks = run_together([lambda t=tables[name]: has_at_most(t, PARENT_KEY_ROWS) for name in parents])
+    return dict(zip(parents, checks))
+
+
 def date_order_counts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Shipments breaking each date rule: (check, table_name, rule, violations), one aggregate."""
     joined = shipments.select("order_id", "ship_date", "estimated_delivery", "actual_delivery").join(

@@ -40,9 +40,10 @@ def enum_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """Rows referring to a customer, product, order, warehouse or carrier that does not exist."""
+    t = {name: read_table(spark, base, name) for name in ENTITY_TABLES}
+    small = K.small_parents(t)
     return _union([
-        K.orphan_references(child, read_table(spark, base, child), col,
-                            parent, read_table(spark, base, parent), parent_col)
+        K.orphan_references(child, t[child], col, parent, t[parent], parent_col, small[parent])
         for child, col, parent, parent_col in K.REFERENCES
     ])
 
@@ -74,7 +75,8 @@ def integrity_report(spark: SparkSession, base: str) -> DataFrame:
     counts.append(enum_violations(spark, base).groupBy("table_name", "column").agg(
         F.count(F.lit(1)).alias("violations")).select(
         F.lit("enum").alias("check"), "table_name", F.col("column").alias("rule"), "violations"))
-    counts += [K.orphan_counts(child, t[child], col, parent, t[parent], parent_col)
+    small = K.small_parents(t)
+    counts += [K.orphan_counts(child, t[child], col, parent, t[parent], parent_col, small[parent])
                for child, col, parent, parent_col in K.REFERENCES]
     counts.append(K.date_order_counts(t["shipments"], t["order_book"]))
     return K.integrity_counts(counts, inventory)
