@@ -133,3 +133,18 @@ def test_replay_counts_only_what_was_known(spark):
     assert rows[date(2026, 6, 23)].sales_velocity_per_day == 0.1
     assert rows[date(2026, 6, 23)].avg_shipment_time_days == 2.0
     assert rows[date(2026, 6, 16)].avg_shipment_time_days == 2.0
+
+
+def test_carrier_options_fallback_and_buffer(spark):
+    from shelfwise.operators.carriers import carrier_options
+    carriers = spark.createDataFrame(
+        [("C1", "Standard", 5), ("C1", "Standard", 5), ("C2", "Standard", 4), ("C2", "Express", 2)],
+        SCHEMAS["carriers"])
+    shipments = spark.createDataFrame([
+        _ship("S1", "O1", "W1", date(2026, 6, 1)),
+        ("S2", "O2", "W1", "C9", "Freight", "In Transit", date(2026, 6, 1), date(2026, 6, 9), None, "T2"),
+    ], SCHEMAS["shipments"])
+    got = sorted((r.shipment_id, r.option_carrier_id, r.promised_days, r.promised_delivery)
+                 for r in carrier_options(shipments, carriers, buffer_days=1).collect())
+    assert got == [("S1", "C1", 6, date(2026, 6, 7)), ("S1", "C2", 5, date(2026, 6, 6)),
+                   ("S2", None, 4, date(2026, 6, 5))]
