@@ -58,3 +58,24 @@ def test_enum_and_keys_are_exact(spark):
     ], SCHEMAS["shoppers"])
     dups = [(r.value, r.occurrences) for r in K.duplicate_key_violations("shoppers", shoppers, ("email",)).collect()]
     assert dups == [("cy@mail.example", 2)]
+
+
+def test_reconciliation_labels(spark):
+    from shelfwise.operators.reconcile import (
+        order_shipment_pairs, reconciliation_summary, status_match_counts, unshipped_orders,
+    )
+    orders = spark.createDataFrame([
+        (1, "O1", "C1", "P1", None, "Delivered", "1"), (2, None, "C1", "P1", None, "Unknown", "1"),
+    ], "line_no long, order_id string, customer_id string, product_id string, "
+       "order_date timestamp_ntz, order_status string, quantity string")
+    shipments = spark.createDataFrame([(5, "S1", "O1", "C1", "Delivered"), (6, "S2", None, "C1", "Unknown")],
+                                      "line_no long, shipment_id string, order_id string, carrier string, status string")
+    pairs = order_shipment_pairs(orders, shipments)
+    # a NULL order id never joins, not even to a shipment with a NULL order id
+    assert sorted(tuple(r) for r in reconciliation_summary(pairs).collect()) == [
+        ("Match", 1), ("Mismatch", 1), ("No Shipment", 1)]
+    assert [r.line_no for r in unshipped_orders(orders, shipments).collect()] == [2]
+    only_matches = order_shipment_pairs(orders.filter("line_no = 1"), shipments)
+    assert sorted(tuple(r) for r in reconciliation_summary(only_matches).collect()) == [
+        ("Match", 1), ("No Shipment", 0)]
+    assert [tuple(r) for r in status_match_counts(only_matches).collect()] == [("Match", 1)]
