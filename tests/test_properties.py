@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfwise.functions.rounding import round_exact, round_scaled
 from shelfwise.operators import cleaning as CL
 from shelfwise.operators import quality as Q
 from shelfwise.operators.demand import demand_profile, sales_velocity
@@ -71,3 +73,14 @@ def test_first_line_per_key_matches_python(spark, rows, order):
     assert got == {k: v[0] for k, v in expected.items()}
     kept = {r.line_no for r in CL.clean_order_feed(raw).collect()}
     assert kept == {v[0] for v in expected.values() if v[4] == "2026-01-01"}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=1, max_size=200))
+def test_roundings_match_python_and_numpy(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = df.select(round_exact(F.col("v"), 1), round_exact(F.col("v"), 2),
+                     round_scaled(F.col("v"), 2), round_scaled(F.col("v"), 3)).collect()
+    for v, (e1, e2, s2, s3) in zip(values, rows):
+        assert (e1, e2) == (round(v, 1) + 0.0, round(v, 2) + 0.0)
+        assert (s2, s3) == (float(np.round(v, 2)) + 0.0, float(np.round(v, 3)) + 0.0)
