@@ -38,13 +38,14 @@ def _long(one_row: DataFrame, feed: str, labels: dict[str, tuple[str, str | None
           value_name: str) -> DataFrame:
     """Reshape a one-row aggregate into (feed, check, column, value) rows."""
     long = one_row.unpivot([], list(labels), "metric", value_name)
-    mapping = F.create_map(*[F.lit(x) for m, (check, col) in labels.items()
-                             for x in (m, f"{check}\u0000{col or ''}")])
-    pair = F.split(mapping[F.col("metric")], "\u0000")
+    check_of = F.create_map(*[F.lit(x) for m, (check, _) in labels.items() for x in (m, check)])
+    column_of = F.create_map(*[F.lit(x).cast("string") for m, (_, col) in labels.items()
+                               for x in (m, col)])
+    metric = F.col("metric")
     return long.select(
         F.lit(feed).alias("feed"),
-        pair[0].alias("check"),
-        F.nullif(pair[1], F.lit("")).alias("column"),
+        check_of[metric].alias("check"),
+        column_of[metric].alias("column"),
         F.col(value_name).cast("bigint").alias(value_name),
     )
 
