@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20_000
+SAMPLE_PER_RANGE = 20
 DEFAULT_VERDICT = "allow"
 
 
@@ -70,7 +70,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[tuple[str, str
     listed = listed.withColumn("key", host_key(F.col("host")))
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted((r.key for r in urls.select("key", F.xxhash64("id", "path").alias("draw")).orderBy("draw").limit(SAMPLE_ROWS).collect()),
+    sample = sorted((r.key for r in urls.select("key", F.xxhash64("id", "path").alias("draw")).orderBy("draw").limit(SAMPLE_PER_RANGE * ranges).collect()),
                     key=lambda k: k.encode())
     # A key with many URLs is a splitter several times over; its URLs are dealt to all the ranges between.
     splitters = [sample[len(sample) * k // ranges] for k in range(1, ranges)] if sample else []
