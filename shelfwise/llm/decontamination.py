@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.corpus import written
+
 # Units of measure and currencies that count as such behind a number.
 UNITS = frozenset("""mm cm m km in ft yd mi mg g kg t lb lbs oz ml l gal s sec min h hr hrs ms hz khz mhz ghz w kw mw
     v a k c f pa bar j kj cal kcal % € $ £ dollars euros pounds cents meters metres kilometers kilometres miles feet inches grams
@@ -126,7 +128,8 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wid
     few = distinct.count() <= BROADCAST_WINDOWS
     wanted = np.sort(np.array([r[0] for r in distinct.collect()], np.int64).view(np.uint64)) if few else None
     found = template_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, width, wanted).drop("whole")
-    matched = found.join(F.broadcast(items) if few else items, "hash").withColumn("copy", F.col("place") - F.col("item_place"))
+    matched = written(spark, found.join(F.broadcast(items) if few else items, "hash").withColumn(
+        "copy", F.col("place") - F.col("item_place")), "template-matches")
     # Per copy of an item and original value, the values that stand in its place.
     slots = (
         matched.select("id", "item", "copy", F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
