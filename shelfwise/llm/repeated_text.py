@@ -8,26 +8,27 @@ first ``LENGTH`` bytes; only the suffixes that can have an equal neighbour are.
    same distance. The starts that share one, with all they reach, are a block. A
    block found twice is repeated as a whole. A block whose anchor is followed
    by the same text nowhere else isn't repeated at all.
-2. Of the remaining blocks, one of each content goes into the suffix sort. Its
-   suffixes are sampled by a difference cover, which has for any two starts a
-   common distance at which both are sampled. Sampled tuples are sorted and
-   named, and those with a name of their own are dropped.
+2. Of the remaining blocks, one of each content goes into the suffix sort, dealt
+   to tasks by anchor. Suffixes are sampled by a difference cover, which has for
+   any two starts a common distance at which both are sampled. The sampled
+   tuples are named, and those with a name of their own are dropped.
 3. Only suffixes with a sample that shares its name are merged in, and those
    equal to a neighbour in their first ``LENGTH`` bytes are repeated.
 
-Texts are known by a digest of their own, so a text that most rows hold costs
-no more than any other. No step gathers the rows of a key in one task.
+The blocks of one anchor are sorted within a task up to ``CROWD`` of them. More
+than that are sorted by Spark, row by row, so no task gathers a large group.
 """
 
 from __future__ import annotations
 
-import hashlib
+import itertools
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import written
@@ -40,10 +41,13 @@ COVER_MODULUS = 307
 COVER = (0, 1, 9, 14, 33, 67, 77, 84, 123, 127, 148, 175, 205, 220, 267, 279, 285, 305)
 STARTS_AT_ONCE = 1 << 20
 BROADCAST_TEXTS = 200_000
+CROWD = 2000
+TEXT = ["text_key", "size"]
 
 
-def text_key(text: Column) -> Column:
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Hash and size of the ``text``, which tell texts apart."""
+    return docs.withColumns({"text_key": F.xxhash64("text"), "size": F.octet_length("text")})
 
 
 def blocks(data: bytes, length: int = LENGTH, reach: int = REACH) -> Iterator[tuple[int, int, int]]:
@@ -98,82 +102,141 @@ def _mapped(df: DataFrame, of: Callable[[dict], Iterator[tuple]], schema: dict[s
     return df.mapInArrow(batches_of, types)
 
 
-def text_blocks(docs: DataFrame, text_col: str) -> DataFrame:
-    """Each text's blocks: ``text_key``, ``first``, ``last``, hash of the ``anchor``'s text and of the whole ``block``."""
-    def of(text: str | None):
-        data = (text or "").encode()
-        if len(data) >= LENGTH:
-            key, view = hashlib.md5(data).digest(), memoryview(data)
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """Each text's blocks: ``first`` and ``last`` start, hash of the ``anchor``'s text and of the whole ``block``."""
+    def of(text: str, key: int, size: int):
+        if size >= LENGTH:
+            data = text.encode()
+            view = memoryview(data)
             for anchor, first, last in blocks(data):
-                yield key, first, last, _hash(view[anchor:anchor + LENGTH - REACH + 1]), _hash(view[first:last + LENGTH])
-    return _mapped(docs.select(text_col), of, {
-        "text_key": pa.binary(), "first": pa.int32(), "last": pa.int32(), "anchor": pa.uint64(), "block": pa.uint64(),
-    }, "text_key binary, first int, last int, anchor long, block long")
+                yield key, size, first, last, _hash(view[anchor:anchor + LENGTH - REACH + 1]), _hash(view[first:last + LENGTH])
+    return _mapped(texts.select("text", *TEXT), of, {
+        "text_key": pa.int64(), "size": pa.int32(), "first": pa.int32(), "last": pa.int32(), "anchor": pa.uint64(), "block": pa.uint64(),
+    }, "text_key long, size int, first int, last int, anchor long, block long")
 
 
-def sampled_names(pool: DataFrame) -> DataFrame:
-    """Names of the sampled tuples in every pooled block: ``name``, ``block`` and ``place``."""
+def sampled_places(size: int) -> Iterator[int]:
+    """Where a difference cover samples the tuples of a string of ``size`` bytes."""
+    last = size - (LENGTH - COVER_MODULUS + 1)
+    return (base + place for base in range(0, last + 1, COVER_MODULUS) for place in COVER if base + place <= last)
+
+
+def merging_starts(size: int, shared: list[int]) -> list[int]:
+    """Starts with at least one of the ``shared`` sampled places among the places a cover reaches."""
+    count = np.zeros(size - LENGTH + COVER_MODULUS + 1, np.int32)
+    count[np.array(shared, np.int64) + 1] = 1
+    count = np.cumsum(count)
+    return np.flatnonzero(count[COVER_MODULUS:] > count[:-COVER_MODULUS]).tolist()
+
+
+def repeated_in_group(pieces: list[bytes]) -> list[list[int]]:
+    """For each of different blocks of one anchor, the starts whose strings are also in another."""
     width = LENGTH - COVER_MODULUS + 1
+    views = [memoryview(p) for p in pieces]
+    samples = [[(_hash(v[k:k + width]), k) for k in sampled_places(len(v))] for v in views]
+    names = Counter(name for sample in samples for name in {name for name, _ in sample})
+    starts = [merging_starts(len(v), [k for name, k in sample if names[name] > 1]) for v, sample in zip(views, samples)]
+    prefixes = [[_hash(v[k:k + LENGTH]) for k in own] for v, own in zip(views, starts)]
+    counts = Counter(itertools.chain.from_iterable(prefixes))
+    return [[k for k, prefix in zip(own, hashes) if counts[prefix] > 1] for own, hashes in zip(starts, prefixes)]
+
+
+def runs_of(numbers: list[int]) -> Iterator[tuple[int, int]]:
+    """First and last of each run of consecutive numbers."""
+    for _, run in itertools.groupby(enumerate(numbers), lambda pair: pair[1] - pair[0]):
+        run = [number for _, number in run]
+        yield run[0], run[-1]
+
+
+def sorted_by_task(pieces: DataFrame) -> DataFrame:
+    """Repeated starts of the open blocks, found among the blocks that share their anchor."""
+    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor", "block")
 
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        made: list[tuple] = []
+        for _, group in itertools.groupby(rows, key=lambda row: row[0]):
+            different = list({row[1]: row for row in group}.values())
+            for (_, _, is_open, key, size, first, _), starts in zip(different, repeated_in_group([row[-1] for row in different])):
+                if is_open:
+                    made += [(key, size, first + a, first + b) for a, b in runs_of(starts)]
+            if len(made) >= 20_000:
+                yield batch_of(made)
+                made = []
+        yield batch_of(made)
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], [*TEXT, "first", "last"])
+    return dealt.select("anchor", "block", "open", *TEXT, "first", "data").mapInArrow(found, "text_key long, size int, first int, last int")
+
+
+NAMED = {"name": pa.uint64(), "block": pa.int64(), "place": pa.int32()}
+NAMED_TYPES = "name long, block long, place int"
+
+
+def sampled_names(pool: DataFrame) -> DataFrame:
+    """Names of the sampled tuples in every pooled block."""
     def of(block: int, data: bytes):
         view = memoryview(data)
-        for round_ in range(0, len(data), COVER_MODULUS):
-            for place in (round_ + c for c in COVER):
-                if place + width <= len(data):
-                    yield _hash(view[place:place + width]), block, place
-    return _mapped(pool.select("block", "data"), of, {"name": pa.uint64(), "block": pa.int64(), "place": pa.int32()},
-                   "name long, block long, place int")
+        for place in sampled_places(len(data)):
+            yield _hash(view[place:place + LENGTH - COVER_MODULUS + 1]), block, place
+    return _mapped(pool.select("block", "data"), of, NAMED, NAMED_TYPES)
 
 
 def merged_suffixes(pool: DataFrame) -> DataFrame:
-    """Prefix names of the suffixes with a sample in ``shared``: ``name``, ``block`` and ``place``."""
-    width = LENGTH - COVER_MODULUS + 1
-
+    """Prefix names of the suffixes with a sample in ``shared``."""
     def of(block: int, data: bytes, shared: list[int]):
         view = memoryview(data)
-        count = np.zeros(len(data) - width + 2, np.int32)
-        count[np.array(shared) + 1] = 1
-        count = np.cumsum(count)
-        for place in np.flatnonzero(count[COVER_MODULUS:] > count[:-COVER_MODULUS]).tolist():
+        for place in merging_starts(len(data), shared):
             yield _hash(view[place:place + LENGTH]), block, place
-    return _mapped(pool.select("block", "data", "shared"), of, {"name": pa.uint64(), "block": pa.int64(), "place": pa.int32()},
-                   "name long, block long, place int")
+    return _mapped(pool.select("block", "data", "shared"), of, NAMED, NAMED_TYPES)
 
 
 def in_company(named: DataFrame) -> DataFrame:
-    """The rows whose ``name`` is also that of another ``block`` or ``place``."""
-    at = F.struct("block", "place")
-    shared = named.groupBy("name").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low <> high").select("name")
+    """The rows whose ``name`` is also that of another block."""
+    shared = named.groupBy("name").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low <> high").select("name")
     return named.join(shared, "name")
 
 
-def repeated_starts(spark: SparkSession, docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """By ``text_key``, the ``runs`` (first and last) of starts of strings that also start elsewhere."""
-    found = written(spark, text_blocks(docs, text_col), "blocks")
-    distinct = written(spark, found.groupBy("block").agg(
-        F.count("*").alias("n"), F.min("anchor").alias("anchor"), F.min(F.struct("text_key", "first", "last")).alias("at")), "distinct-blocks")
-    whole = found.join(distinct.where("n > 1").select("block"), "block").select("text_key", "first", "last")
-
-    contested = distinct.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    places = written(spark, distinct.join(contested, "anchor").select("at.*", "block", "n"), "contested-blocks")
-    by_text = places.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "block", "n")).alias("places"))
-    if places.select("text_key").distinct().count() <= BROADCAST_TEXTS:
-        by_text = F.broadcast(by_text)
-    texts = docs.select(F.col(text_col).alias("text")).withColumn("text_key", text_key(F.col("text"))).join(by_text, "text_key")
-
-    def cut(text: str, places: list[dict]):
-        data = text.encode()
-        for p in places:
-            yield p["block"], p["n"] == 1, data[p["first"]:p["last"] + LENGTH]
-    pieces = _mapped(texts.select("text", "places"), cut, {"block": pa.int64(), "open": pa.bool_(), "data": pa.binary()},
-                     "block long, open boolean, data binary")
-    pool = written(spark, pieces.dropDuplicates(["block"]), "pool")
-
+def sorted_by_rows(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """The same as ``sorted_by_task`` for anchors with any number of blocks."""
+    pool = written(spark, pieces.dropDuplicates(["block"]), "crowded-blocks")
     shared = in_company(sampled_names(pool)).groupBy("block").agg(F.collect_list("place").alias("shared"))
     merged = in_company(merged_suffixes(pool.join(shared, "block")))
-    single = merged.join(places.where("n = 1"), "block").select(
-        "text_key", (F.col("first") + F.col("place")).alias("first"), (F.col("first") + F.col("place")).alias("last"))
-    return whole.union(single).groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    start = F.col("first") + F.col("place")
+    return merged.join(pool.where("open").drop("data"), "block").select(*TEXT, start.alias("first"), start.alias("last"))
+
+
+def repeated_starts(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """For each text, the ``runs`` (first and last) of starts of strings that also start elsewhere."""
+    found = written(spark, text_blocks(texts), "blocks")
+    contents = written(spark, found.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.min("text_key").alias("holder")), "contents")
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("n").alias("least")).where("contents > 1 AND least = 1")
+    judged = contents.join(anchors, "anchor", "left").where("n > 1 OR contents > 1")
+    marked = written(spark, found.join(judged, ["anchor", "block"]).drop("least"), "marked-blocks")
+    whole = marked.where("n > 1").select(*TEXT, "first", "last")
+
+    places = marked.where("contents > 1 AND text_key = holder").dropDuplicates(["anchor", "block"])
+    place = F.struct("first", "last", "anchor", "block", (F.col("n") == 1).alias("open"), (F.col("contents") > CROWD).alias("crowded"))
+    by_text = written(spark, places.groupBy(*TEXT).agg(F.collect_list(place).alias("places")), "contested-blocks")
+    cut_from = texts.join(F.broadcast(by_text) if by_text.count() <= BROADCAST_TEXTS else by_text, TEXT)
+    seen: set[tuple[int, int]] = set()
+
+    def cut(text: str, key: int, size: int, places: list[dict]):
+        if (key, size) not in seen:  # a task cuts up one copy of a text
+            seen.add((key, size))
+            data = text.encode()
+            for p in places:
+                yield p["anchor"], p["block"], p["open"], p["crowded"], key, size, p["first"], data[p["first"]:p["last"] + LENGTH]
+    pieces = _mapped(cut_from.select("text", *TEXT, "places"), cut, {
+        "anchor": pa.int64(), "block": pa.int64(), "open": pa.bool_(), "crowded": pa.bool_(), "text_key": pa.int64(), "size": pa.int32(),
+        "first": pa.int32(), "data": pa.binary(),
+    }, "anchor long, block long, open boolean, crowded boolean, text_key long, size int, first int, data binary")
+    single = sorted_by_task(pieces.where("NOT crowded"))
+    if not marked.where(F.col("contents") > CROWD).isEmpty():
+        single = single.union(sorted_by_rows(spark, pieces.where("crowded")))
+    return whole.union(single).groupBy(*TEXT).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
 def covered(starts: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -195,9 +258,8 @@ def remove_repeated(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     null text counts as empty. Null and repeated ids are kept as they are, and
     other columns are not read.
     """
-    starts = repeated_starts(spark, docs, text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = rows.withColumn("text_key", text_key(F.col("text"))).join(starts, "text_key", "left")
+    rows = with_text_key(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    joined = rows.join(repeated_starts(spark, rows.drop("id")), TEXT, "left")
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
