@@ -1,6 +1,7 @@
 """Run one job from the command line and save its result.
 
     spark-submit -m shelfwise JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json] [--as-of DAY]
+        [--export-folder FOLDER] [--safety-days N] [--threshold-days N] ...
     python -m shelfwise restock_recommendations /data/supply-chain /out/recs
 
 JOB is the name of a job in ``shelfwise.plans`` (restock, insights, feeds,
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from shelfwise.plans import feeds, insights, integrity, restock, streams
 
 MODULES = (restock, insights, feeds, integrity, streams)
+POLICY = ("velocity_days", "safety_days", "threshold_days", "replenish_days")
 
 
 def find_job(name: str):
@@ -34,13 +36,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_folder")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     parser.add_argument("--as-of", help="business day, yyyy-mm-dd (jobs that take one)")
+    parser.add_argument("--export-folder", dest="out_dir", help="where jobs that export files or audit tables put them")
+    for name in POLICY:
+        parser.add_argument(f"--{name.replace('_', '-')}", type=int, help="restock policy (restock jobs)")
     args = parser.parse_args(argv)
     job = find_job(args.job)
-    options = {}
-    if args.as_of:
-        if "as_of" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{args.job} does not take a business day")
-        options["as_of"] = args.as_of
+    options = {name: value for name in ("as_of", "out_dir", *POLICY) if (value := getattr(args, name)) is not None}
+    taken = inspect.signature(job).parameters
+    for name in options:
+        if name not in taken and not (name in POLICY and "policy" in taken):
+            raise SystemExit(f"{args.job} does not take {name}")
     spark = SparkSession.builder.appName(f"shelfwise-{args.job}").getOrCreate()
     result = job(spark, args.data_folder, **options)
     writer = result.write.mode("errorifexists")

@@ -28,17 +28,17 @@ AS_OF = "2026-06-30"
 ORDER_KEYS = ("order_id",)
 STOCK_KEYS = ("product_id", "warehouse_id")
 SHIPMENT_KEYS = ("shipment_id",)
+MOST_STOCK = (1 << 63) - 1
 
 
 # generic line operations
 
 def keep_first(lines: DataFrame, keys: tuple[str, ...], order: str = "line_no") -> DataFrame:
-    """The line with the lowest ``order`` value per key; NULL keys form one group."""
-    rest = [c for c in lines.columns if c not in keys and c != order]
-    first = F.min(F.struct(order, *rest)).alias("first")
-    return (lines.groupBy(*keys).agg(first)
-            .select(*keys, *(F.col(f"first.{c}").alias(c) for c in [order, *rest]))
-            .select(*lines.columns))
+    """The line with the lowest ``order`` value per key; NULL keys form one group.
+
+    Only keys and line numbers are aggregated, and only repeated keys joined back.
+    """
+    return flag_duplicates(lines, keys, order).filter("is_first").select(*lines.columns)
 
 
 def flag_duplicates(lines: DataFrame, keys: tuple[str, ...], order: str = "line_no",
@@ -138,8 +138,9 @@ def clamp_stock(stock: DataFrame) -> DataFrame:
 
 
 def stock_to_integer(stock: DataFrame) -> DataFrame:
-    """Missing counts become 0, then counts are truncated toward zero to BIGINT."""
-    whole = F.coalesce(F.col("stock_quantity"), F.lit(0.0)).try_cast("bigint")
+    """Missing counts become 0; others are truncated toward zero to BIGINT, at most its greatest value."""
+    count = F.coalesce(F.col("stock_quantity"), F.lit(0.0))
+    whole = F.when(count >= float(MOST_STOCK), F.lit(MOST_STOCK)).otherwise(count.try_cast("bigint"))
     return stock.withColumn("stock_quantity", F.coalesce(whole, F.lit(0)).cast("bigint"))
 
 

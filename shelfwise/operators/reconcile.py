@@ -22,17 +22,13 @@ def status_match(order_status: Column, shipment_status: Column) -> Column:
 
 def left_join_skipping_nulls(left: DataFrame, right: DataFrame, left_key: str,
                              right_key: str) -> DataFrame:
-    """Left join on one key where rows with a NULL key bypass the shuffle.
+    """Left join on one text key where rows with a NULL key are spread over all tasks.
 
-    A NULL key matches nothing, but in a shuffle join all NULL-keyed rows would
-    land in one task; they are passed through with empty right-hand columns and
-    appended instead.
+    A NULL key matches nothing, but in a shuffle join all such rows would land in
+    one task. They join on a key of their own, which no id can equal.
     """
-    matched = left.filter(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == F.col(right_key), "left")
-    unmatched = left.filter(F.col(left_key).isNull()).select(
-        *left.columns, *(F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields))
-    return matched.unionByName(unmatched)
+    own = F.concat(F.lit("\u0000"), F.xxhash64(*left.columns).cast("string"))
+    return left.join(right, F.coalesce(F.col(left_key), own) == F.col(right_key), "left")
 
 
 def order_shipment_pairs(orders: DataFrame, shipments: DataFrame) -> DataFrame:

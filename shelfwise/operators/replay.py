@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import metrics as M
 from shelfwise.operators.demand import AS_OF, fulfilled_orders
 from shelfwise.operators.restock import apply_policy, available_inventory
+from shelfwise.sources.tables import DIMENSION_ROWS, small_result
 
 
 def replay_dates(as_of: str | dt.date = AS_OF, weeks: int = 13) -> list[dt.date]:
@@ -62,7 +63,7 @@ def restock_replay(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
     joined = (
         available_inventory(snapshot).select("product_id", "warehouse_id", "available_quantity")
         .join(velocity, ["product_id", "warehouse_id"], "left")
-        .join(shipment_time, "warehouse_id", "left")
+        .join(small_result(shipment_time, DIMENSION_ROWS), "warehouse_id", "left")
     )
     per_date = F.array(*(
         F.struct(F.lit(d).alias("as_of"), F.col(f"v{i}").alias("v"), F.col(f"t{i}").alias("t"))

@@ -29,6 +29,7 @@ from shelfwise.functions import metrics as M
 from shelfwise.functions.rounding import round_exact
 from shelfwise.operators.demand import AS_OF, sales_velocity
 from shelfwise.operators.ranking import top_k
+from shelfwise.sources.tables import DIMENSION_ROWS, small_result
 
 RECOMMENDATION_COLUMNS = [
     "product_id", "warehouse_id", "recommended_restock_quantity", "current_available_stock",
@@ -79,11 +80,12 @@ def recommend(inventory: DataFrame, velocity: DataFrame, shipment_time: DataFram
     keys present in all three inputs and carried to the output.
     """
     keys = [*extra_keys, "product_id", "warehouse_id"]
+    # One row per warehouse: broadcast, so the inventory is never shuffled onto so few keys.
+    times = small_result(shipment_time.select(*extra_keys, "warehouse_id", "avg_shipment_time_days"), DIMENSION_ROWS)
     joined = (
         inventory.select(*keys, "available_quantity")
         .join(velocity.select(*keys, "sales_velocity_per_day"), keys, "left")
-        .join(shipment_time.select(*extra_keys, "warehouse_id", "avg_shipment_time_days"),
-              [*extra_keys, "warehouse_id"], "left")
+        .join(times, [*extra_keys, "warehouse_id"], "left")
     )
     return apply_policy(joined, keys, F.col("sales_velocity_per_day"),
                         F.col("avg_shipment_time_days"), **policy)

@@ -105,7 +105,7 @@ def _cleaning_job(spark: SparkSession, name: str, audits: dict[str, DataFrame],
     writes = [lambda df=df, audit=audit: df.write.mode("errorifexists").parquet(f"{out}/audit/{audit}")
               for audit, df in audits.items()]
     results = run_together([*writes, lambda: materialize(clean, f"{out}/clean")])
-    return results[-1].orderBy("line_no")
+    return results[-1]
 
 
 def clean_order_feed(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,

@@ -94,5 +94,5 @@ def stock_upsert(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def customer_email_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Every customer with email checks; is_invalid flags malformed or shared addresses."""
+    """Every customer with email checks; is_invalid flags malformed addresses, is_shared those of several customers."""
     return validate_emails(read_table(spark, base, "shoppers"))

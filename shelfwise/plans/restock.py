@@ -30,13 +30,17 @@ def _inputs(spark: SparkSession, base: str):
             read_table(spark, base, "shipments"))
 
 
-def recommendations(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
-    """The restock recommendations as a lazy plan, unsorted."""
-    return R.restock_recommendations(*_inputs(spark, base), as_of=as_of)
+def recommendations(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, **policy) -> DataFrame:
+    """The restock recommendations as a lazy plan, unsorted.
+
+    ``policy`` takes velocity_days, safety_days, threshold_days and
+    replenish_days.
+    """
+    return R.restock_recommendations(*_inputs(spark, base), as_of=as_of, **policy)
 
 
 def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None, **policy) -> DataFrame:
     """Compute the recommendations once, export them as CSV and JSON Lines, return them.
 
     The recommendations are written once as Parquet and both exports read that
@@ -45,7 +49,7 @@ def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date
     urgency (rounded score descending, NULL last), then product and warehouse.
     """
     out = out_dir or run_dir(spark, "restock")
-    saved = materialize(recommendations(spark, base, as_of), f"{out}/recommendations")
+    saved = materialize(recommendations(spark, base, as_of, **policy), f"{out}/recommendations")
     ordered = R.sort_by_urgency(saved)
     # sort once for both exports; the cached partitions keep the sorted order
     sorted_once = ordered.persist(StorageLevel.MEMORY_AND_DISK)
@@ -57,20 +61,20 @@ def restock_recommendations(spark: SparkSession, base: str, as_of: str | dt.date
     return ordered
 
 
-def restock_core(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def restock_core(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, **policy) -> DataFrame:
     """Product, warehouse and quantity of every restock recommendation."""
-    return R.restock_core(recommendations(spark, base, as_of))
+    return R.restock_core(recommendations(spark, base, as_of, **policy))
 
 
 def top_restocks(spark: SparkSession, base: str, k: int = 10,
-                 as_of: str | dt.date = AS_OF) -> DataFrame:
+                 as_of: str | dt.date = AS_OF, **policy) -> DataFrame:
     """The ``k`` most urgent restock recommendations, numbered by priority."""
-    return R.top_restocks(recommendations(spark, base, as_of), k)
+    return R.top_restocks(recommendations(spark, base, as_of, **policy), k)
 
 
-def restock_by_warehouse(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def restock_by_warehouse(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, **policy) -> DataFrame:
     """Products and units to restock per warehouse."""
-    return R.restock_by_warehouse(recommendations(spark, base, as_of))
+    return R.restock_by_warehouse(recommendations(spark, base, as_of, **policy))
 
 
 def restock_display_labels(spark: SparkSession, base: str, k: int = 10,

@@ -23,24 +23,29 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def table_pattern(base: str, name: str) -> str:
+    """A path pattern that matches a table stored as one file or as a folder of part files."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 def order_feed_stream_cleaning(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Clean the order feed as a stream over the files present; the maintained clean table."""
     stream = FeedCleaningStream(spark, "order_feed", run_dir(spark, "order-feed-stream"), as_of)
-    _run(stream.start(base, file_glob="order_feed.parquet"))
-    return stream.clean_table().orderBy("line_no")
+    _run(stream.start(table_pattern(base, "order_feed")))
+    return stream.clean_table()
 
 
 def shipment_feed_stream_cleaning(spark: SparkSession, base: str) -> DataFrame:
     """Clean the shipment feed as a stream over the files present; the maintained clean table."""
     stream = FeedCleaningStream(spark, "shipment_feed", run_dir(spark, "shipment-feed-stream"))
-    _run(stream.start(base, file_glob="shipment_feed.parquet"))
-    return stream.clean_table().orderBy("line_no")
+    _run(stream.start(table_pattern(base, "shipment_feed")))
+    return stream.clean_table()
 
 
 def carrier_performance_stream(spark: SparkSession, base: str) -> DataFrame:
     """Carrier performance kept by a stream over the shipment files present."""
     stream = CarrierPerformanceStream(spark, run_dir(spark, "carrier-stream"))
-    _run(stream.start(base, file_glob="shipments.parquet"))
+    _run(stream.start(table_pattern(base, "shipments")))
     return stream.performance().orderBy("carrier_id", "service_level")
 
 
@@ -48,5 +53,5 @@ def stock_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     """The stock snapshot after streaming the update files present into it."""
     snapshot = read_table(spark, base, "stock_snapshot")
     stream = StockUpsertStream(spark, run_dir(spark, "stock-stream"), snapshot)
-    _run(stream.start(base, file_glob="stock_updates.parquet"))
+    _run(stream.start(table_pattern(base, "stock_updates")))
     return stream.current_snapshot()

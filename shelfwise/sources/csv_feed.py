@@ -33,7 +33,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str,
     columns = [c for c in SCHEMAS[feed].fieldNames() if c != "line_no"]
     text = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     raw = (spark.read.schema(text)
-           .options(header="true", escape='"', multiLine="false",
+           .options(header="true", escape='"', multiLine="true",
                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                     nullValue="\u0000", emptyValue="")
            .csv(path))

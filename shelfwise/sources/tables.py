@@ -38,19 +38,22 @@ def register_views(spark: SparkSession, base: str, names: tuple[str, ...] | None
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows, counting no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` holds at most ``max_rows`` rows, by a count that sends one number per partition."""
+    return df.count() <= max_rows
 
 
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when a count proves it holds at most ``max_rows`` rows.
 
-    The bound is checked by counting at most ``max_rows + 1`` rows; a larger
-    table is returned unchanged and joined by shuffle instead.
+    A larger table is returned unchanged and joined by shuffle instead.
     """
-    if has_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def small_result(df: DataFrame, max_rows: int) -> DataFrame:
+    """Like ``small_table`` for an aggregate that should be computed once: small results are held as rows."""
+    rows = df.limit(max_rows + 1).collect()
+    return df if len(rows) > max_rows else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 # Dimension tables with a handful of rows per business (warehouses, carriers).

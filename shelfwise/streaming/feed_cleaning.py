@@ -44,7 +44,7 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 # Largest number of distinct keys in one micro-batch that is broadcast to probe the claimed keys.
-BATCH_KEY_ROWS = 5_000_000
+BATCH_KEY_ROWS = 500_000
 
 _PARSE = {"order_feed": CL.parse_order_feed, "shipment_feed": CL.parse_shipment_feed}
 

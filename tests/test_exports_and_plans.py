@@ -115,8 +115,8 @@ def test_few_valued_join_keys_are_broadcast(spark, small_dir):
 def test_first_line_per_key_is_an_aggregate_not_a_window(spark, small_dir):
     (raw,) = _tables(spark, small_dir, "order_feed")
     plan = _plan(CL.clean_order_feed(raw))
-    assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
-    assert "Window" not in plan
+    assert "HashAggregate" in plan
+    assert "Window" not in plan and "SortAggregate" not in plan and "rangepartitioning" not in plan
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
@@ -144,3 +144,30 @@ def test_windows_only_over_bounded_input(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         if "Window [" in plan or "WindowGroupLimit" in plan:
             assert "TakeOrderedAndProject" in plan or "GlobalLimit" in plan, job.__name__
+
+
+def test_snapshot_is_not_shuffled_by_warehouse(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (restock.recommendations, restock.restock_as_of_replay):
+            plan = _plan(job(spark, small_dir))
+            assert "BroadcastHashJoin [warehouse_id" in plan and "hashpartitioning(warehouse_id" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_policy_and_export_folder_reach_the_job(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="policy-"), "exports")
+    strict = restock.restock_recommendations(spark, small_dir, out_dir=out, safety_days=30, threshold_days=60)
+    assert strict.count() > restock.recommendations(spark, small_dir).count()
+    assert os.path.exists(os.path.join(out, "restock_recommendations.csv"))
+
+
+def test_large_parents_give_the_same_orphans(spark, odd_dir, monkeypatch):
+    from shelfwise.operators import carriers
+    from shelfwise.operators import integrity as checks
+    jobs = (integrity.orphan_references, insights.carrier_options)
+    small = [spark_rows(job(spark, odd_dir)) for job in jobs]
+    monkeypatch.setattr(checks, "PARENT_KEY_ROWS", 0)
+    monkeypatch.setattr(carriers, "DIMENSION_ROWS", 0)
+    assert all(same_rows(spark_rows(job(spark, odd_dir)), rows) for job, rows in zip(jobs, small))

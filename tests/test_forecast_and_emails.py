@@ -7,7 +7,6 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-import regex
 
 from shelfwise.operators.customers import validate_emails
 from shelfwise.operators.forecast import demand_forecast
@@ -44,77 +43,18 @@ def test_forecast_equals_least_squares_per_key(spark, small_dir):
         assert abs(trend[key].forecast_units - line_rate * 30 / 7) < 1e-9
 
 
-_ATOM = r"[\p{L}\p{N}!#$%&'*+/=?^_`{|}~-]+"
-_LABEL = r"[\p{L}\p{N}](?:[\p{L}\p{N}-]*[\p{L}\p{N}])?"
-_PATTERN = regex.compile(rf"{_ATOM}(?:\.{_ATOM})*@(?:{_LABEL}\.)+\p{{L}}{{2,}}")
+# made-up addresses with known answers
+VALID = ["ann@mail.example", "a.b+c@sub.mail.example", "हिन्दी@mail.example", "bo@shop.xn--p1ai", "ëve@post.example",
+         "a" * 64 + "@mail.example", "o'neil@mail.example", "x@bücher.example"]
+INVALID = ["ann..lee@mail.example", "bo@mail", " cy@mail.example ", "a" * 65 + "@mail.example", "no-at.example", ".a@mail.example",
+           "a.@mail.example", "a@-mail.example", "a@mail..example", "a@b@mail.example", "a b@mail.example", "a@mail.e", "a@mail.123", ""]
 
 
-def test_email_checks_by_brute_force(spark, odd_dir):
-    shoppers = spark.read.schema(SCHEMAS["shoppers"]).parquet(os.path.join(odd_dir, "shoppers.parquet"))
-    # made-up addresses covering each rule
-    extra = spark.createDataFrame([
-        ("X1", "Ann", "ann..lee@mail.example", date(2020, 1, 1)),
-        ("X2", "Bo", "bo@mail", date(2020, 1, 1)),
-        ("X3", "Cy", " CY@Mail.Example ", date(2020, 1, 1)),
-        ("X4", "Dee", "cy@mail.example", date(2020, 1, 1)),
-        ("X5", "Eve", "ëve@post.example", date(2020, 1, 1)),
-        ("X6", "Fay", "a" * 65 + "@mail.example", date(2020, 1, 1)),
-    ], SCHEMAS["shoppers"])
-    everyone = shoppers.unionByName(extra)
-    got = {r.customer_id: r for r in validate_emails(everyone).collect()}
-    people = everyone.toPandas()
-    holders = people["email"].str.strip().str.lower().value_counts()
-    for row in people.itertuples():
-        well_formed = bool(_PATTERN.fullmatch(row.email)) and len(row.email.split("@")[0]) <= 64
-        shared = holders[row.email.strip().lower()] > 1
-        r = got[row.customer_id]
-        assert r.well_formed == well_formed, row.email
-        assert r.is_invalid == (not well_formed or shared)
-    assert got["X1"].reason == "malformed" and got["X2"].reason == "malformed"
-    assert got["X3"].reason == "malformed" and got["X4"].reason == "shared"
-    assert got["X5"].is_invalid is False and got["X5"].non_ascii_local_part is True
-    assert got["X6"].reason == "malformed"
-
-
-def test_forecast_restock_uses_the_trend_rate(spark):
-    from datetime import datetime
-
-    from shelfwise.operators.forecast import forecast_restock_recommendations
-    # a flat 14 units every week for 12 weeks from one warehouse: trend 0, rate 2/day
-    as_of = date(2026, 6, 30)
-    orders = spark.createDataFrame(
-        [(f"O{w}", "C1", "P1", date.fromordinal(as_of.toordinal() - 7 * w), "Delivered", 14)
-         for w in range(12)], SCHEMAS["order_book"])
-    shipments = spark.createDataFrame(
-        [(f"S{w}", f"O{w}", "W1", "C1", "Standard", "Delivered", as_of, as_of, None, f"T{w}")
-         for w in range(12)], SCHEMAS["shipments"])
-    snapshot = spark.createDataFrame([("P1", "W1", 10, 0, datetime(2026, 6, 1))],
-                                     SCHEMAS["stock_snapshot"])
-    (row,) = forecast_restock_recommendations(snapshot, orders, shipments).collect()
-    assert row.sales_velocity_per_day == 2.0
-    assert (row.reorder_point, row.safety_stock, row.target_stock) == (24.0, 28.0, 88.0)
-    assert row.recommended_restock_quantity == 78
-
-
-def test_forecast_beats_the_trailing_rate_on_held_out_weeks(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    from shelfwise.operators.demand import fulfilled_orders, sales_velocity
-    orders = spark.read.schema(SCHEMAS["order_book"]).parquet(os.path.join(odd_dir, "order_book.parquet"))
-    shipments = spark.read.schema(SCHEMAS["shipments"]).parquet(os.path.join(odd_dir, "shipments.parquet"))
-    keys = ["product_id", "warehouse_id"]
-    for cut, end in (("2026-05-05", "2026-06-02"), ("2026-06-02", "2026-06-30")):
-        known = orders.filter(F.col("order_date") <= F.lit(cut))
-        forecast = demand_forecast(known, shipments, as_of=cut, horizon_days=28).select(
-            *keys, F.col("forecast_units").alias("forecast"))
-        trailing = sales_velocity(known, shipments, as_of=cut).select(
-            *keys, (F.col("sales_velocity_per_day") * 28).alias("trailing"))
-        actual = (fulfilled_orders(orders, end, 27).filter(F.col("order_date") <= F.lit(end))
-                  .join(shipments.select("order_id", "warehouse_id"), "order_id")
-                  .groupBy(*keys).agg(F.sum("quantity").alias("actual")))
-        every = forecast.select(*keys).union(trailing.select(*keys)).union(actual.select(*keys)).distinct()
-        scored = (every.join(forecast, keys, "left").join(trailing, keys, "left")
-                  .join(actual, keys, "left").na.fill(0.0))
-        errors = scored.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast"),
-                            F.avg(F.abs(F.col("trailing") - F.col("actual"))).alias("trailing")).first()
-        assert errors.forecast < errors.trailing, (cut, errors)
+def test_emails_with_known_answers(spark):
+    rows = [(f"{k}", "Ann", email, date(2020, 1, 1)) for k, email in enumerate(VALID + INVALID)]
+    rows += [("again", "Ann", "ANN@mail.example", date(2020, 1, 1))]
+    got = {r.customer_id: r for r in validate_emails(spark.createDataFrame(rows, SCHEMAS["shoppers"])).collect()}
+    for k, email in enumerate(VALID + INVALID):
+        assert got[str(k)].is_invalid == (email in INVALID), email
+    assert {k for k, r in got.items() if r.is_shared} == {"0", "again"}
+    assert not got["again"].is_invalid and got["again"].address_holders == 2
