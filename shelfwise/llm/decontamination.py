@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import written
+from shelfwise.sources.tables import small_table
 
 # Units of measure and currencies that count as such behind a number.
 UNITS = frozenset("""mm cm m km in ft yd mi mg g kg t lb lbs oz ml l gal s sec min h hr hrs ms hz khz mhz ghz w kw mw
@@ -32,6 +33,7 @@ SLOT_CODES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E37
 WORDS_KEPT = 300_000
 LEAST_PLAIN = 2
 BROADCAST_WINDOWS = 2_000_000
+BROADCAST_IDS = 1_000_000
 
 
 class WordKinds(dict):
@@ -151,4 +153,5 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wid
 def without_benchmark(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item; rows with a null id cannot be named and stay."""
     leaks = contaminated(spark, docs, benchmark, id_col=id_col, **options).select(F.col(id_col).alias("_leak_id")).distinct()
+    leaks = small_table(written(spark, leaks, "leaks"), BROADCAST_IDS)
     return docs.join(leaks, docs[id_col] == leaks["_leak_id"], "left_anti")

@@ -4,8 +4,8 @@ A sample drawn in proportion to size gives the quantile boundaries of narrow key
 ranges. The exact size of every range is then counted over all rows, and ranges
 that turn out overfull are subdivided by samples of their own. The running total
 over the ranges decides each row's shard. Keys are a hash of the text and then
-the id: equal texts lie side by side and stay in one shard, unless there are so
-many that the boundaries of a range have to fall between them.
+the id: equal texts lie side by side and stay in one shard, unless they make up
+more than a small part of it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from shelfwise.llm.corpus import written
 RANGES_PER_SHARD = 8
 SAMPLE_PER_RANGE = 20
 OVERFULL = 2
+# Equal texts stay together up to this part of a shard.
+WHOLE_SHARE = 0.05
 LOWEST = -(1 << 63)
 
 Bound = tuple[int, int]
@@ -91,7 +93,8 @@ def shard_by_size(spark: SparkSession, docs: DataFrame, shards: int = 16, id_col
     placed = (
         numbered.withColumn("start", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .withColumn("number", F.row_number().over(in_order))
-        .withColumn("start", F.min("start").over(same_text))
+        .withColumn("start", F.when(F.sum("size").over(same_text) <= WHOLE_SHARE * bytes_before / shards, F.min("start").over(same_text))
+                    .otherwise(F.col("start")))
         .join(before, "range")
         .withColumn("shard", F.floor((F.col("bytes_before") + F.col("start")) * shards / max(bytes_before, 1)).cast("int"))
         .withColumn("place", F.col("rows_before") + F.col("number"))

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.corpus import written
+from shelfwise.sources.tables import small_table
 
 TILE = 512
 BLOCK_ROWS = 250_000
+BROADCAST_IDS = 1_000_000
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -157,7 +159,13 @@ def one_per_group(spark: SparkSession, docs: DataFrame, words: int = 4, radius:
     The document with the smallest id stays; of rows repeated under that id, one.
     Rows with a null id cannot be told apart and all stay.
     """
-    groups = near_duplicates(spark, docs.where(F.col(id_col).isNotNull()), words, radius, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    first = docs.join(kept, docs[id_col] == kept["_kept_id"]).dropDuplicates(["_kept_id"]).select(*docs.columns)
-    return first.union(docs.where(F.col(id_col).isNull()))
+    groups = written(spark, near_duplicates(spark, docs.where(F.col(id_col).isNotNull()), words, radius, id_col, text_col), "groups")
+    # An id may stand for texts of several groups; it is kept if it is the smallest of one of them.
+    ids = written(spark, groups.groupBy(F.col(id_col).alias("_id")).agg(
+        F.count("*").alias("_rows"), F.bool_or(F.col(id_col) == F.col("component_id")).alias("_kept")), "group-ids")
+    single = docs.join(small_table(ids.where("NOT _kept OR _rows > 1").select("_id"), BROADCAST_IDS), docs[id_col] == F.col("_id"), "left_anti")
+    repeated = ids.where("_kept AND _rows > 1").select("_id")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(small_table(repeated, BROADCAST_IDS), docs[id_col] == F.col("_id"))
+    return single.union(rows.dropDuplicates(["_id"]).select(*docs.columns))
