@@ -57,7 +57,7 @@ def even_bounds(rows: DataFrame, ranges: int) -> set[Bound]:
     """Boundaries under which no range holds over twice its share, as far as keys differ."""
     bounds = quantile_bounds(rows, ranges)
     while True:
-        sizes = {r[0]: r[1] for r in rows.groupBy(range_number(bounds)).agg(F.sum("size")).collect()}
+        sizes = {r[0]: r[1] for r in rows.withColumn("range", range_number(bounds)).groupBy("range").agg(F.sum("size")).collect()}
         most = OVERFULL * sum(sizes.values()) / ranges
         more = set(bounds)
         for place in (k for k, size in sizes.items() if size > most):
