@@ -5,7 +5,7 @@
     python -m shelfwise restock_recommendations /data/supply-chain /out/recs
 
 JOB is the name of a job in ``shelfwise.plans`` (restock, insights, feeds,
-integrity, streams). The result is written to OUTPUT_FOLDER by the executors.
+integrity, orders, streams). The result is written to OUTPUT_FOLDER by the executors.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from shelfwise.plans import feeds, insights, integrity, restock, streams
+from shelfwise.plans import feeds, insights, integrity, orders, restock, streams
 
-MODULES = (restock, insights, feeds, integrity, streams)
+MODULES = (restock, insights, feeds, integrity, orders, streams)
 POLICY = ("velocity_days", "safety_days", "threshold_days", "replenish_days")
 
 

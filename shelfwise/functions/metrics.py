@@ -26,6 +26,10 @@ LOW_DAYS = 14
 NO_DEMAND_DAYS = 999
 
 
+def as_days(value: int | Column) -> Column:
+    return value.cast("double") if isinstance(value, Column) else F.lit(float(value))
+
+
 def as_date(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
@@ -82,13 +86,13 @@ def stock_status_rank(status: Column) -> Column:
     )
 
 
-def safety_stock(velocity: Column, safety_days: int = SAFETY_STOCK_DAYS) -> Column:
-    return velocity * F.lit(float(safety_days))
+def safety_stock(velocity: Column, safety_days: int | Column = SAFETY_STOCK_DAYS) -> Column:
+    return velocity * as_days(safety_days)
 
 
 def reorder_point(velocity: Column, shipment_days: Column,
-                  threshold_days: int = RESTOCK_THRESHOLD_DAYS) -> Column:
-    return velocity * (shipment_days + F.lit(float(threshold_days)))
+                  threshold_days: int | Column = RESTOCK_THRESHOLD_DAYS) -> Column:
+    return velocity * (shipment_days + as_days(threshold_days))
 
 
 def target_stock(velocity: Column, safety: Column, replenish_days: int = REPLENISH_DAYS) -> Column:

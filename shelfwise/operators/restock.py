@@ -91,25 +91,30 @@ def recommend(inventory: DataFrame, velocity: DataFrame, shipment_time: DataFram
                         F.col("avg_shipment_time_days"), **policy)
 
 
-def apply_policy(rows: DataFrame, keys: list[str], velocity: Column, shipment_days: Column,
-                 safety_days: int = M.SAFETY_STOCK_DAYS,
-                 threshold_days: int = M.RESTOCK_THRESHOLD_DAYS,
-                 replenish_days: int = M.REPLENISH_DAYS,
-                 no_sales_velocity: float = M.NO_SALES_VELOCITY,
-                 no_delivery_days: float = M.NO_DELIVERY_DAYS) -> DataFrame:
-    """The recommendation columns for rows with available_quantity, a velocity and a shipment time.
+def policy_levels(rows: DataFrame, keys: list[str], velocity: Column, shipment_days: Column,
+                  safety_days: int | Column = M.SAFETY_STOCK_DAYS,
+                  threshold_days: int | Column = M.RESTOCK_THRESHOLD_DAYS,
+                  replenish_days: int = M.REPLENISH_DAYS,
+                  no_sales_velocity: float = M.NO_SALES_VELOCITY,
+                  no_delivery_days: float = M.NO_DELIVERY_DAYS) -> DataFrame:
+    """Stock ``a``, velocity ``v``, shipment time ``t`` and the unrounded safety, reorder and target levels.
 
     Missing velocity falls back to the no-sales velocity; missing or zero
-    shipment time to the default days. Rows above their reorder point drop out.
+    shipment time to the default days.
     """
     v = F.coalesce(velocity, F.lit(no_sales_velocity))
     t = F.coalesce(F.nullif(shipment_days, F.lit(0.0)), F.lit(no_delivery_days))
     a = F.col("available_quantity")
-    levels = rows.select(
+    return rows.select(
         *keys, a.alias("a"), v.alias("v"), t.alias("t"),
         M.safety_stock(v, safety_days).alias("safety"),
         M.reorder_point(v, t, threshold_days).alias("reorder"),
     ).withColumn("target", M.target_stock(F.col("v"), F.col("safety"), replenish_days))
+
+
+def apply_policy(rows: DataFrame, keys: list[str], velocity: Column, shipment_days: Column, **policy) -> DataFrame:
+    """The recommendation columns for rows with available_quantity; rows above their reorder point drop out."""
+    levels = policy_levels(rows, keys, velocity, shipment_days, **policy)
     return levels.filter(F.col("a").cast("double") <= F.col("reorder")).select(
         *keys,
         M.restock_quantity(F.col("target"), F.col("a")).alias("recommended_restock_quantity"),

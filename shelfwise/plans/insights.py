@@ -11,6 +11,7 @@ from shelfwise.operators import insights as I
 from shelfwise.operators import products as P
 from shelfwise.operators import shortages as S
 from shelfwise.operators.demand import AS_OF
+from shelfwise.operators.labels import insight_labels
 from shelfwise.session import run_dir
 from shelfwise.sources.exports import export_csv, materialize, run_together
 from shelfwise.sources.tables import read_table
@@ -132,6 +133,13 @@ def distinct_dimension_values(spark: SparkSession, base: str,
                                        _classified(spark, base, as_of), _perf(spark, base))
 
 
+def insight_display_labels(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Readable labels for the carriers, best sellers and shortages of the insights report."""
+    perf = _perf(spark, base)
+    return insight_labels(perf, C.carrier_summary(perf), P.top_selling_products(_sales(spark, base, as_of)),
+                          S.filter_shortages(_classified(spark, base, as_of)))
+
+
 def supply_chain_insights(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                           out_dir: str | None = None) -> DataFrame:
     """Compute the three base analytics once, export them as CSV, return the summary.

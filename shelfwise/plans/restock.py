@@ -17,7 +17,7 @@ from shelfwise.operators import restock as R
 from shelfwise.operators.forecast import demand_forecast as forecast_demand
 from shelfwise.operators.forecast import forecast_restock_recommendations as forecast_restock
 from shelfwise.operators.labels import restock_labels
-from shelfwise.operators.replay import restock_replay
+from shelfwise.operators.replay import history_replay, policy_backtest, replay_dates, restock_replay
 from shelfwise.session import run_dir
 from shelfwise.sources.exports import export_csv, export_json_lines, materialize, run_together
 from shelfwise.sources.tables import read_table
@@ -90,6 +90,25 @@ def restock_as_of_replay(spark: SparkSession, base: str, as_of: str | dt.date =
     return restock_replay(*_inputs(spark, base), as_of=as_of, weeks=weeks)
 
 
+def _history_inputs(spark: SparkSession, base: str):
+    return (read_table(spark, base, "stock_history"), *_inputs(spark, base)[1:])
+
+
+def stock_snapshot_history(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
+                           weeks: int = 13) -> DataFrame:
+    """The weekly replay with the stock as it had been counted by each date."""
+    return history_replay(*_history_inputs(spark, base), as_of=as_of, weeks=weeks)
+
+
+def restock_policy_backtest(spark: SparkSession, base: str, last_date: str | dt.date = "2026-06-16",
+                            weeks: int = 11) -> DataFrame:
+    """Restock policies compared on past weekly dates: stock-outs flagged beforehand and units ordered.
+
+    The last date lies two weeks before the end of the data, so that every date's stock-outs are known.
+    """
+    return policy_backtest(*_history_inputs(spark, base), dates=replay_dates(last_date, weeks))
+
+
 def sales_velocity(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                    days: int = M.VELOCITY_DAYS) -> DataFrame:
     """Units sold per day over ``days`` days per product and shipping warehouse."""

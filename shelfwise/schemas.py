@@ -71,6 +71,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("update_seq", _L), ("product_id", _S), ("warehouse_id", _S), ("stock_quantity", _L),
         ("reserved_quantity", _L), ("last_updated", T.TimestampNTZType()),
     ),
+    "stock_history": _struct(
+        ("count_id", _L), ("product_id", _S), ("warehouse_id", _S), ("stock_quantity", _L),
+        ("reserved_quantity", _L), ("counted_at", T.TimestampNTZType()),
+    ),
+    "supplier_offers": _struct(
+        ("offer_id", _L), ("product_id", _S), ("supplier_id", _S), ("unit_cost", T.DecimalType(10, 2)),
+        ("min_order_quantity", _L), ("lead_time_days", _L), ("fill_rate", T.DecimalType(5, 4)),
+    ),
 }
 
 FEEDS = ("order_feed", "stock_feed", "shipment_feed")

@@ -65,4 +65,4 @@ def test_report_summary_follows_from_detail_rows(spark):
     assert [r.t for r in labels] == ["56.7%", "77.8%"]
     words = spark.createDataFrame([("OUT_OF_STOCK",), ("LOW",)], "s string").select(
         status_text(F.col("s")).alias("t")).collect()
-    assert [r.t for r in words] == ["Out of stock", "Low"]
+    assert [r.t for r in words] == ["OUT OF STOCK", "LOW"]
