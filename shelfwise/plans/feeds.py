@@ -16,6 +16,7 @@ from shelfwise.schemas import FEED_KEYS, FEEDS
 from shelfwise.session import run_dir
 from shelfwise.sources.csv_feed import read_csv_feed
 from shelfwise.sources.exports import materialize, run_together
+from shelfwise.sources.feed_files import DELIVERED_AS, read_feed_files
 from shelfwise.sources.tables import read_table
 
 AS_OF = CL.AS_OF
@@ -108,41 +109,67 @@ def _cleaning_job(spark: SparkSession, name: str, audits: dict[str, DataFrame],
     return results[-1]
 
 
+def _audits(name: str, raw: DataFrame, as_of: str | dt.date = AS_OF) -> dict[str, DataFrame]:
+    """The defects that are reported before a feed is repaired, by name of the report."""
+    profile = {"null_profile": Q.null_profile(name, raw)}
+    if name == "order_feed":
+        return profile | {
+            "duplicate_orders": CL.duplicate_lines(raw, CL.ORDER_KEYS),
+            "invalid_status": CL.invalid_order_status_rows(raw),
+            "future_dates": CL.future_order_rows(raw, as_of),
+        }
+    if name == "stock_feed":
+        return profile | {
+            "negative_stock": CL.negative_stock_rows(raw),
+            "duplicate_keys": CL.duplicate_lines(raw, CL.STOCK_KEYS),
+            "non_integer_stock": CL.non_integer_stock_rows(raw),
+        }
+    return profile | {
+        "duplicate_shipments": CL.duplicate_lines(raw, CL.SHIPMENT_KEYS),
+        "invalid_status": CL.invalid_shipment_status_rows(raw),
+        "blank_carrier": CL.blank_carrier_rows(raw),
+    }
+
+
 def clean_order_feed(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Audit and clean the order feed; the audits and cleaned table are written under out_dir."""
     raw = _feed(spark, base, "order_feed")
-    audits = {
-        "null_profile": Q.null_profile("order_feed", raw),
-        "duplicate_orders": CL.duplicate_lines(raw, CL.ORDER_KEYS),
-        "invalid_status": CL.invalid_order_status_rows(raw),
-        "future_dates": CL.future_order_rows(raw, as_of),
-    }
-    return _cleaning_job(spark, "orders", audits, CL.clean_order_feed(raw, as_of), out_dir)
+    return _cleaning_job(spark, "orders", _audits("order_feed", raw, as_of), CL.clean_order_feed(raw, as_of), out_dir)
 
 
 def clean_stock_feed(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Audit and clean the stock feed; the audits and cleaned table are written under out_dir."""
     raw = _feed(spark, base, "stock_feed")
-    audits = {
-        "null_profile": Q.null_profile("stock_feed", raw),
-        "negative_stock": CL.negative_stock_rows(raw),
-        "duplicate_keys": CL.duplicate_lines(raw, CL.STOCK_KEYS),
-        "non_integer_stock": CL.non_integer_stock_rows(raw),
-    }
-    return _cleaning_job(spark, "stock", audits, CL.clean_stock_feed(raw), out_dir)
+    return _cleaning_job(spark, "stock", _audits("stock_feed", raw), CL.clean_stock_feed(raw), out_dir)
 
 
 def clean_shipment_feed(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Audit and clean the shipment feed; the audits and cleaned table are written under out_dir."""
     raw = _feed(spark, base, "shipment_feed")
-    audits = {
-        "null_profile": Q.null_profile("shipment_feed", raw),
-        "duplicate_shipments": CL.duplicate_lines(raw, CL.SHIPMENT_KEYS),
-        "invalid_status": CL.invalid_shipment_status_rows(raw),
-        "blank_carrier": CL.blank_carrier_rows(raw),
-    }
-    return _cleaning_job(spark, "shipments", audits, CL.clean_shipment_feed(raw), out_dir)
+    return _cleaning_job(spark, "shipments", _audits("shipment_feed", raw), CL.clean_shipment_feed(raw), out_dir)
+
+
+DELIVERED_COLUMNS = ["feed", "file_id", "record_no", "order_id", "customer_id", "product_id", "order_date", "order_status",
+                     "quantity", "warehouse_id", "stock_quantity", "shipment_id", "carrier", "status"]
+
+
+def csv_feed_cleaning(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Audit and clean the three feeds as delivered in CSV files; one row per record that stays.
+
+    The parsed records, the audits and the cleaned table of each feed are written
+    under out_dir. Columns that a feed doesn't have are NULL in its rows.
+    """
+    out = out_dir or run_dir(spark, "clean-delivered")
+    files = read_table(spark, base, "feed_files")
+
+    def clean(name: str) -> DataFrame:
+        raw = materialize(read_feed_files(files, name), f"{out}/{name}/records")
+        return _cleaning_job(spark, name, _audits(name, raw, as_of), Q.clean_feed(name, raw, as_of), f"{out}/{name}")
+
+    cleaned = run_together([lambda name=name: clean(name).select(F.lit(DELIVERED_AS[name]).alias("feed"), "line_no.*", "*") for name in FEEDS])
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cleaned)
+    return every.select(*DELIVERED_COLUMNS)
 
 
 # reconciliation

@@ -1,4 +1,4 @@
-"""Order jobs: the linked view, customer histories, supplier choice and purchase orders."""
+"""Order jobs: the linked view, customer histories, stock for pending orders, supplier choice and purchase orders."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import order_views as V
 from shelfwise.operators import purchasing as B
+from shelfwise.operators.allocation import allocate_pending
 from shelfwise.plans.restock import AS_OF, recommendations
 from shelfwise.session import run_dir
 from shelfwise.sources.exports import CSV_OPTIONS, materialize
@@ -27,6 +28,11 @@ def customer_order_history(spark: SparkSession, base: str) -> DataFrame:
     return V.customer_order_history(*(read_table(spark, base, name) for name in ("shoppers", "order_book", "products")))
 
 
+def pending_order_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """Every pending order with the warehouse whose stock can fulfil it, NULL if none can."""
+    return allocate_pending(*(read_table(spark, base, name) for name in ("order_book", "shipments", "stock_snapshot")))
+
+
 def supplier_selection(spark: SparkSession, base: str) -> DataFrame:
     """The supplier and offer to buy each product from, by price, reliability and lead time."""
     return B.select_suppliers(read_table(spark, base, "products"), read_table(spark, base, "supplier_offers"))

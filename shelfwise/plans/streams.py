@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.cleaning import AS_OF
+from shelfwise.operators.demand import sales_velocity
+from shelfwise.operators.restock import warehouse_shipment_time
 from shelfwise.session import run_dir
+from shelfwise.sources.exports import materialize
 from shelfwise.sources.tables import read_table
+from shelfwise.streaming.alert_stream import RestockAlertStream
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
 from shelfwise.streaming.feed_cleaning import FeedCleaningStream
 from shelfwise.streaming.stock_stream import StockUpsertStream
@@ -55,3 +59,14 @@ def stock_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     stream = StockUpsertStream(spark, run_dir(spark, "stock-stream"), snapshot)
     _run(stream.start(table_pattern(base, "stock_updates")))
     return stream.current_snapshot()
+
+
+def restock_alert_stream(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, **policy) -> DataFrame:
+    """Alerts for the stock updates present that take a product at a warehouse down to its reorder point."""
+    out = run_dir(spark, "alert-stream")
+    orders, shipments = read_table(spark, base, "order_book"), read_table(spark, base, "shipments")
+    velocity = materialize(sales_velocity(orders, shipments, as_of), f"{out}/velocity")
+    times = materialize(warehouse_shipment_time(shipments), f"{out}/shipment-time")
+    stream = RestockAlertStream(spark, out, read_table(spark, base, "stock_snapshot"), velocity, times, **policy)
+    _run(stream.start(table_pattern(base, "stock_updates")))
+    return stream.alerts()

@@ -79,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("offer_id", _L), ("product_id", _S), ("supplier_id", _S), ("unit_cost", T.DecimalType(10, 2)),
         ("min_order_quantity", _L), ("lead_time_days", _L), ("fill_rate", T.DecimalType(5, 4)),
     ),
+    "feed_files": _struct(("file_id", _L), ("feed", _S), ("file_name", _S), ("content", _S)),
 }
 
 FEEDS = ("order_feed", "stock_feed", "shipment_feed")
