@@ -54,11 +54,11 @@ def carrier_performance_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The stock snapshot after streaming the update files present into it."""
-    snapshot = read_table(spark, base, "stock_snapshot")
-    stream = StockUpsertStream(spark, run_dir(spark, "stock-stream"), snapshot)
+    """The stock snapshot after streaming the update files present into it, written as a table."""
+    out = run_dir(spark, "stock-stream")
+    stream = StockUpsertStream(spark, out, read_table(spark, base, "stock_snapshot"))
     _run(stream.start(table_pattern(base, "stock_updates")))
-    return stream.current_snapshot()
+    return materialize(stream.current_snapshot(), f"{out}/snapshot")
 
 
 def restock_alert_stream(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, **policy) -> DataFrame:

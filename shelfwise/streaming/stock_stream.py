@@ -1,71 +1,44 @@
 """Stock updates applied continuously to the inventory snapshot.
 
-The stream reads stock update files; each micro-batch N merges its updates
-into the latest snapshot version and writes the result as version N, so the
-maintained snapshot is always one readable Parquet table and the input
-snapshot is never overwritten. Per key the highest update_seq wins whole, even
-when it arrives in an earlier batch than a lower one or carries an older
-timestamp: every version keeps the winning update_seq of each row (NULL for
-rows still as in the starting snapshot) and a batch row replaces a row only
-with a higher sequence number. A re-run batch rewrites the same version from
-the same predecessor, so with the stream checkpoint no update is lost or
-applied twice.
-
-Scale: each batch shuffles the snapshot once (one grouped ``max_by`` over the
-previous version and the batch); the trigger size sets how often that happens.
+The stream reads stock update files; each micro-batch keeps its latest update
+per key as one partition of a change table, and readers see the starting
+snapshot with all changes applied. Per key the highest update_seq wins whole,
+even when it arrives in an earlier batch than a lower one or carries an older
+timestamp. A batch that is run again replaces its own partition, so with the
+stream checkpoint no update is lost or applied twice, and the starting snapshot
+is never overwritten.
+
+Scale: a batch reads and writes nothing but its own updates, however large the
+snapshot is and however long the stream has run. To keep reads cheap, write the
+current snapshot from time to time and start a new stream from it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.upsert import SNAPSHOT_COLUMNS, STOCK_KEYS
+from shelfwise.operators.upsert import SNAPSHOT_COLUMNS, latest_updates, upsert
 from shelfwise.schemas import SCHEMAS
 from shelfwise.streaming import versioned as V
 
-VERSION_SCHEMA = T.StructType([*SCHEMAS["stock_snapshot"].fields,
-                               T.StructField("update_seq", T.LongType(), True)])
-_LOWEST = -(2 ** 63)
-
-
-def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows of ``current`` (with update_seq, NULL for original rows) after the updates."""
-    rows = current.select(*VERSION_SCHEMA.fieldNames()).unionByName(
-        updates.select(*VERSION_SCHEMA.fieldNames()))
-    rest = [c for c in VERSION_SCHEMA.fieldNames() if c not in STOCK_KEYS]
-    order = F.coalesce(F.col("update_seq"), F.lit(_LOWEST))
-    return rows.groupBy(*STOCK_KEYS).agg(F.max_by(F.struct(*rest), order).alias("w")).select(
-        *STOCK_KEYS, *(F.col(f"w.{c}").alias(c) for c in rest))
+CHANGE_SCHEMA = SCHEMAS["stock_updates"]
 
 
 class StockUpsertStream:
     def __init__(self, spark: SparkSession, state_dir: str, snapshot: DataFrame):
         self.spark = spark
         self.snapshot = snapshot
-        self.version_dir = f"{state_dir}/versions"
+        self.change_dir = f"{state_dir}/changes"
         self.checkpoint = f"{state_dir}/checkpoint"
 
-    def _version(self, batch_id: int) -> DataFrame:
-        return (V.read_table(self.spark, self.version_dir, VERSION_SCHEMA)
-                .filter(F.col(V.BATCH) == batch_id).drop(V.BATCH))
-
-    def _previous(self, batch_id: int) -> DataFrame:
-        before = V.latest_batch(self.spark, self.version_dir, VERSION_SCHEMA, before=batch_id)
-        if before is None:
-            return self.snapshot.select(*SNAPSHOT_COLUMNS,
-                                        F.lit(None).cast("long").alias("update_seq"))
-        return self._version(before)
-
     def process(self, updates: DataFrame, batch_id: int) -> None:
-        V.write_batch(merge_updates(self._previous(batch_id), updates), self.version_dir, batch_id)
+        V.write_batch(latest_updates(updates).select(*CHANGE_SCHEMA.fieldNames()), self.change_dir, batch_id)
 
     def start(self, source_dir: str, file_glob: str | None = None,
               files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-        V.ensure_table(self.spark, self.version_dir, VERSION_SCHEMA)
-        reader = self.spark.readStream.schema(SCHEMAS["stock_updates"])
+        V.ensure_table(self.spark, self.change_dir, CHANGE_SCHEMA)
+        reader = self.spark.readStream.schema(CHANGE_SCHEMA)
         if file_glob:
             reader = reader.option("pathGlobFilter", file_glob)
         if files_per_batch:
@@ -76,8 +49,6 @@ class StockUpsertStream:
         return writer.start()
 
     def current_snapshot(self) -> DataFrame:
-        """The maintained snapshot: the latest version, or the starting snapshot."""
-        latest = V.latest_batch(self.spark, self.version_dir, VERSION_SCHEMA)
-        if latest is None:
-            return self.snapshot.select(*SNAPSHOT_COLUMNS)
-        return self._version(latest).select(*SNAPSHOT_COLUMNS)
+        """The starting snapshot with every change so far applied: one row per key that changed."""
+        changes = V.read_table(self.spark, self.change_dir, CHANGE_SCHEMA).drop(V.BATCH)
+        return upsert(self.snapshot, changes).select(*SNAPSHOT_COLUMNS)

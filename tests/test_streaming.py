@@ -16,7 +16,7 @@ from shelfwise.schemas import SCHEMAS
 from shelfwise.streaming import versioned
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
 from shelfwise.streaming.feed_cleaning import REJECT_SCHEMA, FeedCleaningStream
-from shelfwise.streaming.stock_stream import VERSION_SCHEMA, StockUpsertStream
+from shelfwise.streaming.stock_stream import CHANGE_SCHEMA, StockUpsertStream
 from tests.conftest import same_rows, spark_rows
 
 
@@ -89,6 +89,9 @@ def test_stock_stream_keeps_highest_sequence(spark):
     got = {(r.product_id, r.warehouse_id): r.stock_quantity for r in stream.current_snapshot().collect()}
     assert got == {("P1", "W1"): 30, ("P2", "W1"): 7, ("P3", "W1"): 4}
     assert same_rows(spark_rows(stream.current_snapshot()), spark_rows(upsert(snapshot, every)))
+    # a batch writes the keys it touches, not the snapshot
+    written = versioned.read_table(spark, stream.change_dir, CHANGE_SCHEMA).groupBy(versioned.BATCH).count()
+    assert sorted(r[1] for r in written.collect()) == [2, 2]
 
 
 def test_batch_upsert_is_idempotent(spark, small_dir):
@@ -127,7 +130,7 @@ def test_rerun_batches_replace_their_own_output(spark, small_dir):
     updates = spark.createDataFrame([(1, "P1", "W1", 9, 0, ts), (2, "P2", "W1", 3, 0, ts)],
                                     SCHEMAS["stock_updates"])
     stock = StockUpsertStream(spark, tempfile.mkdtemp(prefix="rerun-stock-"), snapshot)
-    versioned.ensure_table(spark, stock.version_dir, VERSION_SCHEMA)
+    versioned.ensure_table(spark, stock.change_dir, CHANGE_SCHEMA)
     stock.process(updates, 0)
     stock.process(updates, 0)
     assert same_rows(spark_rows(stock.current_snapshot()), spark_rows(upsert(snapshot, updates)))
