@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import order_views as V
 from shelfwise.operators import purchasing as B
 from shelfwise.operators.allocation import allocate_pending
+from shelfwise.operators.routing import cheapest_routes
 from shelfwise.plans.restock import AS_OF, recommendations
 from shelfwise.session import run_dir
 from shelfwise.sources.exports import CSV_OPTIONS, materialize
@@ -33,6 +34,11 @@ def pending_order_allocation(spark: SparkSession, base: str) -> DataFrame:
     return allocate_pending(*(read_table(spark, base, name) for name in ("order_book", "shipments", "stock_snapshot")))
 
 
+def route_cost_optimisation(spark: SparkSession, base: str) -> DataFrame:
+    """The cheapest carrier and route for every shipment at its service level, and what it saves."""
+    return cheapest_routes(*(read_table(spark, base, name) for name in ("shipments", "order_book", "shopper_regions", "lane_costs")))
+
+
 def supplier_selection(spark: SparkSession, base: str) -> DataFrame:
     """The supplier and offer to buy each product from, by price, reliability and lead time."""
     return B.select_suppliers(read_table(spark, base, "products"), read_table(spark, base, "supplier_offers"))

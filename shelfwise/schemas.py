@@ -79,6 +79,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("offer_id", _L), ("product_id", _S), ("supplier_id", _S), ("unit_cost", T.DecimalType(10, 2)),
         ("min_order_quantity", _L), ("lead_time_days", _L), ("fill_rate", T.DecimalType(5, 4)),
     ),
+    "shopper_regions": _struct(("customer_id", _S), ("delivery_region", _S)),
+    "lane_costs": _struct(
+        ("carrier_id", _S), ("service_level", _S), ("warehouse_id", _S), ("delivery_region", _S), ("route", _S),
+        ("cost_per_unit", T.DecimalType(10, 2)), ("minimum_charge", T.DecimalType(10, 2)), ("transit_days", _L),
+    ),
     "feed_files": _struct(("file_id", _L), ("feed", _S), ("file_name", _S), ("content", _S)),
 }
 
