@@ -1,11 +1,14 @@
 """Benchmark passages in a corpus, also with other numbers, names and units.
 
 Texts are brought to a template: numbers, capitalised names and units of
-measure give way to typed placeholders. Windows of template words are joined
-with the benchmark's by hash. What stands in the placeholders must then agree:
-along one copy of an item, the same original value has to be replaced by the
-same new value everywhere. A document is contaminated by an item when
-consistent windows cover enough of the item's template.
+measure give way to typed placeholders, a name of several words to one. Windows
+of the template are joined with the benchmark's by hash. What stands in the
+placeholders must then agree: along one copy of an item, the same original value
+has to be replaced by the same new value everywhere. A document is contaminated
+by an item when consistent windows cover enough of the item's template.
+
+A capital at the start of a sentence may or may not make a name, so there is a
+template for either reading.
 """
 
 from __future__ import annotations
@@ -30,6 +33,11 @@ NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*[%$€£]?")
 EDGES = ".,;:!?\"'()[]{}<>«»„“”¿¡*_~"
 PLAIN, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
 SLOT_CODES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+# Bits beside the kind of a word: a sentence ends with it, a name cannot go on behind it.
+ENDS, CLOSES = 4, 8
+TITLES = frozenset("mr mrs ms dr prof".split())
+# Readings of a text: a capital that starts a sentence makes no name, or it does.
+FORMS = MID_SENTENCE_NAMES, ALL_NAMES = range(2)
 WORDS_KEPT = 300_000
 LEAST_PLAIN = 2
 BROADCAST_WINDOWS = 2_000_000
@@ -37,9 +45,9 @@ BROADCAST_IDS = 1_000_000
 
 
 class WordKinds(dict):
-    """Hash of each word without case and edge punctuation, its kind, and whether a sentence ends with it."""
+    """Hash of each word without case and edge punctuation, and its kind with the bits ``ENDS`` and ``CLOSES``."""
 
-    def __missing__(self, word: str) -> tuple[int, int, bool]:
+    def __missing__(self, word: str) -> tuple[int, int]:
         bare = word.strip(EDGES)
         small = bare.lower()
         if NUMBER.fullmatch(bare):
@@ -48,30 +56,35 @@ class WordKinds(dict):
             kind = UNIT_SLOT
         else:
             kind = NAME_SLOT if bare[:1].isupper() and not bare[1:].isupper() else PLAIN
+        if small not in TITLES:
+            kind |= ENDS * (word[-1:] in ".!?:") | CLOSES * (word[-1:] in EDGES)
         if len(self) >= WORDS_KEPT:
             self.clear()
-        found = self[word] = (xxhash.xxh64_intdigest(small.encode("utf-8", "replace"), 0), kind, word[-1:] in ".!?:")
+        found = self[word] = (xxhash.xxh64_intdigest(small.encode("utf-8", "replace"), 0), kind)
         return found
 
 
-def template(words: list[str], kinds: WordKinds) -> tuple[np.ndarray, np.ndarray]:
-    """Code and kind of every word. A capital at the start of a sentence makes no name, nor a unit without a number."""
-    if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.int8)
-    codes, kind, ends = zip(*map(kinds.__getitem__, words))
-    codes, kind = np.array(codes, np.uint64), np.array(kind, np.int8)
-    begins = np.concatenate([[True], np.array(ends[:-1], bool)])
-    kind[(kind == NAME_SLOT) & begins] = PLAIN
+def template(codes: np.ndarray, marks: np.ndarray, form: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, code and kind of every part of a text: a name is one part, any other word its own.
+
+    A unit without a number before it is a plain word.
+    """
+    kind = marks & 3
+    if form == MID_SENTENCE_NAMES:
+        begins = np.concatenate([[True], marks[:-1] & ENDS > 0])
+        kind[(kind == NAME_SLOT) & begins] = PLAIN
     behind_number = np.concatenate([[False], kind[:-1] == NUMBER_SLOT])
     kind[(kind == UNIT_SLOT) & ~behind_number] = PLAIN
-    return np.where(kind == PLAIN, codes, SLOT_CODES[kind]), kind
+    name = kind == NAME_SLOT
+    goes_on = np.concatenate([[False], name[1:] & name[:-1] & (marks[:-1] & CLOSES == 0)])
+    starts = np.flatnonzero(~goes_on)
+    kind = kind[starts]
+    return starts, np.where(kind == PLAIN, codes[starts], SLOT_CODES[kind]), kind
 
 
 def windows(codes: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the windows with enough plain words; a shorter text is one window."""
     width = min(width, len(codes))
-    if not width:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = np.zeros(len(codes) - width + 1, np.uint64)
     for k in range(width):
         hashes = (hashes ^ codes[k:k + len(hashes)]) * np.uint64(0x9FB21C651E98DF25)
@@ -82,7 +95,7 @@ def windows(codes: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarra
 
 
 def template_windows(docs: DataFrame, id_col: str, text_col: str, width: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Rows ``id``, ``place``, ``hash``, ``slots`` (values by offset) and ``whole`` (windows of the text).
+    """Rows ``id``, ``form``, ``place``, ``hash``, ``slots`` (values by offset), ``whole`` (windows of the text) and ``parts``.
 
     With ``wanted``, a sorted array of hashes, only those windows are returned.
     """
@@ -91,27 +104,37 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, width: int, wa
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, sought = WordKinds(), shared.value
         for batch in batches:
-            out: tuple[list, ...] = ([], [], [], [], [])
+            out: tuple[list, ...] = ([], [], [], [], [], [], [])
             for number, text in enumerate(batch.column("text").to_pylist()):
                 words = (text or "").split()
-                codes, kind = template(words, kinds)
-                places, hashes = windows(codes, kind, width)
-                whole = len(places)
-                if sought is not None and whole:
-                    at = np.minimum(np.searchsorted(sought, hashes), len(sought) - 1)
-                    hit = sought[at] == hashes if len(sought) else np.zeros(whole, bool)
-                    places, hashes = places[hit], hashes[hit]
-                for place, code in zip(places.tolist(), hashes.view(np.int64).tolist()):
-                    slots = [words[place + k].strip(EDGES).lower() if kind[place + k] != PLAIN else None for k in range(min(width, len(words)))]
-                    for column, value in zip(out, (number, place, code, slots, whole)):
-                        column.append(value)
+                if not words:
+                    continue
+                word_codes, marks = zip(*map(kinds.__getitem__, words))
+                word_codes, marks = np.array(word_codes, np.uint64), np.array(marks, np.int8)
+                for form in FORMS:
+                    starts, codes, kind = template(word_codes, marks, form)
+                    places, hashes = windows(codes, kind, width)
+                    whole = len(places)
+                    if sought is not None and whole:
+                        at = np.minimum(np.searchsorted(sought, hashes), len(sought) - 1)
+                        hit = sought[at] == hashes if len(sought) else np.zeros(whole, bool)
+                        places, hashes = places[hit], hashes[hit]
+                    if not len(places):
+                        continue
+                    bounds = [*starts.tolist(), len(words)]
+                    for place, code in zip(places.tolist(), hashes.view(np.int64).tolist()):
+                        slots = [" ".join(w.strip(EDGES).lower() for w in words[bounds[k]:bounds[k + 1]]) if kind[k] != PLAIN else None
+                                 for k in range(place, min(place + width, len(codes)))]
+                        for column, value in zip(out, (number, form, place, code, slots, whole, len(codes))):
+                            column.append(value)
             ids = batch.column("id").take(pa.array(out[0], pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, t) for c, t in zip(out[1:], (
-                pa.int32(), pa.int64(), pa.list_(pa.string()), pa.int32())))], ["id", "place", "hash", "slots", "whole"])
+                pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string()), pa.int32(), pa.int32())))],
+                ["id", "form", "place", "hash", "slots", "whole", "parts"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(of, f"id {kind}, place int, hash long, slots array<string>, whole int")
+    return rows.mapInArrow(of, f"id {kind}, form int, place int, hash long, slots array<string>, whole int, parts int")
 
 
 def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, width: int = 5, least_covered: float = 0.8,
@@ -124,30 +147,40 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wid
     null id are in no pair; repeated rows make no further pairs.
     """
     items = template_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, text_col, width).select(
-        F.col("id").alias("item"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "whole").distinct()
+        F.col("id").alias("item"), "form", F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "whole", "parts").distinct()
     distinct = items.select("hash").distinct()
     # Few windows are sent to the scan of the corpus; more than the bound are joined by a shuffle.
     few = distinct.count() <= BROADCAST_WINDOWS
     wanted = np.sort(np.array([r[0] for r in distinct.collect()], np.int64).view(np.uint64)) if few else None
-    found = template_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, width, wanted).drop("whole")
-    matched = written(spark, found.join(F.broadcast(items) if few else items, "hash").withColumn(
+    found = template_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, width, wanted).drop("whole", "parts")
+    matched = written(spark, found.join(F.broadcast(items) if few else items, ["hash", "form"]).withColumn(
         "copy", F.col("place") - F.col("item_place")), "template-matches")
-    # Per copy of an item and original value, the values that stand in its place.
+    # Per copy of an item and original value, the values that stand in its place. A name at either end
+    # of the item may run on into the text around it, so there only the inner part has to agree.
+    copy = ["id", "item", "form", "copy"]
+    at = F.col("item_place") + F.col("offset")
+    first, last = at == 0, at == F.col("parts") - 1
     slots = (
-        matched.select("id", "item", "copy", F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
+        matched.select(*copy, "item_place", "parts", F.posexplode(F.arrays_zip("item_slots", "slots")).alias("offset", "s"))
         .where("s.item_slots IS NOT NULL")
-        .groupBy("id", "item", "copy", F.col("s.item_slots").alias("value"))
-        .agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
-        .groupBy("id", "item", "copy")
-        .agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"), F.count_if(F.col("low") != F.col("value")).alias("changed"))
+        .select(*copy, F.col("s.item_slots").alias("value"), F.col("s.slots").alias("now"), first.alias("first"), last.alias("last"))
+        .groupBy(*copy, "value")
+        .agg(F.expr("min(now) FILTER (WHERE NOT first AND NOT last)").alias("low"), F.expr("max(now) FILTER (WHERE NOT first AND NOT last)").alias("high"),
+             F.expr("max(now) FILTER (WHERE first)").alias("head"), F.expr("max(now) FILTER (WHERE last)").alias("tail"))
+        .withColumn("inner", F.coalesce("low", "head", "tail"))
+        .groupBy(*copy)
+        .agg(F.bool_and(F.coalesce(F.col("low") == F.col("high"), F.lit(True)) & F.coalesce(F.endswith("head", "inner"), F.lit(True))
+                        & F.coalesce(F.startswith("tail", "inner"), F.lit(True))).alias("consistent"),
+             F.count_if(F.col("inner") != F.col("value")).alias("changed"))
     )
-    copies = matched.groupBy("id", "item", "copy", "whole").agg(F.collect_set("item_place").alias("places"))
-    agreed = copies.join(slots, ["id", "item", "copy"], "left").where(F.coalesce("consistent", F.lit(True)))
-    pairs = agreed.groupBy("id", "item", "whole").agg(
+    copies = matched.groupBy(*copy, "whole").agg(F.collect_set("item_place").alias("places"))
+    agreed = copies.join(slots, copy, "left").where(F.coalesce("consistent", F.lit(True)))
+    pairs = agreed.groupBy("id", "item", "form", "whole").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.max(F.coalesce("changed", F.lit(0))).alias("changed_slots"))
     leaks = pairs.withColumn("covered", F.col("n") / F.col("whole")).where(F.col("covered") >= least_covered)
+    # The reading that covers more tells what was replaced; of equal ones, the one with fewer names.
     return leaks.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(
-        F.max("covered").alias("covered"), F.max("changed_slots").alias("changed_slots"))
+        F.max("covered").alias("covered"), F.max_by("changed_slots", F.struct("covered", -F.col("form"))).alias("changed_slots"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

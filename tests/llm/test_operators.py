@@ -159,6 +159,17 @@ def test_reparameterised_questions_are_found(spark, nothing):
     assert decontamination.contaminated(spark, nothing, bench).count() == 0
 
 
+def test_changed_names_may_open_sentences_and_have_more_words(spark):
+    apples = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    train = "A train leaves Boston at 40 km per hour and reaches Denver after 12 hours, how far did the train from Boston go"
+    docs = spark.createDataFrame([
+        (1, apples.replace("Tom", "Sam")), (2, "Exercise " + apples.replace("Tom", "Mary Ann")), (3, apples.replace("Tom", "Sam", 1).replace("Tom", "Eve", 1)),
+        (4, train.replace("Boston", "New York")), (5, prose(9) + ". " + train.replace("Boston", "New York", 1))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, apples), (2, train)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed_slots for r in decontamination.contaminated(spark, docs, bench).collect()}
+    assert found == {(1, 1): 1, (2, 1): 1, (4, 2): 1}
+
+
 def test_fingerprints_ignore_paragraph_order(spark, docs, nothing):
     one, two = prose(50), prose(50)
     rows = spark.createDataFrame([(1, f"{one}\n{two}"), (2, f"{two}\n{one}"), (3, one)], "doc_id long, text string")
