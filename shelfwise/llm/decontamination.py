@@ -8,7 +8,9 @@ has to be replaced by the same new value everywhere. A document is contaminated
 by an item when consistent windows cover enough of the item's template.
 
 A capital at the start of a sentence may or may not make a name, so there is a
-template for either reading.
+template for either reading. Windows of placeholders with hardly a plain word
+would match anything, so they are left out of these; a third reading takes every
+word as it is and finds copies of number series, lists of names and titles.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ SLOT_CODES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E37
 # Bits beside the kind of a word: a sentence ends with it, a name cannot go on behind it.
 ENDS, CLOSES = 4, 8
 TITLES = frozenset("mr mrs ms dr prof".split())
-# Readings of a text: a capital that starts a sentence makes no name, or it does.
-FORMS = MID_SENTENCE_NAMES, ALL_NAMES = range(2)
+# Readings of a text: word for word; a capital that starts a sentence makes no name; or it does.
+FORMS = WORD_FOR_WORD, MID_SENTENCE_NAMES, ALL_NAMES = range(3)
 WORDS_KEPT = 300_000
 LEAST_PLAIN = 2
 BROADCAST_WINDOWS = 2_000_000
@@ -67,8 +69,10 @@ class WordKinds(dict):
 def template(codes: np.ndarray, marks: np.ndarray, form: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, code and kind of every part of a text: a name is one part, any other word its own.
 
-    A unit without a number before it is a plain word.
+    A unit without a number before it is a plain word. Word for word, all are plain.
     """
+    if form == WORD_FOR_WORD:
+        return np.arange(len(codes)), codes, np.full(len(codes), PLAIN, np.int8)
     kind = marks & 3
     if form == MID_SENTENCE_NAMES:
         begins = np.concatenate([[True], marks[:-1] & ENDS > 0])

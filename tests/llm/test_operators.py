@@ -170,6 +170,16 @@ def test_changed_names_may_open_sentences_and_have_more_words(spark):
     assert found == {(1, 1): 1, (2, 1): 1, (4, 2): 1}
 
 
+def test_copies_of_numbers_and_names_are_found(spark):
+    items = ["2 3 5 7 11 13 17 19 23", "Paris, Rome, Berlin, Madrid, Lisbon, Vienna", "The Old Man And The Sea", "Oslo 1 Bern 2 Riga 3 Kiev 4"]
+    docs = spark.createDataFrame([*((k, f"{prose(9)} Anna {item} Otto {prose(9)}") for k, item in enumerate(items)),
+                                  (8, "4 6 8 9 10 12 14 15 16"), (9, "Porto, Turin, Bonn, Malaga, Faro, Graz")], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.covered, r.changed_slots) for r in decontamination.contaminated(spark, docs, bench).collect()}
+    assert found == {(k, k): (1.0, 0) for k in range(len(items))}
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(spark, docs, bench).collect()) == [8, 9]
+
+
 def test_fingerprints_ignore_paragraph_order(spark, docs, nothing):
     one, two = prose(50), prose(50)
     rows = spark.createDataFrame([(1, f"{one}\n{two}"), (2, f"{two}\n{one}"), (3, one)], "doc_id long, text string")
