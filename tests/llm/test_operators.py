@@ -224,3 +224,15 @@ def test_network_learns_labelled_windows():
     net = secrets.fit_network(rows, labels)
     fresh = np.array([secrets.window(f(), 5, 25) for f in (secret, number) for _ in range(50)])
     assert ((net.score(fresh) >= net.threshold) == np.repeat([True, False], 50)).mean() > 0.95
+
+
+def test_threshold_keeps_the_wanted_recall_on_labels_hard_to_tell_apart():
+    # Secrets are one in ten of windows that all look alike, so every score is low.
+    made = ["id " + "".join(draw.choices("0123456789abcdef", k=20)) for _ in range(800)]
+    rows, labels = np.array([secrets.window(t, 3, 23) for t in made]), np.array([int(k % 10 == 0) for k in range(800)])
+    net = secrets.fit_network(rows, labels, rounds=2)
+    assert net.threshold < 0.5
+    held = np.random.default_rng(11)
+    held.permutation(np.flatnonzero(labels == 0))
+    kept = held.permutation(np.flatnonzero(labels == 1))[::4]
+    assert (net.score(rows[kept]) >= net.threshold).mean() >= 0.98
