@@ -156,12 +156,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 400
     """Fit the classifier on at most ``rows_per_label`` texts of each label.
 
     Rows with a null id or label are not learnt from. The share of toxic texts
-    is counted over all labels given.
+    is counted over all labels given. Without texts of both labels there is
+    nothing to tell them apart by, and every text scores next to 0.
     """
     given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
     share = given.agg(F.avg("label")).first()[0]
     if share is None:
-        return ToxicityModel(math.log(0.5 / 0.5))
+        return fit([], 0.0)
     picked = [bounded_sample(given.where(F.col("label") == y), "id", rows_per_label).withColumn("label", F.lit(y)) for y in (0, 1)]
 
     def featurise(batches):
@@ -181,7 +182,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 400
     # Copies of a text would make all its words look telling.
     rows = sorted({(bytes(r.own), bytes(r.twin), r.label) for r in sample.toLocalIterator()})
     texts = [(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), y) for a, b, y in rows]
-    return fit(texts, share) if texts else ToxicityModel(math.log(max(share, 1e-4) / max(1 - share, 1e-4)))
+    return fit(texts, share if len({label for _, _, label in texts}) == 2 else 0.0)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -204,6 +204,12 @@ def test_toxicity_ignores_named_groups(spark, nothing):
     assert nothing.select(toxicity.toxicity(F.col("text"), empty)).count() == 0
 
 
+def test_nothing_is_toxic_without_labels_to_learn_from(spark, docs):
+    for rows in ([], [(1, None), (None, 1)], [(4, 1), (5, 1)], [(900, 0), (901, 1)]):
+        model = toxicity.train_toxicity(docs, spark.createDataFrame(rows, "doc_id long, toxic int"))
+        assert docs.where(toxicity.toxicity(F.col("text"), model) < 0.3).count() == docs.count()
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     # The credentials are made up for the test.
     key = "AKIA" + "Q7" * 8
