@@ -242,3 +242,18 @@ def test_threshold_keeps_the_wanted_recall_on_labels_hard_to_tell_apart():
     held.permutation(np.flatnonzero(labels == 0))
     kept = held.permutation(np.flatnonzero(labels == 1))[::4]
     assert (net.score(rows[kept]) >= net.threshold).mean() >= 0.98
+
+
+def test_every_candidate_is_judged():
+    # The credentials are made up for the test. The network looks for runs of five upper-case letters.
+    net = secrets.SecretNetwork(np.zeros((secrets.REACH, secrets.CLASSES, secrets.FILTERS)), np.full(secrets.FILTERS, -4.5),
+                                np.array([40.0] * secrets.FILTERS + [-100.0]))
+    net.filters[:, 2] = 1
+    access, path, key = "AKIA" + "7" * 16, "/some/long/path/of/a/page" * 3, "KEYWITHOUTDIGITSINIT"
+    found = lambda text: [(a, b) for kind, a, b in secrets.find_secrets(text, net) if kind == "network"]
+    assert found(f"see {key} x") == [(4, 24)]
+    assert found(f"{access}/{key}") == [(20, 41)]
+    (start, end), = found(path + key + path)
+    assert start <= len(path) and end >= len(path + key)
+    assert found(path * 2) == []
+    assert sum(secrets.labelled_candidates(f"{access}/{key}")[1]) == 1 and len(secrets.labelled_candidates(f"{access}/{key}")[1]) == 2
