@@ -1,22 +1,22 @@
 """Removing every long string that occurs more than once in a corpus.
 
-All suffixes of the corpus would be sorted and neighbours compared by their
-first ``LENGTH`` bytes; only the suffixes that can have an equal neighbour are.
+Strings are compared by 64-bit hashes of ``LENGTH`` bytes, counted in groups; no
+suffix is sorted. Only the strings that can have an equal one are hashed.
 
 1. Each start of a ``LENGTH``-byte string has an anchor: the place with the
    lowest hash among those that follow. Equal strings have their anchor at the
    same distance. The starts that share one, with all they reach, are a block. A
    block found twice is repeated as a whole. A block whose anchor is followed
    by the same text nowhere else isn't repeated at all.
-2. Of the remaining blocks, one of each content goes into the suffix sort, dealt
-   to tasks by anchor. Suffixes are sampled by a difference cover, which has for
+2. Of the remaining blocks, one of each content is searched, dealt
+   to tasks by anchor. Starts are sampled by a difference cover, which has for
    any two starts a common distance at which both are sampled. The sampled
    tuples are named, and those with a name of their own are dropped.
-3. Only suffixes with a sample that shares its name are merged in, and those
-   equal to a neighbour in their first ``LENGTH`` bytes are repeated.
+3. Only starts with a sample that shares its name are hashed over ``LENGTH``
+   bytes, and those whose hash occurs more than once are repeated.
 
-The blocks of one anchor are sorted within a task up to ``CROWD`` of them. More
-than that are sorted by Spark, row by row, so no task gathers a large group.
+The blocks of one anchor are compared within a task up to ``CROWD`` of them. More
+than that are grouped by Spark, row by row, so no task gathers a large group.
 """
 
 from __future__ import annotations
