@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    byte_bpe, decontamination, multiset_hash, repeated_text, secrets, sharding, simhash, toxicity, url_rules, warc)
-from shelfwise.llm.corpus import read_corpus
+    byte_bpe, chat_format, decontamination, lexical_search, multiset_hash, repeated_text, secrets, sharding, simhash, toxicity,
+    url_rules, vector_codes, warc)
+from shelfwise.llm.corpus import read_corpus, written
+from shelfwise.sources.tables import small_table
 
 TOXIC_SCORE = 0.3
+# Labels whose summed errors are broadcast; more are joined by shuffle.
+BROADCAST_LABELS = 100_000
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -95,3 +99,25 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(spark, read_corpus(spark, base, "documents"))
+
+
+def vector_code_table(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every embedding, its squared error, and the error of all embeddings with its label."""
+    coded = vector_codes.compress_vectors(spark, read_corpus(spark, base, "embeddings"), also=("label",))
+    rows = written(spark, coded.rows, "vector-codes")
+    sums = written(spark, rows.groupBy(F.col("label").alias("summed")).agg(F.sum("error").alias("label_error")), "label-errors")
+    books = ",".join(map(str, coded.codebooks.reshape(-1).tolist()))
+    return rows.join(small_table(sums, BROADCAST_LABELS), F.col("label").eqNullSafe(F.col("summed"))).select(
+        "vec_id", "code", "error", "label_error", sha256(F.lit(books).cast("binary")).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(spark, read_corpus(spark, base, "documents"), read_corpus(spark, base, "benchmark"))
+
+
+def conversation_round_trip(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """Digests of all conversations, read back from the written chat format."""
+    turn = chat_format.formatted_turn(F.col("role"), chat_format.text_part(F.col("text")))
+    formatted = written(spark, turns.select("conv_id", "turn", turn.alias("made")).select("conv_id", "turn", "made.*"), "chat-turns")
+    return chat_format.conversation_digests(formatted)
