@@ -4,22 +4,23 @@ The stream reads feed files from a folder; every micro-batch is cleaned with
 the same rules as the batch jobs, and the first line per key is kept across
 all batches and restarts:
 
-1. The batch is parsed and reduced to its first line per key.
-2. Keys already claimed by an earlier batch are removed (an anti-join with the
-   table of first lines, NULL keys equal to each other).
-3. The remaining first lines are recorded as claimed; orders among them with a
-   missing or future date are rejected and never come back through a later copy.
-4. Cleaned rows and rejected lines (with their reason) go to their own tables.
-
-State lives in three batch-partitioned tables under ``state_dir`` (first lines,
-clean rows, rejects) plus the stream checkpoint, so a restart neither loses nor
-repeats a line, and the clean table can be read while the stream runs.
-
-Scale: step 1 is a partial aggregate, so a hot key leaves each task as one row.
-Step 2 broadcasts the batch's keys (after checking their count) and scans only
-the key columns of the claimed table against them, so the claimed table, which
-grows with the stream, is never shuffled; larger batches fall back to a
-shuffle join.
+1. The batch is parsed. Spark's state store holds every key seen so far and
+   lets through those that are new (NULL keys are one key).
+2. Within the batch, the first line of each new key stays; all other lines are
+   duplicates. Orders among the first lines with a missing or future date are
+   rejected, and no later copy brings them back, since their key is known.
+3. Cleaned rows and rejected lines (with their reason) go to their own tables.
+
+The state belongs to the stream's checkpoint: a batch that is run again after a
+failure sees the keys as they were before its first attempt and replaces what
+that attempt wrote, so a restart neither loses nor repeats a line. Both tables
+can be read while the stream runs.
+
+Scale: a batch looks up its own keys in the state and reads nothing that earlier
+batches wrote, so its cost follows its own size however long the stream has run.
+The state lives on the executors' disks (RocksDB), not in memory, spread over as
+many partitions as the first run had shuffle partitions. Only keys and line
+numbers are grouped, with a partial aggregate, so a hot key leaves each task as one row.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.operators import cleaning as CL
 from shelfwise.schemas import FEED_KEYS, ORDER_STATUSES, SCHEMAS, SHIPMENT_STATUSES
 from shelfwise.sources.exports import run_together
-from shelfwise.sources.tables import small_table
 from shelfwise.streaming import versioned as V
+from shelfwise.streaming.state import disk_state
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType(), True),
@@ -43,8 +44,8 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType(), True),
 ])
 
-# Largest number of distinct keys in one micro-batch that is broadcast to probe the claimed keys.
-BATCH_KEY_ROWS = 500_000
+# Marks the rows that name a key seen for the first time, beside the lines themselves.
+NEW_KEY = "is_new_key"
 
 _PARSE = {"order_feed": CL.parse_order_feed, "shipment_feed": CL.parse_shipment_feed}
 
@@ -87,52 +88,53 @@ class FeedCleaningStream:
             raise ValueError(f"no stream cleaning for {feed}")
         self.spark, self.feed, self.as_of = spark, feed, as_of
         self.keys = FEED_KEYS[feed]
-        self.first_dir = f"{state_dir}/first_lines"
         self.clean_dir = f"{state_dir}/clean"
         self.reject_dir = f"{state_dir}/rejects"
         self.checkpoint = f"{state_dir}/checkpoint"
         self.parsed_schema = parsed_schema(spark, feed)
         self.clean_schema = clean_schema(spark, feed)
 
-    def _claimed_keys(self, batch_id: int) -> DataFrame:
-        first = V.read_table(self.spark, self.first_dir, self.parsed_schema)
-        return (first.filter(F.col(V.BATCH) < batch_id)
-                .select(*(F.col(k).alias(f"claimed_{k}") for k in self.keys)))
-
-    def process(self, lines: DataFrame, batch_id: int) -> None:
+    def arrivals(self, lines: DataFrame) -> DataFrame:
+        """The parsed lines of a stream, and a row for every key that no earlier line had."""
         parsed = _PARSE[self.feed](lines)
-        candidates = CL.keep_first(parsed, self.keys).persist()
+        new_keys = parsed.select(*self.keys).dropDuplicates().withColumn(NEW_KEY, F.lit(True))
+        return parsed.withColumn(NEW_KEY, F.lit(False)).unionByName(new_keys, allowMissingColumns=True)
+
+    def flag_first(self, arrivals: DataFrame) -> DataFrame:
+        """The lines of one batch with ``is_first``: the lowest line of a key that is new in it.
+
+        Keys with one line that are new need no mark, so only the others are joined back.
+        """
+        names = {k: f"key_{k}" for k in self.keys}
+        marked = (
+            arrivals.groupBy(*self.keys)
+            .agg(F.count("line_no").alias("copies"), F.min("line_no").alias("first_line"), F.bool_or(NEW_KEY).alias("is_new"))
+            .filter("copies > 1 OR NOT is_new").withColumnsRenamed(names)
+        )
+        lines = arrivals.filter(~F.col(NEW_KEY)).select(*self.parsed_schema.fieldNames())
+        joined = lines.join(marked, [lines[k].eqNullSafe(marked[name]) for k, name in names.items()], "left")
+        first = F.col("is_new").isNull() | (F.col("is_new") & (F.col("line_no") == F.col("first_line")))
+        return joined.select(*lines.columns, first.alias("is_first"))
+
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        arrivals = arrivals.persist()  # read for the lines and for their keys, but looked up in the state once
+        flagged = self.flag_first(arrivals).persist()
         try:
-            # probe the (large, growing) claimed table with this batch's keys: once the
-            # batch's key count is checked, the keys are broadcast and the claimed table
-            # is only scanned, never shuffled
-            probe = small_table(candidates.select(*self.keys), BATCH_KEY_ROWS)
-            claimed = self._claimed_keys(batch_id)
-            on = [claimed[f"claimed_{k}"].eqNullSafe(probe[k]) for k in self.keys]
-            seen = claimed.join(probe, on, "left_semi")
-            back = [candidates[k].eqNullSafe(seen[f"claimed_{k}"]) for k in self.keys]
-            new_first = candidates.join(seen, back, "left_anti")
-            V.write_batch(new_first, self.first_dir, batch_id)
+            first = flagged.filter("is_first").drop("is_first")
+            reason = F.when(F.col("is_first"), _date_reason(self.feed, self.as_of)).otherwise("duplicate")
+            rejected = flagged.select(F.lit(self.feed).alias("feed"), "line_no", reason.alias("reason")).filter("reason IS NOT NULL")
+            run_together([
+                lambda: V.write_batch(_repair(self.feed, first, self.as_of), self.clean_dir, batch_id),
+                lambda: V.write_batch(rejected, self.reject_dir, batch_id),
+            ])
         finally:
-            candidates.unpersist()
-
-        first = (V.read_table(self.spark, self.first_dir, self.parsed_schema)
-                 .filter(F.col(V.BATCH) == batch_id).drop(V.BATCH))
-        duplicates = parsed.join(first.select("line_no"), "line_no", "left_anti").select(
-            F.lit(self.feed).alias("feed"), "line_no", F.lit("duplicate").alias("reason"))
-        dropped = first.select(F.lit(self.feed).alias("feed"), "line_no",
-                               _date_reason(self.feed, self.as_of).alias("reason")
-                               ).filter(F.col("reason").isNotNull())
-        run_together([
-            lambda: V.write_batch(_repair(self.feed, first, self.as_of), self.clean_dir, batch_id),
-            lambda: V.write_batch(duplicates.unionByName(dropped), self.reject_dir, batch_id),
-        ])
+            flagged.unpersist()
+            arrivals.unpersist()
 
     def start(self, source_dir: str, file_glob: str | None = None,
               files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
         """Start the stream over the feed files in ``source_dir``."""
-        for path, schema in ((self.first_dir, self.parsed_schema),
-                             (self.clean_dir, self.clean_schema),
+        for path, schema in ((self.clean_dir, self.clean_schema),
                              (self.reject_dir, REJECT_SCHEMA)):
             V.ensure_table(self.spark, path, schema)
         reader = self.spark.readStream.schema(SCHEMAS[self.feed])
@@ -140,10 +142,11 @@ class FeedCleaningStream:
             reader = reader.option("pathGlobFilter", file_glob)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (reader.parquet(source_dir).writeStream.foreachBatch(self.process)
+        writer = (self.arrivals(reader.parquet(source_dir)).writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        with disk_state(self.spark):
+            return writer.start()
 
     def clean_table(self) -> DataFrame:
         """The maintained clean table, readable while the stream runs."""

@@ -6,6 +6,8 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning as CL
@@ -15,7 +17,7 @@ from shelfwise.operators.upsert import upsert
 from shelfwise.schemas import SCHEMAS
 from shelfwise.streaming import versioned
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
-from shelfwise.streaming.feed_cleaning import REJECT_SCHEMA, FeedCleaningStream
+from shelfwise.streaming.feed_cleaning import FeedCleaningStream
 from shelfwise.streaming.stock_stream import CHANGE_SCHEMA, StockUpsertStream
 from tests.conftest import same_rows, spark_rows
 
@@ -110,21 +112,47 @@ def test_cleaning_is_idempotent(spark, odd_dir):
     assert same_rows(spark_rows(once), spark_rows(again))
 
 
-def test_rerun_batches_replace_their_own_output(spark, small_dir):
+class FailingOnce(FeedCleaningStream):
+    """Dies in its second batch, after that batch has written its tables."""
+
+    def process(self, arrivals, batch_id):
+        super().process(arrivals, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("lost after writing")
+
+
+def test_feed_stream_recovers_from_a_batch_that_died_after_writing(spark, small_dir):
     raw = spark.read.schema(SCHEMAS["order_feed"]).parquet(os.path.join(small_dir, "order_feed.parquet"))
-    first, second = _split(raw, "line_no", 2)
-    stream = FeedCleaningStream(spark, "order_feed", tempfile.mkdtemp(prefix="rerun-"))
-    for path, schema in ((stream.first_dir, stream.parsed_schema),
-                         (stream.clean_dir, stream.clean_schema), (stream.reject_dir, REJECT_SCHEMA)):
-        versioned.ensure_table(spark, path, schema)
-    # a batch that fails after writing is run again with the same id: output must not double
-    stream.process(first, 0)
-    stream.process(first, 0)
-    stream.process(second, 1)
-    stream.process(second, 1)
+    work = tempfile.mkdtemp(prefix="rerun-")
+    source, state = os.path.join(work, "source"), os.path.join(work, "state")
+    for part in _split(raw, "line_no", 3):
+        _arrive(part, source)
+    with pytest.raises(StreamingQueryException):
+        FailingOnce(spark, "order_feed", state).start(source, files_per_batch=1).awaitTermination()
+    stream = FeedCleaningStream(spark, "order_feed", state)
+    stream.start(source, files_per_batch=1).awaitTermination()
     assert same_rows(spark_rows(stream.clean_table()), spark_rows(Q.clean_feed("order_feed", raw)))
     assert same_rows(spark_rows(stream.rejects()), spark_rows(Q.rejects("order_feed", raw)))
 
+
+def test_feed_stream_batches_touch_only_their_own_keys(spark):
+    work = tempfile.mkdtemp(prefix="flat-")
+    source = os.path.join(work, "source")
+    line = lambda n, order: (n, order, "C1", "P1", "2026-06-01", "Shipped", "1")
+    for batch in range(6):
+        rows = [line(100 * batch + k, f"O{batch}-{k}") for k in range(50)]
+        rows += [line(100 * batch + 50, "hot"), line(100 * batch + 51, None)]
+        _arrive(spark.createDataFrame(rows, SCHEMAS["order_feed"]), source)
+    stream = FeedCleaningStream(spark, "order_feed", os.path.join(work, "state"))
+    query = stream.start(source, files_per_batch=1)
+    query.awaitTermination()
+    states = [p.stateOperators[0] for p in query.recentProgress if p.numInputRows]
+    assert [s.numRowsTotal for s in states] == [52, 102, 152, 202, 252, 302]
+    assert [s.numRowsUpdated for s in states] == [52, 50, 50, 50, 50, 50]
+    assert stream.clean_table().count() == 302 and stream.rejects().count() == 10
+
+
+def test_rerun_stock_batches_replace_their_own_output(spark):
     ts = datetime(2026, 6, 1)
     snapshot = spark.createDataFrame([("P1", "W1", 5, 0, ts)], SCHEMAS["stock_snapshot"])
     updates = spark.createDataFrame([(1, "P1", "W1", 9, 0, ts), (2, "P2", "W1", 3, 0, ts)],
