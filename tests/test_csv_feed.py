@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.schemas import SCHEMAS
-from shelfwise.sources.csv_feed import PANDAS_NA_TOKENS, read_csv_feed
+from shelfwise.sources import csv_feed
+from shelfwise.sources.csv_feed import PANDAS_NA_TOKENS, csv_records, read_csv_feed
 from shelfwise.sources.exports import CSV_OPTIONS
 from tests.conftest import same_rows, spark_rows
 
@@ -52,6 +57,44 @@ def test_csv_numbering_across_many_splits(spark, small_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def _odd_csv(rows: int, line_end: str, seed: int) -> str:
+    """A made-up file with quoted line breaks, doubled quotes, blank lines, short and long records."""
+    draw = random.Random(seed)
+    field = lambda: "".join(draw.choices(["a", "é", ",", '"', "\n", "\r\n", "x" * 9], [9, 2, 1, 1, 1, 1, 2], k=draw.randrange(7)))
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator=line_end)
+    writer.writerow(["product_id", "warehouse\nid", "stock_quantity"])
+    for k in range(rows):
+        writer.writerow([f"P{k}", field(), field()][:draw.choice([2, 3, 3, 3])])
+        if draw.random() < 0.1:
+            out.write(line_end)
+    writer.writerow(["last", "y\n" * 900, "1"])  # runs through several blocks
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("broadcast_blocks", [200_000, 0])
+def test_one_quoted_file_is_read_by_many_tasks(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(csv_feed, "BROADCAST_BLOCKS", broadcast_blocks)
+    folder = tempfile.mkdtemp(prefix="csv-quoted-")
+    files = {"a.csv": _odd_csv(400, "\n", 1), "b.csv": "only,a,header", "c.csv": _odd_csv(300, "\r\n", 2).rstrip("\r\n"), "d.csv": ""}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as file:
+            file.write(text)
+    expected = [row + [""] * (3 - len(row)) for text in files.values() for row in list(csv.reader(io.StringIO(text, newline="")))[1:] if row]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_csv_feed(spark, folder, "stock_feed", na_tokens=())
+        found = [[value or "" for value in row[1:]] for row in sorted(got.collect(), key=lambda r: r.line_no)]
+        numbers = sorted(r.line_no for r in csv_records(spark, folder).collect())
+        lines = spark.read.text(os.path.join(folder, "a.csv"))
+        assert lines.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert numbers == list(range(1, len(expected) + 1))
+    assert found == expected
+
+
 def test_tables_register_as_sql_views(spark, small_dir):
     from shelfwise.sources.tables import register_views
     names = register_views(spark, small_dir)

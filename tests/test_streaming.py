@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 import tempfile
 from datetime import datetime
 
@@ -18,7 +20,7 @@ from shelfwise.schemas import SCHEMAS
 from shelfwise.streaming import versioned
 from shelfwise.streaming.carrier_stream import CarrierPerformanceStream
 from shelfwise.streaming.feed_cleaning import FeedCleaningStream
-from shelfwise.streaming.stock_stream import CHANGE_SCHEMA, StockUpsertStream
+from shelfwise.streaming.stock_stream import CHANGE_SCHEMA, VERSION_SCHEMA, StockUpsertStream
 from tests.conftest import same_rows, spark_rows
 
 
@@ -159,6 +161,43 @@ def test_rerun_stock_batches_replace_their_own_output(spark):
                                     SCHEMAS["stock_updates"])
     stock = StockUpsertStream(spark, tempfile.mkdtemp(prefix="rerun-stock-"), snapshot)
     versioned.ensure_table(spark, stock.change_dir, CHANGE_SCHEMA)
+    versioned.ensure_table(spark, stock.version_dir, VERSION_SCHEMA)
     stock.process(updates, 0)
     stock.process(updates, 0)
     assert same_rows(spark_rows(stock.current_snapshot()), spark_rows(upsert(snapshot, updates)))
+
+
+class FailingCompaction(StockUpsertStream):
+    """Writes its third snapshot version but dies before the version counts."""
+
+    def compact(self, through):
+        if through == 5:
+            self.merged(through).select(*CHANGE_SCHEMA.fieldNames()).write.parquet(f"{self.snapshot_dir}/{through}-lost")
+            raise RuntimeError("lost in compaction")
+        super().compact(through)
+
+
+def test_stock_stream_compacts_and_survives_a_crash_in_compaction(spark):
+    draw = random.Random(4)
+    ts = datetime(2026, 6, 1)
+    snapshot = spark.createDataFrame([(f"P{k}", "W1", k, 0, ts) for k in range(10)], SCHEMAS["stock_snapshot"])
+    sequence = draw.sample(range(400), 160)  # updates arrive out of order, across compactions too
+    updates = [(n, f"P{draw.randrange(14)}", "W1", n, 1, ts) for n in sequence]
+    work = tempfile.mkdtemp(prefix="compact-")
+    source, state = os.path.join(work, "source"), os.path.join(work, "state")
+    for k in range(8):
+        _arrive(spark.createDataFrame(updates[20 * k:20 * k + 20], SCHEMAS["stock_updates"]), source)
+    with pytest.raises(StreamingQueryException):
+        FailingCompaction(spark, state, snapshot, compact_every=2).start(source, files_per_batch=1).awaitTermination()
+    stream = StockUpsertStream(spark, state, snapshot, compact_every=2)
+    assert stream.latest_version()[0] == 3  # the last version that counts
+    half = spark.createDataFrame(updates[:120], SCHEMAS["stock_updates"])
+    assert same_rows(spark_rows(stream.current_snapshot()), spark_rows(upsert(snapshot, half)))
+
+    stream.start(source, files_per_batch=1).awaitTermination()
+    every = spark.createDataFrame(updates, SCHEMAS["stock_updates"])
+    assert same_rows(spark_rows(stream.current_snapshot()), spark_rows(upsert(snapshot, every)))
+    assert stream.latest_version()[0] == 7
+    # everything is folded in, so a read skips the partitions of all batches so far
+    plan = stream.current_snapshot()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+L? > 7", plan)
