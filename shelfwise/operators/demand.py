@@ -46,23 +46,40 @@ def shipped_order_lines(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_demand(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
-                     days: int = VELOCITY_DAYS) -> DataFrame:
-    """Order-shipment pairs and units per (product_id, warehouse_id) over the lookback."""
-    recent = fulfilled_orders(
-        orders.select("order_id", "product_id", "order_date", "order_status", "quantity"),
-        as_of, days)
-    pairs = recent.join(shipments.select("order_id", "warehouse_id"), "order_id", "inner")
-    return pairs.groupBy("product_id", "warehouse_id").agg(
-        F.count(F.lit(1)).alias("order_frequency"),
-        F.sum("quantity").alias("total_demand"),
-    )
+def demand_lines(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Fulfilled orders paired with their shipments: ``order_date``, product, warehouse and ``quantity``.
+
+    Filters on the date reach the scan of the orders.
+    """
+    fulfilled = fulfilled_orders(orders, days=None).select("order_id", "product_id", "order_date", "quantity")
+    return fulfilled.join(shipments.select("order_id", "warehouse_id"), "order_id", "inner").drop("order_id")
+
+
+def daily_demand(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Order-shipment pairs and their units per day, product and shipping warehouse.
+
+    These rows can stand in for ``demand_lines``: ``quantity`` is their sum, ``pairs`` their number.
+    """
+    return demand_lines(orders, shipments).groupBy("order_date", "product_id", "warehouse_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("quantity").alias("quantity"))
+
+
+def demand_since(lines: DataFrame, as_of: str | dt.date = AS_OF, days: int = VELOCITY_DAYS) -> DataFrame:
+    """Pairs and units per (product_id, warehouse_id) over the lookback, from demand lines or daily demand."""
+    pairs = F.sum("pairs") if "pairs" in lines.columns else F.count(F.lit(1))
+    return lines.filter(F.col("order_date") >= lookback_cutoff(as_of, days)).groupBy("product_id", "warehouse_id").agg(
+        pairs.alias("order_frequency"), F.sum("quantity").alias("total_demand"))
 
 
 def sales_velocity(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
                    days: int = VELOCITY_DAYS) -> DataFrame:
     """Units sold per day over the lookback, per product and shipping warehouse."""
-    return warehouse_demand(orders, shipments, as_of, days).select(
+    return velocity_of(demand_lines(orders, shipments), as_of, days)
+
+
+def velocity_of(lines: DataFrame, as_of: str | dt.date = AS_OF, days: int = VELOCITY_DAYS) -> DataFrame:
+    """The sales velocity from demand lines or daily demand."""
+    return demand_since(lines, as_of, days).select(
         "product_id", "warehouse_id",
         F.col("total_demand").alias("total_sold"),
         (F.col("total_demand").cast("double") / F.lit(float(days))).alias("sales_velocity_per_day"),
@@ -72,7 +89,12 @@ def sales_velocity(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date
 def demand_profile(orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
                    days: int = VELOCITY_DAYS) -> DataFrame:
     """Pairs, units, units per pair and daily rate per product and shipping warehouse."""
-    return warehouse_demand(orders, shipments, as_of, days).select(
+    return profile_of(demand_lines(orders, shipments), as_of, days)
+
+
+def profile_of(lines: DataFrame, as_of: str | dt.date = AS_OF, days: int = VELOCITY_DAYS) -> DataFrame:
+    """The demand profile from demand lines or daily demand."""
+    return demand_since(lines, as_of, days).select(
         "product_id", "warehouse_id", "order_frequency",
         F.col("total_demand").alias("total_demand_30days"),
         (F.col("total_demand").cast("double") / F.col("order_frequency")).alias("avg_demand_per_order"),

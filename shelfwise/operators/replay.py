@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import metrics as M
-from shelfwise.operators.demand import AS_OF, fulfilled_orders
+from shelfwise.functions.metrics import lookback_cutoff
+from shelfwise.operators.demand import AS_OF, demand_lines
 from shelfwise.operators.restock import apply_policy, available_inventory, policy_levels
 from shelfwise.sources.tables import DIMENSION_ROWS, small_result
 
@@ -39,16 +40,14 @@ def replay_dates(as_of: str | dt.date = AS_OF, weeks: int = 13) -> list[dt.date]
     return [end - dt.timedelta(days=7 * i) for i in range(weeks)]
 
 
-def dated_velocity(orders: DataFrame, shipments: DataFrame, dates: list[dt.date],
-                   lookbacks: tuple[int, ...]) -> DataFrame:
-    """Units per day by product and warehouse: column ``v<days>_<i>`` for each look-back and i-th date."""
-    recent = fulfilled_orders(
-        orders.select("order_id", "product_id", "order_date", "order_status", "quantity"),
-        min(dates), max(lookbacks),
-    ).filter(F.col("order_date") <= F.lit(max(dates)))
-    pairs = recent.join(shipments.select("order_id", "warehouse_id"), "order_id", "inner")
+def dated_velocity(lines: DataFrame, dates: list[dt.date], lookbacks: tuple[int, ...]) -> DataFrame:
+    """Units per day by product and warehouse: column ``v<days>_<i>`` for each look-back and i-th date.
+
+    ``lines`` are demand lines or daily demand.
+    """
     order_date = F.col("order_date")
-    return pairs.groupBy(*KEYS).agg(*(
+    earliest = lookback_cutoff(min(dates), max(lookbacks))
+    return lines.filter((order_date >= earliest) & (order_date <= F.lit(max(dates)))).groupBy(*KEYS).agg(*(
         (F.sum(F.when((order_date <= F.lit(d)) & (order_date >= F.date_sub(F.lit(d), days)),
                       F.col("quantity"))).cast("double") / F.lit(float(days))).alias(f"v{days}_{i}")
         for days in lookbacks for i, d in enumerate(dates)))
@@ -67,12 +66,16 @@ def dated_shipment_time(shipments: DataFrame, dates: list[dt.date]) -> DataFrame
 
 def restock_replay(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame,
                    as_of: str | dt.date = AS_OF, weeks: int = 13,
-                   velocity_days: int = M.VELOCITY_DAYS, **policy) -> DataFrame:
-    """Restock recommendations at ``as_of`` and each 7 days before it, ``weeks`` dates in all."""
+                   velocity_days: int = M.VELOCITY_DAYS, daily: DataFrame | None = None, **policy) -> DataFrame:
+    """Restock recommendations at ``as_of`` and each 7 days before it, ``weeks`` dates in all.
+
+    ``daily`` is daily demand to use in place of joining orders and shipments.
+    """
     dates = replay_dates(as_of, weeks)
+    lines = demand_lines(orders, shipments) if daily is None else daily
     joined = (
         available_inventory(snapshot).select(*KEYS, "available_quantity")
-        .join(dated_velocity(orders, shipments, dates, (velocity_days,)), [*KEYS], "left")
+        .join(dated_velocity(lines, dates, (velocity_days,)), [*KEYS], "left")
         .join(small_result(dated_shipment_time(shipments, dates), DIMENSION_ROWS), "warehouse_id", "left")
     )
     per_date = F.array(*(
@@ -102,7 +105,7 @@ def stock_on_dates(history: DataFrame, dates: list[dt.date]) -> DataFrame:
     return counts.select(*KEYS, "available_quantity", F.inline(F.filter(slots, holds)))
 
 
-def stock_with_rates(history: DataFrame, orders: DataFrame, shipments: DataFrame,
+def stock_with_rates(history: DataFrame, lines: DataFrame, shipments: DataFrame,
                      dates: list[dt.date], lookbacks: tuple[int, ...]) -> DataFrame:
     """Counted stock by each date with the velocities ``v<days>`` and shipment time ``t`` known then."""
     def on_date(name: str) -> Column:
@@ -110,7 +113,7 @@ def stock_with_rates(history: DataFrame, orders: DataFrame, shipments: DataFrame
 
     joined = (
         stock_on_dates(history, dates)
-        .join(dated_velocity(orders, shipments, dates, lookbacks), [*KEYS], "left")
+        .join(dated_velocity(lines, dates, lookbacks), [*KEYS], "left")
         .join(small_result(dated_shipment_time(shipments, dates), DIMENSION_ROWS), "warehouse_id", "left")
     )
     return joined.select("as_of", *KEYS, "available_quantity", *(on_date(f"v{days}") for days in lookbacks), on_date("t"))
@@ -118,9 +121,10 @@ def stock_with_rates(history: DataFrame, orders: DataFrame, shipments: DataFrame
 
 def history_replay(history: DataFrame, orders: DataFrame, shipments: DataFrame,
                    as_of: str | dt.date = AS_OF, weeks: int = 13,
-                   velocity_days: int = M.VELOCITY_DAYS, **policy) -> DataFrame:
+                   velocity_days: int = M.VELOCITY_DAYS, daily: DataFrame | None = None, **policy) -> DataFrame:
     """Like ``restock_replay``, with the stock as it was last counted by each date."""
-    rows = stock_with_rates(history, orders, shipments, replay_dates(as_of, weeks), (velocity_days,))
+    lines = demand_lines(orders, shipments) if daily is None else daily
+    rows = stock_with_rates(history, lines, shipments, replay_dates(as_of, weeks), (velocity_days,))
     return apply_policy(rows, ["as_of", *KEYS], F.col(f"v{velocity_days}"), F.col("t"), **policy)
 
 
@@ -128,7 +132,7 @@ def policy_backtest(history: DataFrame, orders: DataFrame, shipments: DataFrame,
                     safety_days: tuple[int, ...] = SAFETY_CHOICES,
                     threshold_days: tuple[int, ...] = THRESHOLD_CHOICES,
                     lookback_days: tuple[int, ...] = LOOKBACK_CHOICES,
-                    horizon: int = STOCKOUT_HORIZON) -> DataFrame:
+                    horizon: int = STOCKOUT_HORIZON, daily: DataFrame | None = None) -> DataFrame:
     """One row per policy: recommendations and units over all dates, stock-outs, and those flagged beforehand.
 
     A product and warehouse runs out after a date if a count within the next
@@ -147,7 +151,8 @@ def policy_backtest(history: DataFrame, orders: DataFrame, shipments: DataFrame,
     tried = F.array(*(
         F.struct(*(F.lit(v).alias(n) for n, v in zip(names, choice)), F.col(f"v{choice[2]}").alias("velocity"))
         for choice in choices))
-    rows = stock_with_rates(history, orders, shipments, dates, lookback_days).join(runs_out, [*KEYS], "left").select(
+    lines = demand_lines(orders, shipments) if daily is None else daily
+    rows = stock_with_rates(history, lines, shipments, dates, lookback_days).join(runs_out, [*KEYS], "left").select(
         "available_quantity", "t", F.coalesce(F.array_contains("out_after", F.col("as_of")), F.lit(False)).alias("runs_out"),
         F.inline(tried))
     levels = policy_levels(rows, [*names, "runs_out"], F.col("velocity"), F.col("t"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import metrics as M
 from shelfwise.functions.rounding import round_scaled
-from shelfwise.operators.demand import AS_OF, warehouse_demand
+from shelfwise.operators.demand import AS_OF, demand_lines, demand_since
 from shelfwise.operators.ranking import top_k
 from shelfwise.operators.restock import available_inventory
 from shelfwise.schemas import STOCK_STATUSES
@@ -45,7 +45,7 @@ def classify_inventory(snapshot: DataFrame, orders: DataFrame, shipments: DataFr
                        as_of: str | dt.date = AS_OF, days: int = M.VELOCITY_DAYS,
                        no_demand_rate: float = M.NO_SALES_VELOCITY) -> DataFrame:
     """Shortage rows, unsorted, with the unrounded demand rate kept for ordering."""
-    demand = warehouse_demand(orders, shipments, as_of, days)
+    demand = demand_since(demand_lines(orders, shipments), as_of, days)
     sites = small_table(warehouses.select("warehouse_id", "warehouse_name", "location"),
                         DIMENSION_ROWS)
     catalog = products.select("product_id", "product_name", "product_category")

@@ -122,6 +122,11 @@ def demand_profile(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF)
                             read_table(spark, base, "shipments"), as_of)
 
 
+def daily_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Order-shipment pairs and units of every day, per product and shipping warehouse."""
+    return D.daily_demand(read_table(spark, base, "order_book"), read_table(spark, base, "shipments"))
+
+
 def warehouse_shipment_time(spark: SparkSession, base: str) -> DataFrame:
     """Mean ship-to-delivery days per warehouse over delivered shipments."""
     return R.warehouse_shipment_time(read_table(spark, base, "shipments"))

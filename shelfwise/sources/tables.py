@@ -1,7 +1,8 @@
 """Scans of the supply-chain tables.
 
 Each table is one Parquet dataset ``<base>/<name>.parquet`` read under its fixed
-schema, so column pruning and filter pushdown reach the Parquet reader.
+schema, so column pruning and filter pushdown reach the Parquet reader. A base
+``catalog:<database>`` names a database of the session's catalog instead of a folder.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 from shelfwise.schemas import SCHEMAS
 
 
+CATALOG = "catalog:"
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """An entity table or raw feed under its fixed schema."""
+    if base.startswith(CATALOG):
+        return spark.table(f"{base.removeprefix(CATALOG)}.{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
