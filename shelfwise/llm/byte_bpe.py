@@ -2,9 +2,9 @@
 
 A text longer than a chunk is cut where pre-tokens resynchronise: two
 pre-tokenisations of an overlap, begun one character apart, are compared, and
-the text is stitched at the first boundary that both have after a character that
-is not white space. No pre-token can cross such a place, so the chunks' ids put
-in order are exactly the ids of the whole text. Chunks are dealt to all tasks.
+the text is stitched at the first boundary that both have between characters that
+no pre-token holds side by side. The chunks' ids put in order are therefore
+exactly the ids of the whole text. Chunks are dealt to all tasks.
 """
 
 from __future__ import annotations
@@ -42,6 +42,18 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def parted(before: str, after: str) -> bool:
+    """Whether no pre-token can hold two characters side by side.
+
+    A letter, a number and another sign never share one, but for an apostrophe
+    before a letter; white space only begins one.
+    """
+    if before.isspace() or after.isspace():
+        return not before.isspace()
+    kinds = [next((k for k in "LN" if regex.match(rf"\p{{{k}}}", c)), "") for c in (before, after)]
+    return kinds[0] != kinds[1] and (before, kinds[1]) != ("'", "L")
+
+
 def resynchronised(text: str, start: int, overlap: int) -> int:
     """First place from ``start`` on where pre-tokens begun at two places agree; the text's end if there is none."""
     while start < len(text):
@@ -50,7 +62,7 @@ def resynchronised(text: str, start: int, overlap: int) -> int:
         one, two = ([m.end() + shift for m in regex.finditer(PATTERN, window[shift:])][:-1] for shift in (0, 1))
         other = set(two)
         for end in one:
-            if end in other and not window[end - 1].isspace() and window[end].isspace():
+            if end in other and parted(window[end - 1], window[end]):
                 return start + end
         if start + overlap >= len(text):
             break
@@ -82,10 +94,12 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col:
     """``docs`` with the text replaced by its token ids, as little-endian unsigned 32-bit integers.
 
     Every whole text is encoded without special tokens; a null text counts as
-    empty and has no ids. All other columns and repeated rows stay as they are.
+    empty and has no ids. All other columns and repeated rows stay as they are,
+    except that a column named ``ids_col`` is replaced. A text is only cut between
+    pre-tokens, so a run of letters without an end stays in one piece.
     """
     encode = _encoder(ranks)
-    rest = [c for c in docs.columns if c != text_col]
+    rest = [c for c in docs.columns if c not in (text_col, ids_col)]
     is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
     short = docs.where(~is_long).select(*rest, encode(F.col(text_col)).alias(ids_col))
 
@@ -95,7 +109,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col:
 
     pieces = (
         docs.where(is_long)
-        .select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0), *rest).alias("rest"), cut(F.col(text_col)).alias("pieces"))
+        .select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias(text_col), *rest).alias("rest"), cut(F.col(text_col)).alias("pieces"))
         .select("row", "rest", F.posexplode("pieces").alias("number", "piece"))
         .select("row", "number", F.when(F.col("number") == 0, F.col("rest")).alias("rest"), "piece")
         .repartition("row", "number")

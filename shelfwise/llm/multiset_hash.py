@@ -50,6 +50,30 @@ def add_fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFr
     return counted.select(*keys, "exact", places.alias("pairs"))
 
 
+def _with_paragraph(exact: Column, pairs: Column, paragraph: Column, sign: int) -> tuple[Column, Column]:
+    ends = F.concat(F.lit("\n "), paragraph, F.lit(" \n"))
+    words = F.transform(F.split(ends, " ", -1), lambda w: F.hash(w))
+    places = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
+                        lambda a, b: F.pmod(F.hash(a, b), F.lit(PAIR_PLACES)))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(PAIR_PLACES - 1)), lambda k: F.size(F.filter(places, lambda p: p == k)))
+    moved = lambda vector, change, modulus: F.when(paragraph.isNull(), vector).otherwise(
+        F.zip_with(vector, change, lambda a, b: F.pmod(a + sign * b, F.lit(modulus))))
+    return moved(exact, exact_places(paragraph), EXACT_MODULUS), moved(pairs, counts, PAIR_MODULUS)
+
+
+def insert_paragraph(exact: Column, pairs: Column, paragraph: Column) -> tuple[Column, Column]:
+    """The vectors of a text that gained a paragraph, wherever it stands, without reading the text.
+
+    ``paragraph`` holds no line break; a null one changes nothing.
+    """
+    return _with_paragraph(exact, pairs, paragraph, 1)
+
+
+def delete_paragraph(exact: Column, pairs: Column, paragraph: Column) -> tuple[Column, Column]:
+    """The vectors of a text that lost a paragraph it had; the counterpart of ``insert_paragraph``."""
+    return _with_paragraph(exact, pairs, paragraph, -1)
+
+
 def fingerprint_text(exact: Column, pairs: Column) -> Column:
     """Both vectors in hexadecimal, the places of each parted by dots."""
     return F.lower(F.concat_ws("-", *(F.array_join(F.transform(v, lambda x: F.hex(x)), ".") for v in (exact, pairs))))

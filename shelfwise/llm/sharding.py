@@ -1,105 +1,145 @@
 """Shards of near-equal size from sampled splitters.
 
-A sample drawn in proportion to size gives the quantile boundaries of narrow key
-ranges. The exact size of every range is then counted over all rows, and ranges
-that turn out overfull are subdivided by samples of their own. The running total
-over the ranges decides each row's shard. Keys are a hash of the text and then
-the id: equal texts lie side by side and stay in one shard, unless they make up
-more than a small part of it.
+Rows are ordered by a hash of their text and then by id, so equal texts lie side
+by side. A sample drawn in proportion to size gives the quantile boundaries of
+narrow key ranges; the exact size of every range is then counted over all rows,
+and ranges that turn out overfull are subdivided, all in one more sample.
+
+Groups of equal texts too large to be laid out in passing are placed first, each
+in the shard with the most room; one that fits no shard is split. All other rows
+fill the room that is left, range after range.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import bisect
+from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import written
 
 RANGES_PER_SHARD = 8
+ROWS_PER_RANGE = 500_000
 SAMPLE_PER_RANGE = 20
 OVERFULL = 2
-# Equal texts stay together up to this part of a shard.
 WHOLE_SHARE = 0.05
 LOWEST = -(1 << 63)
 
 Bound = tuple[int, int]
 
 
-def quantile_bounds(rows: DataFrame, ranges: int) -> set[Bound]:
-    """Boundaries of key ranges of like total size, from a sample weighted by size.
+def range_number(bounds: list[Bound]) -> Column:
+    """How many of the sorted boundaries lie at or below a row's key."""
+    @F.pandas_udf("int")
+    def number(hashes: pd.Series, ids: pd.Series) -> pd.Series:
+        return pd.Series([bisect.bisect_right(bounds, key) for key in zip(hashes.tolist(), ids.tolist())], dtype="int32")
+    return number(F.col("hash"), F.coalesce("id", F.lit(LOWEST))) if bounds else F.lit(0)
 
-    A boundary lies before all rows of its hash, unless several quantiles hit
-    the same hash.
+
+def subdivided(numbered: DataFrame, parts: dict[int, tuple[int, int]]) -> set[Bound]:
+    """Boundaries that cut each range named in ``parts`` (to its size and wanted number of parts) into parts of like size.
+
+    A row is drawn with a chance in proportion to its size, about ``SAMPLE_PER_RANGE``
+    for every part, whatever the number of rows. A boundary lies before all rows of
+    its hash, unless several quantiles hit the same hash.
     """
-    # Exponential draws divided by size: the smallest are a weighted sample without replacement.
-    chance = (F.pmod(F.xxhash64("hash", "id", F.lit("draw")), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
-    drawn = rows.select("hash", F.coalesce("id", F.lit(LOWEST)).alias("id"), (-F.log(chance) / F.col("size")).alias("draw"))
-    sample = sorted((r.hash, r.id) for r in drawn.orderBy("draw").limit(ranges * SAMPLE_PER_RANGE).collect())
-    if not sample:
-        return set()
-    picked = [sample[len(sample) * k // ranges] for k in range(1, ranges)]
-    hits = Counter(key for key, _ in picked)
-    return {(key, number if hits[key] > 1 else LOWEST) for key, number in picked}
-
-
-def range_number(bounds: set[Bound]) -> Column:
-    """How many of the boundaries lie at or below a row's key."""
-    if not bounds:
-        return F.lit(0)
-    steps = F.array(*(F.struct(F.lit(a).cast("long").alias("hash"), F.lit(b).cast("long").alias("id")) for a, b in sorted(bounds)))
-    key = F.struct("hash", F.coalesce("id", F.lit(LOWEST)).alias("id"))
-    return F.size(F.filter(steps, lambda bound: bound <= key))
-
-
-def even_bounds(rows: DataFrame, ranges: int) -> set[Bound]:
-    """Boundaries under which no range holds over twice its share, as far as keys differ."""
-    bounds = quantile_bounds(rows, ranges)
-    while True:
-        sizes = {r[0]: r[1] for r in rows.withColumn("range", range_number(bounds)).groupBy("range").agg(F.sum("size")).collect()}
-        most = OVERFULL * sum(sizes.values()) / ranges
-        more = set(bounds)
-        for place in (k for k, size in sizes.items() if size > most):
-            more |= quantile_bounds(rows.where(range_number(bounds) == place), 2 * int(sizes[place] / most) + 2)
-        if len(more) == len(bounds):
-            return bounds
+    rates = [0.0] * (max(parts) + 1)
+    for place, (size, count) in parts.items():
+        rates[place] = SAMPLE_PER_RANGE * count / max(size, 1)
+    draw = (F.pmod(F.xxhash64("hash", "id", F.lit("draw")), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+    rate = F.coalesce(F.get(F.lit(rates), F.col("range")), F.lit(0.0))
+    drawn = defaultdict(list)
+    for place, key, number in numbered.where(-F.log(draw) < rate * F.col("size")).select("range", "hash", F.coalesce("id", F.lit(LOWEST))).collect():
+        drawn[place].append((key, number))
+    found: set[Bound] = set()
+    for place, sample in drawn.items():
+        sample.sort()
+        count = parts[place][1]
+        picked = [sample[len(sample) * k // count] for k in range(1, count)]
+        hits = Counter(key for key, _ in picked)
+        found |= {(key, number if hits[key] > 1 else LOWEST) for key, number in picked}
+    return found
+
+
+def even_bounds(rows: DataFrame, ranges: int, total: int) -> list[Bound]:
+    """Boundaries under which no range holds over ``OVERFULL`` times its share, as far as keys differ."""
+    bounds: list[Bound] = []
+    most = OVERFULL * total / ranges
+    overfull = {0: (total, ranges)}
+    while overfull:
+        more = sorted(set(bounds) | subdivided(rows.withColumn("range", range_number(bounds)), overfull))
+        if more == bounds:
+            break
         bounds = more
+        sizes = rows.groupBy(range_number(bounds).alias("range")).agg(F.sum("size").alias("size")).where(F.col("size") > most).collect()
+        overfull = {place: (size, 2 * int(size / most) + 2) for place, size in sizes}
+    return bounds
+
+
+def placed_groups(groups: list[tuple[int, int]], room: list[float]) -> dict[int, int]:
+    """Shards of large groups, given as (size, hash), largest first; groups that fit nowhere are left out.
+
+    ``room`` is what each shard can still take; it is brought up to date.
+    """
+    places = {}
+    for size, key in sorted(groups, reverse=True):
+        roomiest = max(range(len(room)), key=lambda s: (room[s], -s))
+        if size <= room[roomiest]:
+            places[key] = roomiest
+            room[roomiest] -= size
+    return places
 
 
 def shard_by_size(spark: SparkSession, docs: DataFrame, shards: int = 16, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", whole_share: float = WHOLE_SHARE) -> DataFrame:
     """Shard and slot of every row: id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     The size is the text's UTF-8 bytes plus one; a null text has none. Shards
     hold near-equal total sizes; slots count from 0 without gaps in each shard.
-    Rows with a null id and repeated rows are sharded like any other, and other
-    columns are not read.
+    Equal texts share a shard; only a group of them that no shard has room for is
+    split. Groups under ``whole_share`` of a shard stay whole where they come to
+    lie, so a shard may be off by that much; larger ones, at most ``shards /
+    whole_share``, are placed first. Rows with a null id and repeated rows are
+    sharded like any other, and other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = written(spark, docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("crc"), F.xxhash64(text).alias("hash")), "sizes")
-    numbered = rows.withColumn("range", range_number(even_bounds(rows, shards * RANGES_PER_SHARD)))
-    # One row for each range; their number depends on that of the shards alone.
-    ranges = sorted(numbered.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect())
-    offsets, bytes_before, rows_before = [], 0, 0
-    for number, size, count in ranges:
-        offsets.append((number, bytes_before, rows_before))
-        bytes_before, rows_before = bytes_before + size, rows_before + count
-    before = F.broadcast(spark.createDataFrame(offsets, "range int, bytes_before long, rows_before long"))
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    bounds = even_bounds(rows, max(shards * RANGES_PER_SHARD, -(-count // ROWS_PER_RANGE)), total)
+
+    large = rows.groupBy("hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > whole_share * total / shards)
+    groups = [(r["bytes"], r["hash"]) for r in large.collect()]
+    room = [total / shards] * shards
+    places = placed_groups(groups, room)
+    named = [F.lit(key) for pair in places.items() for key in pair]
+    own_shard = F.try_element_at(F.create_map(*named), "hash") if named else F.lit(None).cast("int")
+    numbered = rows.withColumn("range", range_number(bounds)).withColumn("own", own_shard.cast("int"))
+
+    # One row for each range.
+    free = F.when(F.col("own").isNull(), F.col("size")).otherwise(0)
+    sizes = sorted(numbered.groupBy("range").agg(F.sum(free)).collect())
+    before = dict(zip((r[0] for r in sizes), np.cumsum([0, *(r[1] for r in sizes)]).tolist()))
+    starts = F.broadcast(spark.createDataFrame(list(before.items()), "range int, before long"))
     in_order = Window.partitionBy("range").orderBy("hash", "id")
-    same_text = Window.partitionBy("range", "hash")
-    placed = (
-        numbered.withColumn("start", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-        .withColumn("number", F.row_number().over(in_order))
-        .withColumn("start", F.when(F.sum("size").over(same_text) <= WHOLE_SHARE * bytes_before / shards, F.min("start").over(same_text))
-                    .otherwise(F.col("start")))
-        .join(before, "range")
-        .withColumn("shard", F.floor((F.col("bytes_before") + F.col("start")) * shards / max(bytes_before, 1)).cast("int"))
-        .withColumn("place", F.col("rows_before") + F.col("number"))
-    )
-    placed = written(spark, placed.select("id", "size", "crc", "shard", "place"), "places")
-    first = F.broadcast(placed.groupBy("shard").agg(F.min("place").alias("first")))
-    return placed.join(first, "shard").select(
-        F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), "shard", (F.col("place") - F.col("first")).alias("slot"))
+    split = [key for _, key in groups if key not in places]
+    start = F.sum(free).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - free
+    laid = numbered.withColumn("start", start).withColumn(
+        "start", F.when(F.col("hash").isin(split), F.col("start")).otherwise(F.min("start").over(Window.partitionBy("range", "hash"))))
+    # Where the room of each shard ends, when that of all is laid end to end.
+    ends = np.cumsum(room)[:-1].tolist()
+    passed = sum(((F.col("before") + F.col("start") >= end).cast("int") for end in ends), F.lit(0))
+    sharded = written(spark, laid.join(starts, "range").select(
+        "id", "size", "crc", "hash", "range", F.coalesce("own", passed).alias("shard")), "shards")
+
+    per_range = sharded.groupBy("shard", "range").count()
+    earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select("shard", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
+    in_range = Window.partitionBy("range", "shard").orderBy("hash", "id")
+    return sharded.withColumn("place", F.row_number().over(in_range)).join(F.broadcast(offsets), ["shard", "range"]).select(
+        F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), "shard", (F.col("offset") + F.col("place") - 1).alias("slot"))

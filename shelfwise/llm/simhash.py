@@ -161,11 +161,12 @@ def one_per_group(spark: SparkSession, docs: DataFrame, words: int = 4, radius:
     """
     groups = written(spark, near_duplicates(spark, docs.where(F.col(id_col).isNotNull()), words, radius, id_col, text_col), "groups")
     # An id may stand for texts of several groups; it is kept if it is the smallest of one of them.
-    ids = written(spark, groups.groupBy(F.col(id_col).alias("_id")).agg(
-        F.count("*").alias("_rows"), F.bool_or(F.col(id_col) == F.col("component_id")).alias("_kept")), "group-ids")
-    single = docs.join(small_table(ids.where("NOT _kept OR _rows > 1").select("_id"), BROADCAST_IDS), docs[id_col] == F.col("_id"), "left_anti")
-    repeated = ids.where("_kept AND _rows > 1").select("_id")
+    ids = written(spark, groups.groupBy(F.col(id_col).alias("id")).agg(
+        F.count("*").alias("rows"), F.bool_or(F.col(id_col) == F.col("component_id")).alias("kept")), "group-ids")
+    others = small_table(ids.where("NOT kept OR rows > 1"), BROADCAST_IDS)
+    single = docs.join(others, docs[id_col] == ids["id"], "left_anti")
+    repeated = ids.where("kept AND rows > 1")
     if repeated.isEmpty():
         return single
-    rows = docs.join(small_table(repeated, BROADCAST_IDS), docs[id_col] == F.col("_id"))
-    return single.union(rows.dropDuplicates(["_id"]).select(*docs.columns))
+    rows = docs.join(small_table(repeated, BROADCAST_IDS), docs[id_col] == ids["id"], "left_semi")
+    return single.union(rows.dropDuplicates([id_col]))
