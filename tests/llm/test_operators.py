@@ -83,6 +83,13 @@ def test_near_duplicates_by_brute_force(spark, docs, nothing):
     assert simhash.near_duplicates(spark, nothing).count() == 0 == simhash.one_per_group(spark, nothing).count()
 
 
+def test_near_duplicates_accept_any_extra_column(spark):
+    rows = [(1, "a b c d e", 5, 6, 7, 8), (2, "a b c d e", 5, 6, 7, 8), (2, "q r s t u", 5, 6, 7, 8), (2, "q r s t u", 5, 6, 7, 8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, id int, _id int, rows int, kept int")
+    kept = simhash.one_per_group(spark, table)
+    assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = components.connected_components(spark, links).collect()
@@ -104,6 +111,20 @@ def test_long_texts_encode_as_a_whole(spark, docs, nothing):
     assert [i for piece in byte_bpe.chunks(odd, 50, 10) for i in coder.encode_ordinary(piece)] == coder.encode_ordinary(odd)
 
 
+def test_texts_without_white_space_are_cut_between_pre_tokens(spark):
+    ranks = byte_bpe.read_ranks()
+    coder = byte_bpe.encoding(ranks)
+    for signs in ("ab1'2s,", "é9漢字'll!", "x'sʼ²½_\u0301"):
+        text = "".join(draw.choices(signs, k=20_000))
+        pieces = list(byte_bpe.chunks(text, 500, 20))
+        assert len(pieces) > 20 and "".join(pieces) == text
+        assert [i for piece in pieces for i in coder.encode_ordinary(piece)] == coder.encode_ordinary(text)
+    table = spark.createDataFrame([(1, "a1" * 600, "old", 5)], "doc_id long, text string, token_ids string, col1 int")
+    encoded = byte_bpe.encode_texts(table, ranks, chunk_chars=300)
+    assert encoded.columns == ["doc_id", "col1", "token_ids"]
+    assert [(r.col1, bytes(r.token_ids)) for r in encoded.collect()] == [(5, np.array(coder.encode_ordinary("a1" * 600), "<u4").tobytes())]
+
+
 def test_archives_round_trip_in_order(spark):
     pages = [(3, "http://b.example.com/x", "<p>\r\n\r\nWARC/1.1\r\n"), (1, "http://a.example.com/y", "same"), (2, None, "same"),
              (4, "http://a.example.com/\r\nz", None), (5, "no scheme", ""), (6, "http://a.example.com/y", "ü\n")]
@@ -136,6 +157,17 @@ def test_shards_are_even_and_gapless(spark, docs, nothing):
     assert sharding.shard_by_size(spark, nothing).count() == 0
 
 
+def test_only_groups_that_fit_no_shard_are_split(spark):
+    # Four shards of about 2,500 bytes: two groups fit one shard each, the third is larger than any.
+    groups = {"a" * 99: 12, "b" * 99: 20, "c" * 99: 40}
+    rows = [t for t, n in groups.items() for _ in range(n)] + [prose(5) for _ in range(80)]
+    found = sharding.shard_by_size(spark, spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), shards=4).collect()
+    shards_of = {t: {r.shard for r in found if rows[r.doc_id] == t} for t in groups}
+    assert [len(s) for s in shards_of.values()][:2] == [1, 1] and len(shards_of["c" * 99]) > 1
+    sizes = [sum(r.size for r in found if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) < 0.1 * max(sizes)
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "www.example.org", "/es/a")]
     urls = {"http://x.org/": "org/", "http://WWW.Example.org/es/b": "example.org/es/", "http://www.example.org/es/ab?q": "www.example.org/es/a",
@@ -192,6 +224,21 @@ def test_fingerprints_ignore_paragraph_order(spark, docs, nothing):
     assert multiset_hash.compare_with_edits(spark, nothing).count() == 0
 
 
+def test_paragraphs_can_be_put_in_and_taken_out(spark):
+    paragraphs = ["one two  three", "", " four", "five", "one two  three"]
+    rows = [(k, "\n".join(paragraphs[:k] + paragraphs[k + 1:]), p) for k, p in enumerate(paragraphs)] + [(9, "\n".join(paragraphs), None)]
+    table = spark.createDataFrame(rows, "k int, text string, paragraph string")
+    prints = multiset_hash.add_fingerprints(table, ["k", "paragraph"], "text")
+    vectors = (F.col("exact"), F.col("pairs"))
+    grown = prints.select("*", *(c.alias(n) for c, n in zip(multiset_hash.insert_paragraph(*vectors, F.col("paragraph")), ("more", "more_pairs"))))
+    again = grown.select("*", *(c.alias(n) for c, n in zip(
+        multiset_hash.delete_paragraph(F.col("more"), F.col("more_pairs"), F.col("paragraph")), ("less", "less_pairs")))).collect()
+    whole = next(r for r in again if r.k == 9)
+    for r in again:
+        assert (r.more, r.more_pairs) == (whole.exact, whole.pairs)
+        assert (r.less, r.less_pairs) == (r.exact, r.pairs)
+
+
 def test_toxicity_ignores_named_groups(spark, nothing):
     rows = [(k, prose(40) + (" vile scoundrel women" if k % 4 == 0 else ""), k % 4 == 0) for k in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
@@ -232,6 +279,19 @@ def test_network_learns_labelled_windows():
     assert ((net.score(fresh) >= net.threshold) == np.repeat([True, False], 50)).mean() > 0.95
 
 
+def test_network_finds_credentials_that_no_pattern_knows(spark):
+    # All credentials are made up for the test.
+    texts = [prose(60) + " /wiki/" + "-".join(draw.choices(WORDS, k=6)) for _ in range(1200)]
+    table = spark.createDataFrame(list(enumerate(texts[:900])), "doc_id long, text string")
+    net = secrets.train_secret_network(table)
+    again = secrets.train_secret_network(table.repartition(7))
+    assert (net.filters == again.filters).all() and net.threshold == again.threshold
+    fresh = [secrets.with_credential(t) for t in texts[900:]]
+    caught = [any(a < end and start < b for _, a, b in secrets.find_secrets(t, net)) for t, start, end in fresh]
+    assert np.mean(caught) >= 0.9
+    assert np.mean([bool(secrets.find_secrets(t, net)) for t in texts[900:]]) <= 0.02
+
+
 def test_threshold_keeps_the_wanted_recall_on_labels_hard_to_tell_apart():
     # Secrets are one in ten of windows that all look alike, so every score is low.
     made = ["id " + "".join(draw.choices("0123456789abcdef", k=20)) for _ in range(800)]
