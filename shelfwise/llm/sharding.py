@@ -6,8 +6,8 @@ narrow key ranges; the exact size of every range is then counted over all rows,
 and ranges that turn out overfull are subdivided, all in one more sample.
 
 Groups of equal texts too large to be laid out in passing are placed first, each
-in the shard with the most room; one that fits no shard is split. All other rows
-fill the room that is left, range after range.
+in the emptiest shard; one that fits no shard is split. All other rows fill the
+room that is left, range after range.
 """
 
 from __future__ import annotations
@@ -80,18 +80,24 @@ def even_bounds(rows: DataFrame, ranges: int, total: int) -> list[Bound]:
     return bounds
 
 
-def placed_groups(groups: list[tuple[int, int]], room: list[float]) -> dict[int, int]:
-    """Shards of large groups, given as (size, hash), largest first; groups that fit nowhere are left out.
+def placed_groups(groups: list[tuple[int, int, int]], shards: int, total: int) -> tuple[dict[int, int], list[float]]:
+    """Shards of large groups, given as (size, hash, rows), largest first, and the room left for all other rows.
 
-    ``room`` is what each shard can still take; it is brought up to date.
+    Groups that fit nowhere are left out, but a single row always gets a place.
+    The other rows raise the emptier shards to one level, as water would.
     """
-    places = {}
-    for size, key in sorted(groups, reverse=True):
-        roomiest = max(range(len(room)), key=lambda s: (room[s], -s))
-        if size <= room[roomiest]:
-            places[key] = roomiest
-            room[roomiest] -= size
-    return places
+    loads, places = [0] * shards, {}
+    for size, key, rows in sorted(groups, reverse=True):
+        least = loads.index(min(loads))
+        if rows == 1 or loads[least] + size <= total / shards:
+            places[key] = least
+            loads[least] += size
+    rest, level = total - sum(loads), 0.0
+    for count, load in enumerate(sorted(loads), 1):
+        if load > level and count > 1:
+            break
+        level = (rest + sum(sorted(loads)[:count])) / count
+    return places, [max(0.0, level - load) for load in loads]
 
 
 def shard_by_size(spark: SparkSession, docs: DataFrame, shards: int = 16, id_col: str = "doc_id",
@@ -113,10 +119,9 @@ def shard_by_size(spark: SparkSession, docs: DataFrame, shards: int = 16, id_col
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     bounds = even_bounds(rows, max(shards * RANGES_PER_SHARD, -(-count // ROWS_PER_RANGE)), total)
 
-    large = rows.groupBy("hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > whole_share * total / shards)
-    groups = [(r["bytes"], r["hash"]) for r in large.collect()]
-    room = [total / shards] * shards
-    places = placed_groups(groups, room)
+    large = rows.groupBy("hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).where(F.col("bytes") > whole_share * total / shards)
+    groups = [(r["bytes"], r["hash"], r["rows"]) for r in large.collect()]
+    places, room = placed_groups(groups, shards, total)
     named = [F.lit(key) for pair in places.items() for key in pair]
     own_shard = F.try_element_at(F.create_map(*named), "hash") if named else F.lit(None).cast("int")
     numbered = rows.withColumn("range", range_number(bounds)).withColumn("own", own_shard.cast("int"))
@@ -127,7 +132,7 @@ def shard_by_size(spark: SparkSession, docs: DataFrame, shards: int = 16, id_col
     before = dict(zip((r[0] for r in sizes), np.cumsum([0, *(r[1] for r in sizes)]).tolist()))
     starts = F.broadcast(spark.createDataFrame(list(before.items()), "range int, before long"))
     in_order = Window.partitionBy("range").orderBy("hash", "id")
-    split = [key for _, key in groups if key not in places]
+    split = [key for _, key, _ in groups if key not in places]
     start = F.sum(free).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - free
     laid = numbered.withColumn("start", start).withColumn(
         "start", F.when(F.col("hash").isin(split), F.col("start")).otherwise(F.min("start").over(Window.partitionBy("range", "hash"))))

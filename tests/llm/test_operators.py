@@ -168,6 +168,15 @@ def test_only_groups_that_fit_no_shard_are_split(spark):
     assert max(sizes) - min(sizes) < 0.1 * max(sizes)
 
 
+def test_rows_larger_than_a_shard_leave_the_others_even():
+    places, room = sharding.placed_groups([(900, 1, 1), (300, 2, 1), (120, 3, 4), (500, 4, 50)], 4, 2000)
+    assert places.keys() == {1, 2, 3, 4} and len(set(places.values())) == 4
+    loads = [sum(size for size, key, _ in [(900, 1, 1), (300, 2, 1), (120, 3, 4), (500, 4, 50)] if places[key] == s) for s in range(4)]
+    assert sum(room) == pytest.approx(2000 - sum(loads))
+    assert {round(load + r) for load, r in zip(loads, room) if r} == {300}
+    assert sharding.placed_groups([], 3, 0) == ({}, [0.0, 0.0, 0.0])
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "www.example.org", "/es/a")]
     urls = {"http://x.org/": "org/", "http://WWW.Example.org/es/b": "example.org/es/", "http://www.example.org/es/ab?q": "www.example.org/es/a",
