@@ -42,12 +42,12 @@ COVER = (0, 1, 9, 14, 33, 67, 77, 84, 123, 127, 148, 175, 205, 220, 267, 279, 28
 STARTS_AT_ONCE = 1 << 20
 BROADCAST_TEXTS = 200_000
 CROWD = 2000
-TEXT = ["text_key", "size"]
+TEXT = ["text_key", "text_check"]
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
-    """Hash and size of the ``text``, which tell texts apart."""
-    return docs.withColumns({"text_key": F.xxhash64("text"), "size": F.octet_length("text")})
+    """Two hashes of the ``text``, 128 bits in all, which tell texts apart."""
+    return docs.withColumns({"text_key": F.xxhash64("text"), "text_check": F.xxhash64(F.lit("check"), "text")})
 
 
 def blocks(data: bytes, length: int = LENGTH, reach: int = REACH) -> Iterator[tuple[int, int, int]]:
@@ -104,15 +104,15 @@ def _mapped(df: DataFrame, of: Callable[[dict], Iterator[tuple]], schema: dict[s
 
 def text_blocks(texts: DataFrame) -> DataFrame:
     """Each text's blocks: ``first`` and ``last`` start, hash of the ``anchor``'s text and of the whole ``block``."""
-    def of(text: str, key: int, size: int):
-        if size >= LENGTH:
-            data = text.encode()
+    def of(text: str, key: int, check: int):
+        data = text.encode()
+        if len(data) >= LENGTH:
             view = memoryview(data)
             for anchor, first, last in blocks(data):
-                yield key, size, first, last, _hash(view[anchor:anchor + LENGTH - REACH + 1]), _hash(view[first:last + LENGTH])
+                yield key, check, first, last, _hash(view[anchor:anchor + LENGTH - REACH + 1]), _hash(view[first:last + LENGTH])
     return _mapped(texts.select("text", *TEXT), of, {
-        "text_key": pa.int64(), "size": pa.int32(), "first": pa.int32(), "last": pa.int32(), "anchor": pa.uint64(), "block": pa.uint64(),
-    }, "text_key long, size int, first int, last int, anchor long, block long")
+        "text_key": pa.int64(), "text_check": pa.int64(), "first": pa.int32(), "last": pa.int32(), "anchor": pa.uint64(), "block": pa.uint64(),
+    }, "text_key long, text_check long, first int, last int, anchor long, block long")
 
 
 def sampled_places(size: int) -> Iterator[int]:
@@ -157,18 +157,18 @@ def sorted_by_task(pieces: DataFrame) -> DataFrame:
         made: list[tuple] = []
         for _, group in itertools.groupby(rows, key=lambda row: row[0]):
             different = list({row[1]: row for row in group}.values())
-            for (_, _, is_open, key, size, first, _), starts in zip(different, repeated_in_group([row[-1] for row in different])):
+            for (_, _, is_open, key, check, first, _), starts in zip(different, repeated_in_group([row[-1] for row in different])):
                 if is_open:
-                    made += [(key, size, first + a, first + b) for a, b in runs_of(starts)]
+                    made += [(key, check, first + a, first + b) for a, b in runs_of(starts)]
             if len(made) >= 20_000:
                 yield batch_of(made)
                 made = []
         yield batch_of(made)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
         return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], [*TEXT, "first", "last"])
-    return dealt.select("anchor", "block", "open", *TEXT, "first", "data").mapInArrow(found, "text_key long, size int, first int, last int")
+    return dealt.select("anchor", "block", "open", *TEXT, "first", "data").mapInArrow(found, "text_key long, text_check long, first int, last int")
 
 
 NAMED = {"name": pa.uint64(), "block": pa.int64(), "place": pa.int32()}
@@ -223,16 +223,16 @@ def repeated_starts(spark: SparkSession, texts: DataFrame) -> DataFrame:
     cut_from = texts.join(F.broadcast(by_text) if by_text.count() <= BROADCAST_TEXTS else by_text, TEXT)
     seen: set[tuple[int, int]] = set()
 
-    def cut(text: str, key: int, size: int, places: list[dict]):
-        if (key, size) not in seen:  # a task cuts up one copy of a text
-            seen.add((key, size))
+    def cut(text: str, key: int, check: int, places: list[dict]):
+        if (key, check) not in seen:  # a task cuts up one copy of a text
+            seen.add((key, check))
             data = text.encode()
             for p in places:
-                yield p["anchor"], p["block"], p["open"], p["crowded"], key, size, p["first"], data[p["first"]:p["last"] + LENGTH]
+                yield p["anchor"], p["block"], p["open"], p["crowded"], key, check, p["first"], data[p["first"]:p["last"] + LENGTH]
     pieces = _mapped(cut_from.select("text", *TEXT, "places"), cut, {
-        "anchor": pa.int64(), "block": pa.int64(), "open": pa.bool_(), "crowded": pa.bool_(), "text_key": pa.int64(), "size": pa.int32(),
+        "anchor": pa.int64(), "block": pa.int64(), "open": pa.bool_(), "crowded": pa.bool_(), "text_key": pa.int64(), "text_check": pa.int64(),
         "first": pa.int32(), "data": pa.binary(),
-    }, "anchor long, block long, open boolean, crowded boolean, text_key long, size int, first int, data binary")
+    }, "anchor long, block long, open boolean, crowded boolean, text_key long, text_check long, first int, data binary")
     single = sorted_by_task(pieces.where("NOT crowded"))
     if not marked.where(F.col("contents") > CROWD).isEmpty():
         single = single.union(sorted_by_rows(spark, pieces.where("crowded")))
