@@ -80,15 +80,37 @@ def recommend(inventory: DataFrame, velocity: DataFrame, shipment_time: DataFram
     keys present in all three inputs and carried to the output.
     """
     keys = [*extra_keys, "product_id", "warehouse_id"]
+    return apply_policy(with_rates(inventory, velocity, shipment_time, extra_keys), keys, F.col("sales_velocity_per_day"),
+                        F.col("avg_shipment_time_days"), **policy)
+
+
+def with_rates(inventory: DataFrame, velocity: DataFrame, shipment_time: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Inventory joined with the sales velocity of its row and the shipment time of its warehouse."""
+    keys = [*extra_keys, "product_id", "warehouse_id"]
     # One row per warehouse: broadcast, so the inventory is never shuffled onto so few keys.
     times = small_result(shipment_time.select(*extra_keys, "warehouse_id", "avg_shipment_time_days"), DIMENSION_ROWS)
-    joined = (
+    return (
         inventory.select(*keys, "available_quantity")
         .join(velocity.select(*keys, "sales_velocity_per_day"), keys, "left")
         .join(times, [*extra_keys, "warehouse_id"], "left")
     )
-    return apply_policy(joined, keys, F.col("sales_velocity_per_day"),
-                        F.col("avg_shipment_time_days"), **policy)
+
+
+def needs_and_surpluses(snapshot: DataFrame, orders: DataFrame, shipments: DataFrame, as_of: str | dt.date = AS_OF,
+                        velocity_days: int = M.VELOCITY_DAYS, **policy) -> DataFrame:
+    """Units that each snapshot row needs (``gives`` false) or has above its target stock (``gives`` true).
+
+    Needs are the restock recommendations, by urgency; surpluses of at least one unit go by size.
+    """
+    rates = with_rates(available_inventory(snapshot), sales_velocity(orders, shipments, as_of, velocity_days), warehouse_shipment_time(shipments))
+    keys = ["product_id", "warehouse_id"]
+    levels = policy_levels(rates, keys, F.col("sales_velocity_per_day"), F.col("avg_shipment_time_days"), **policy)
+    a = F.col("a").cast("double")
+    surplus = F.floor(a - F.col("target")).cast("bigint")
+    split = levels.withColumn("gives", a > F.col("reorder")).withColumn(
+        "units", F.when(F.col("gives"), surplus).otherwise(M.restock_quantity(F.col("target"), F.col("a"))))
+    urgency = round_exact(M.urgency_score(F.col("reorder"), F.col("a")), 1)
+    return split.filter("units >= 1").select(*keys, "gives", "units", F.when(F.col("gives"), F.col("units").cast("double")).otherwise(urgency).alias("priority"))
 
 
 def policy_levels(rows: DataFrame, keys: list[str], velocity: Column, shipment_days: Column,

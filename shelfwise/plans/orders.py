@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shelfwise.operators import order_views as V
 from shelfwise.operators import purchasing as B
 from shelfwise.operators.allocation import allocate_pending
+from shelfwise.operators.cleaning import clean_order_feed, clean_shipment_feed
+from shelfwise.operators.landed_cost import product_landed_cost as landed_cost
+from shelfwise.operators.order_model import modelled_orders
 from shelfwise.operators.routing import cheapest_routes
 from shelfwise.plans.restock import AS_OF, recommendations
 from shelfwise.session import run_dir
@@ -58,3 +61,22 @@ def purchase_orders(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF
     placed = orders.filter(F.col("supplier_id").isNotNull()).withColumn("supplier", F.col("supplier_id"))
     placed.repartition("supplier").write.options(**CSV_OPTIONS).partitionBy("supplier").csv(f"{out}/orders_by_supplier")
     return orders
+
+
+def product_landed_cost(spark: SparkSession, base: str) -> DataFrame:
+    """What each product earns: revenue less supplier price and transport."""
+    return landed_cost(*(read_table(spark, base, name) for name in
+                         ("order_book", "products", "shipments", "shopper_regions", "lane_costs", "supplier_offers")))
+
+
+def orders_from_feeds(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The data model's orders, built from the raw feeds.
+
+    Under out_dir, ``orders`` holds the accepted ones and ``rejected`` the others with the rules they break.
+    """
+    out = out_dir or run_dir(spark, "orders-from-feeds")
+    orders, shipments = clean_order_feed(read_table(spark, base, "order_feed"), as_of), clean_shipment_feed(read_table(spark, base, "shipment_feed"))
+    every = materialize(modelled_orders(orders, shipments, read_table(spark, base, "shoppers"), read_table(spark, base, "products")), f"{out}/checked")
+    accepted = F.size("broken_rules") == 0
+    every.filter(~accepted).write.parquet(f"{out}/rejected")
+    return materialize(every.filter(accepted).drop("line_no", "broken_rules"), f"{out}/orders")

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.functions import metrics as M
 from shelfwise.operators import demand as D
 from shelfwise.operators import restock as R
+from shelfwise.operators import stock_counts as C
 from shelfwise.operators.forecast import demand_forecast as forecast_demand
 from shelfwise.operators.forecast import forecast_restock_recommendations as forecast_restock
 from shelfwise.operators.labels import restock_labels
 from shelfwise.operators.replay import history_replay, policy_backtest, replay_dates, restock_replay
+from shelfwise.operators.safety_stock import delay_based_safety_stock as safety_from_delays
 from shelfwise.session import run_dir
 from shelfwise.sources.exports import export_csv, export_json_lines, materialize, run_together
 from shelfwise.sources.tables import read_table
@@ -159,3 +161,24 @@ def forecast_restock_recommendations(spark: SparkSession, base: str,
                                      as_of: str | dt.date = AS_OF) -> DataFrame:
     """Restock recommendations with the weekly-trend forecast as the daily rate."""
     return R.sort_by_urgency(forecast_restock(*_inputs(spark, base), as_of=as_of))
+
+
+def stock_out_periods(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Every period in which a product was out of stock at a warehouse, its length and the sales it cost."""
+    return C.stock_out_periods(read_table(spark, base, "stock_history"), daily_demand(spark, base), as_of)
+
+
+def stock_count_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Each stock count explained by the one before it and the units shipped since."""
+    return C.count_reconciliation(*_history_inputs(spark, base))
+
+
+def delay_based_safety_stock(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Safety stock of every product and warehouse from how much demand and shipment times vary."""
+    return safety_from_delays(read_table(spark, base, "stock_snapshot"), daily_demand(spark, base), read_table(spark, base, "shipments"), as_of)
+
+
+def stock_transfer_plan(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, out_dir: str | None = None, **policy) -> DataFrame:
+    """Units to move between warehouses before anything is bought; needs and surpluses are written under out_dir."""
+    needs = materialize(R.needs_and_surpluses(*_inputs(spark, base), as_of=as_of, **policy), f"{out_dir or run_dir(spark, 'transfers')}/needs")
+    return C.transfer_plan(needs)
