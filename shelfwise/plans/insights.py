@@ -12,6 +12,8 @@ from shelfwise.operators import products as P
 from shelfwise.operators import shortages as S
 from shelfwise.operators.demand import AS_OF
 from shelfwise.operators.labels import insight_labels
+from shelfwise.operators.lateness import LEARN_UNTIL
+from shelfwise.operators.lateness import late_delivery_risk as lateness
 from shelfwise.session import run_dir
 from shelfwise.sources.exports import export_csv, materialize, run_together
 from shelfwise.sources.tables import read_table
@@ -161,3 +163,8 @@ def supply_chain_insights(spark: SparkSession, base: str, as_of: str | dt.date =
                            skip_empty=False),
     ])
     return I.executive_summary(top, perf, short)
+
+
+def late_delivery_risk(spark: SparkSession, base: str, learn_until: str | dt.date = LEARN_UNTIL) -> DataFrame:
+    """How likely each shipment that leaves after ``learn_until`` is to arrive late."""
+    return lateness(read_table(spark, base, "shipments"), learn_until)
