@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    byte_bpe, chat_format, decontamination, lexical_search, multiset_hash, repeated_text, secrets, sharding, simhash, toxicity,
+    byte_bpe, chat_format, decontamination, lexical_search, repeated_text, secrets, sharding, simhash, toxicity,
     url_rules, vector_codes, warc)
 from shelfwise.llm.corpus import read_corpus, written
 from shelfwise.sources.tables import small_table
@@ -91,11 +91,6 @@ def without_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
                          sha256(F.col("kept")).alias("kept_sha256"))
 
 
-def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Paragraph-set fingerprints of every document and of an edited copy, and how alike they are."""
-    return multiset_hash.compare_with_edits(spark, read_corpus(spark, base, "documents"))
-
-
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(spark, read_corpus(spark, base, "documents"))

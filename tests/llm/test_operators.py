@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import numpy as np
@@ -221,16 +220,12 @@ def test_copies_of_numbers_and_names_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(spark, docs, bench).collect()) == [8, 9]
 
 
-def test_fingerprints_ignore_paragraph_order(spark, docs, nothing):
+def test_fingerprints_ignore_paragraph_order(spark):
     one, two = prose(50), prose(50)
-    rows = spark.createDataFrame([(1, f"{one}\n{two}"), (2, f"{two}\n{one}"), (3, one)], "doc_id long, text string")
-    found = {r.doc_id: r.fingerprint for r in multiset_hash.compare_with_edits(spark, rows).collect()}
-    assert found[1] == found[2] != found[3]
-    result = multiset_hash.compare_with_edits(spark, docs).collect()
-    given = sorted(((r.doc_id is not None, r.doc_id or 0, r.text or "") for r in docs.collect()))
-    edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for (_, _, t), (_, _, n) in zip(given, given[1:] + given[:1])]
-    assert sorted(r.edited_sha256 for r in result) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in edited)
-    assert multiset_hash.compare_with_edits(spark, nothing).count() == 0
+    rows = spark.createDataFrame([(1, f"{one}\n{two}"), (2, f"{two}\n{one}"), (3, one), (4, "")], "doc_id long, text string")
+    prints = multiset_hash.add_fingerprints(rows, ["doc_id"], "text")
+    found = {r.doc_id: r.f for r in prints.select("doc_id", multiset_hash.fingerprint_text(F.col("exact"), F.col("pairs")).alias("f")).collect()}
+    assert found[1] == found[2] and len(set(found.values())) == 3
 
 
 def test_paragraphs_can_be_put_in_and_taken_out(spark):

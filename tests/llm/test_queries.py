@@ -122,17 +122,6 @@ def test_repeated_strings(spark, base):
         assert tuple(r) == (r.doc_id, len(own), sum(gone), runs, sha(bytes(b for b, out in zip(own, gone) if not out)))
 
 
-def test_document_fingerprints(spark, base):
-    found = {r.doc_id: r for r in queries.document_fingerprints(spark, base).collect()}
-    order = sorted(TEXTS)
-    for k, following in zip(order, order[1:] + order[:1]):
-        text, after, r = TEXTS[k] or "", TEXTS[following] or "", found[k]
-        kept = len(text) - len(text) // 4
-        assert (r.n_chars, r.edited_sha256) == (len(text), sha(text[:kept] + after[:len(text) // 4]))
-        assert 0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1
-    assert found[903].fingerprint == found[904].fingerprint != found[905].fingerprint and found[903].near_next == 1
-
-
 def test_near_duplicate_groups(spark, base):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
