@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import random
+import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +141,33 @@ def test_archives_round_trip_in_order(spark):
     assert warc.archive_pages(spark, table.limit(0)).count() == 0
 
 
+def test_payloads_are_found_by_file_and_offset(spark):
+    folder = tempfile.mkdtemp(prefix="archives-") + "/made"
+    # Payloads that look like records, hold line ends of all kinds or nothing.
+    texts = ["WARC/1.1\r\nWARC-Type: response\r\n\r\n", "ü\r\n\n\r", "", "\n\n", None, *(prose(20) for _ in range(40))]
+    pages = spark.createDataFrame([(k, f"http://h{k % 7}.org/{k}", t) for k, t in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_archives(spark, pages.repartition(3), folder)
+    index = warc.capture_index(spark, warc.read_captures(spark, folder))
+    rows = {(r.file, r.offset): r for r in index.collect()}
+    assert len(rows) == len(texts) and len({file for file, _ in rows}) == 3
+    unpacked = {name: gzip.open(f"{folder}/{name}").read() for name, _ in rows}
+    assert all(unpacked[file][offset:].startswith(b"WARC/1.1\r\nWARC-Type: " + r.record_type.encode()) for (file, offset), r in rows.items())
+    wanted = index.where("page_id % 2 = 0")
+    found = {rows[r.file, r.offset].page_id: r.payload for r in warc.read_payloads(spark, folder, wanted).collect()}
+    assert found == {k: None if k == 4 else (t or "").encode() for k, t in enumerate(texts) if k % 2 == 0}
+    assert warc.read_payloads(spark, folder, wanted.limit(0)).count() == 0
+
+
+def test_stretches_in_order_are_merged_whatever_the_arrival(spark):
+    rows = [(draw.choice("abc"), draw.choice("xy"), draw.randint(0, 5)) for _ in range(3000)]
+    for given in (rows, sorted(rows), sorted(rows[:1500]) + sorted(rows[1500:]), []):
+        table = pa.table({c: pa.array([r[k] for r in given], t) for k, (c, t) in enumerate(
+            (("key", pa.string()), ("time", pa.string()), ("page", pa.int64())))})
+        stretches = warc.sorted_stretches(table, table.column_names)
+        assert [r[:3] for r in warc.merge_runs(stretches)] == sorted(given)
+    assert len(warc.sorted_stretches(table.slice(0, 0), table.column_names)) <= 1
+
+
 def test_loser_tree_merges_any_number_of_runs():
     for count in range(9):
         runs = [sorted(draw.choices(range(50), k=draw.randint(0, 12))) for _ in range(count)]
