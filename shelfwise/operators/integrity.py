@@ -180,17 +180,17 @@ def date_order_violations(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.select("shipment_id", F.explode(broken).alias("rule"))
 
 
+def status_from_shipments(shipments: DataFrame) -> DataFrame:
+    """The status that an order's shipments imply: all Delivered gives Delivered, any other Shipped."""
+    delivered = F.coalesce(F.col("shipment_status") == "Delivered", F.lit(False))
+    return shipments.groupBy("order_id").agg(
+        F.when(F.bool_and(delivered), "Delivered").otherwise("Shipped").alias("implied_status"))
+
+
 def align_order_status(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Shipment status overrides order status: all Delivered gives Delivered, any other Shipped."""
-    per_order = shipments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(~F.coalesce(F.col("shipment_status") == "Delivered", F.lit(False)))
-        .alias("not_delivered"),
-    )
-    joined = orders.select("order_id", "order_status").join(per_order, "order_id", "left")
-    aligned = (F.when(F.col("n").isNull(), F.col("order_status"))
-               .when(F.col("not_delivered") == 0, F.lit("Delivered"))
-               .otherwise(F.lit("Shipped")))
+    """Shipment status overrides order status; orders without shipments keep theirs."""
+    joined = orders.select("order_id", "order_status").join(status_from_shipments(shipments), "order_id", "left")
+    aligned = F.coalesce("implied_status", "order_status")
     return joined.select(
         "order_id", "order_status", aligned.alias("aligned_status"),
         (~aligned.eqNullSafe(F.col("order_status"))).alias("changed"),
@@ -207,17 +207,28 @@ def rule_inventory() -> list[tuple[str, str, str]]:
     return rules
 
 
-def required_counts(table: str, df: DataFrame) -> DataFrame:
-    """Missing values per required column: (check, table_name, rule, violations), one scan."""
-    values = _feed_values(table, df) if table in FEEDS else df
-    columns = required_columns(table)
-    counts = values.agg(*(F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)))
-    names = F.array(*(F.lit(c) for c in columns))
-    long = counts.unpivot([], [f"c{i}" for i in range(len(columns))], "slot", "violations")
-    return long.select(
-        F.lit("required").alias("check"), F.lit(table).alias("table_name"),
-        F.element_at(names, F.regexp_extract("slot", r"\d+", 0).cast("int") + 1).alias("rule"),
-        "violations")
+def rule_counts(table: str, rows: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Rows that break each (check, rule, condition): (check, table_name, rule, violations), one aggregate."""
+    counts = rows.agg(*(F.count_if(broken).alias(f"c{i}") for i, (_, _, broken) in enumerate(rules)))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                 F.col(f"c{i}").alias("violations")) for i, (check, rule, _) in enumerate(rules)))))
+
+
+def scan_counts(table: str, df: DataFrame, small: dict[str, DataFrame]) -> DataFrame:
+    """All that one scan of a table can count: missing required values, and values without a row in ``small`` parents.
+
+    The parents' keys are broadcast, so the rows are never shuffled.
+    """
+    rows = _feed_values(table, df) if table in FEEDS else df
+    rules = [("required", c, F.col(c).isNull()) for c in required_columns(table)]
+    for child, column, parent, parent_column in REFERENCES:
+        if child == table and parent in small:
+            known = f"known_{column}"
+            keys = small[parent].select(F.col(parent_column).alias(known)).distinct()
+            rows = rows.join(F.broadcast(keys), F.col(column) == F.col(known), "left")
+            rules.append(("orphan", column, F.col(column).isNotNull() & F.col(known).isNull()))
+    return rule_counts(table, rows, rules)
 
 
 def orphan_counts(child_table: str, child: DataFrame, column: str,
@@ -245,14 +256,8 @@ def date_order_counts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     joined = shipments.select("order_id", "ship_date", "estimated_delivery", "actual_delivery").join(
         orders.select("order_id", "order_date"), "order_id", "left")
     ship = F.col("ship_date")
-    counts = joined.agg(
-        F.count_if(ship < F.col("order_date")).alias(DATE_RULES[0]),
-        F.count_if(F.col("estimated_delivery") < ship).alias(DATE_RULES[1]),
-        F.count_if(F.col("actual_delivery") < ship).alias(DATE_RULES[2]),
-    )
-    return counts.unpivot([], list(DATE_RULES), "rule", "violations").select(
-        F.lit("date_order").alias("check"), F.lit("shipments").alias("table_name"),
-        "rule", "violations")
+    late = (ship < F.col("order_date"), F.col("estimated_delivery") < ship, F.col("actual_delivery") < ship)
+    return rule_counts("shipments", joined, [("date_order", rule, broken) for rule, broken in zip(DATE_RULES, late)])
 
 
 def integrity_counts(counts: list[DataFrame], inventory: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.integrity import align_order_status
+from shelfwise.operators.integrity import status_from_shipments
 from shelfwise.operators.restock import available_inventory
 from shelfwise.schemas import FULFILLED_STATUSES
 from shelfwise.sources.tables import DIMENSION_ROWS, small_table
@@ -19,18 +19,17 @@ def linked_order_view(orders: DataFrame, shoppers: DataFrame, products: DataFram
     reference is unknown. The status is the one its shipments imply. The joins on
     order_id come first and share one partitioning.
     """
-    aligned = align_order_status(orders, shipments).select("order_id", F.col("aligned_status").alias("order_status"))
     sent = shipments.select("order_id", "shipment_id", "warehouse_id", "carrier_id", "shipment_status", "ship_date", "actual_delivery")
     stock = available_inventory(snapshot).select("product_id", "warehouse_id", F.col("available_quantity").alias("available_stock"))
     linked = (
-        orders.drop("order_status").join(aligned, "order_id").join(sent, "order_id", "left")
+        orders.join(status_from_shipments(shipments), "order_id", "left").join(sent, "order_id", "left")
         .join(stock, ["product_id", "warehouse_id"], "left")
         .join(small_table(warehouses.select("warehouse_id", "warehouse_name"), DIMENSION_ROWS), "warehouse_id", "left")
         .join(products.select("product_id", "product_name"), "product_id", "left")
         .join(shoppers.select("customer_id", "customer_name"), "customer_id", "left")
     )
     return linked.select(
-        "order_id", "shipment_id", "order_date", "order_status", "quantity", "customer_id", "customer_name", "product_id",
+        "order_id", "shipment_id", "order_date", F.coalesce("implied_status", "order_status").alias("order_status"), "quantity", "customer_id", "customer_name", "product_id",
         "product_name", "warehouse_id", "warehouse_name", "carrier_id", "shipment_status", "ship_date", "actual_delivery",
         "available_stock")
 

@@ -68,16 +68,17 @@ def integrity_report(spark: SparkSession, base: str) -> DataFrame:
     """
     inventory = spark.createDataFrame(K.rule_inventory(), "check string, table_name string, rule string")
     t = {name: read_table(spark, base, name) for name in (*ENTITY_TABLES, *FEEDS)}
-    counts = [K.required_counts(name, df) for name, df in t.items()]
+    small = K.small_parents(t)
+    few = {name: t[name] for name, is_small in small.items() if is_small}
+    counts = [K.scan_counts(name, df, few) for name, df in t.items()]
     counts.append(duplicate_key_violations(spark, base).groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).alias("violations")).select(F.lit("duplicate").alias("check"),
                                                        "table_name", "rule", "violations"))
     counts.append(enum_violations(spark, base).groupBy("table_name", "column").agg(
         F.count(F.lit(1)).alias("violations")).select(
         F.lit("enum").alias("check"), "table_name", F.col("column").alias("rule"), "violations"))
-    small = K.small_parents(t)
-    counts += [K.orphan_counts(child, t[child], col, parent, t[parent], parent_col, small[parent])
-               for child, col, parent, parent_col in K.REFERENCES]
+    counts += [K.orphan_counts(child, t[child], col, parent, t[parent], parent_col, False)
+               for child, col, parent, parent_col in K.REFERENCES if parent not in few]
     counts.append(K.date_order_counts(t["shipments"], t["order_book"]))
     return K.integrity_counts(counts, inventory)
 

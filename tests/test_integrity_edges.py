@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from shelfwise.operators import integrity as K
+from shelfwise.plans.integrity import integrity_report
 from shelfwise.schemas import SCHEMAS
+from tests.conftest import same_rows, spark_rows
 
 D = date(2026, 6, 1)
 
@@ -79,3 +81,9 @@ def test_reconciliation_labels(spark):
     assert sorted(tuple(r) for r in reconciliation_summary(only_matches).collect()) == [
         ("Match", 1), ("No Shipment", 0)]
     assert [tuple(r) for r in status_match_counts(only_matches).collect()] == [("Match", 1)]
+
+
+def test_the_report_is_the_same_when_no_parent_is_small(spark, odd_dir, monkeypatch):
+    in_one_scan = spark_rows(integrity_report(spark, odd_dir))
+    monkeypatch.setattr(K, "PARENT_KEY_ROWS", 0)
+    assert same_rows(spark_rows(integrity_report(spark, odd_dir)), in_one_scan)
