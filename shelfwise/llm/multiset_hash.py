@@ -30,23 +30,26 @@ def exact_places(text: Column) -> Column:
     return F.array(*(summed(seed) for seed in range(EXACT_PLACES)))
 
 
-def word_pairs(text: Column) -> Column:
-    """A place for each pair of neighbouring words; a paragraph's ends count as words, so none spans two."""
+def marked_words(text: Column) -> Column:
+    """Hashes of all words; a paragraph's ends count as words, so no pair of neighbours spans two paragraphs."""
     marked = F.concat(F.lit("\n "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" \n"))
-    words = F.transform(F.split(marked, " ", -1), lambda w: F.hash(w))
-    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.pmod(F.hash(a, b), F.lit(PAIR_PLACES)))
+    return F.transform(F.split(marked, " ", -1), lambda w: F.hash(w))
 
 
 def add_fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
-    """``keys`` with the ``exact`` and ``pairs`` vectors of each row's text; the keys must tell rows apart."""
-    counts = (
-        texts.select(*keys, exact_places(F.col(text_col)).alias("exact"), word_pairs(F.col(text_col)).alias("places"))
-        .select(*keys, "exact", F.explode("places").alias("place"))
-        .groupBy(*keys, "exact", "place").agg(F.pmod(F.count("*"), F.lit(PAIR_MODULUS)).cast("int").alias("n"))
-    )
-    counted = counts.groupBy(*keys, "exact").agg(F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("by_place"))
-    places = F.transform(F.sequence(F.lit(0), F.lit(PAIR_PLACES - 1)), lambda k: F.coalesce(F.try_element_at("by_place", k), F.lit(0)))
-    return counted.select(*keys, "exact", places.alias("pairs"))
+    """``keys`` with the ``exact`` and ``pairs`` vectors of each row's text; rows without a text are left out.
+
+    Each row is worked out by itself, so rows are neither grouped nor moved, and a
+    task holds the words of one text at a time.
+    """
+    words = texts.where(F.col(text_col).isNotNull()).select(
+        *keys, exact_places(F.col(text_col)).alias("exact"), marked_words(F.col(text_col)).alias("words"))
+    place = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.pmod(F.hash(a, b), F.lit(PAIR_PLACES)))
+    # With every place put in once more, each one's run in the sorted array has a start.
+    places = words.select(*keys, "exact", F.sort_array(F.concat(place, F.sequence(F.lit(0), F.lit(PAIR_PLACES)))).alias("places"))
+    starts = [F.array_position("places", F.lit(k)) for k in range(PAIR_PLACES + 1)]
+    counts = F.array(*(F.pmod(end - start - 1, F.lit(PAIR_MODULUS)).cast("int") for start, end in zip(starts, starts[1:])))
+    return places.select(*keys, "exact", counts.alias("pairs"))
 
 
 def _with_paragraph(exact: Column, pairs: Column, paragraph: Column, sign: int) -> tuple[Column, Column]:

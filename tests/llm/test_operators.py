@@ -258,6 +258,16 @@ def test_fingerprints_ignore_paragraph_order(spark):
     assert found[1] == found[2] and len(set(found.values())) == 3
 
 
+def test_fingerprints_neither_group_nor_move_rows(spark):
+    text = "to be or not to be " * 40
+    rows = spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id long, text string")
+    prints = multiset_hash.add_fingerprints(rows, ["doc_id"], "text")
+    plan = prints._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    one, two = prints.collect()
+    assert one == two and sum(one.pairs) == len(f"\n {text} \n".split(" "))
+
+
 def test_paragraphs_can_be_put_in_and_taken_out(spark):
     paragraphs = ["one two  three", "", " four", "five", "one two  three"]
     rows = [(k, "\n".join(paragraphs[:k] + paragraphs[k + 1:]), p) for k, p in enumerate(paragraphs)] + [(9, "\n".join(paragraphs), None)]
