@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.integrity import status_from_shipments
 from shelfwise.operators.restock import available_inventory
 from shelfwise.schemas import FULFILLED_STATUSES
 from shelfwise.sources.tables import DIMENSION_ROWS, small_table
@@ -16,17 +15,23 @@ def linked_order_view(orders: DataFrame, shoppers: DataFrame, products: DataFram
     """Each order with each of its shipments, names, and the stock left where it ships from.
 
     Orders without shipments stay once. Names and stock are NULL where the
-    reference is unknown. The status is the one its shipments imply. The joins on
-    order_id come first and share one partitioning.
+    reference is unknown. The status is the one its shipments imply: Delivered if
+    all are, else Shipped. The orders get their customers while they are narrow,
+    and the wide rows move once, by product: its stock comes as one array with an
+    entry per warehouse.
     """
-    sent = shipments.select("order_id", "shipment_id", "warehouse_id", "carrier_id", "shipment_status", "ship_date", "actual_delivery")
-    stock = available_inventory(snapshot).select("product_id", "warehouse_id", F.col("available_quantity").alias("available_stock"))
+    delivered = F.coalesce(F.col("shipment_status") == "Delivered", F.lit(False))
+    implied = F.when(F.bool_and(delivered).over(Window.partitionBy("order_id")), "Delivered").otherwise("Shipped")
+    sent = shipments.where("order_id IS NOT NULL").select(
+        "order_id", "shipment_id", "warehouse_id", "carrier_id", "shipment_status", "ship_date", "actual_delivery", implied.alias("implied_status"))
+    stock = available_inventory(snapshot).groupBy("product_id").agg(
+        F.collect_list(F.struct("warehouse_id", F.col("available_quantity").alias("available_stock"))).alias("stocks"))
+    here = F.filter("stocks", lambda s: s["warehouse_id"] == F.col("warehouse_id"))
     linked = (
-        orders.join(status_from_shipments(shipments), "order_id", "left").join(sent, "order_id", "left")
-        .join(stock, ["product_id", "warehouse_id"], "left")
+        orders.join(shoppers.select("customer_id", "customer_name"), "customer_id", "left").join(sent, "order_id", "left")
+        .join(products.select("product_id", "product_name"), "product_id", "left").join(stock, "product_id", "left")
+        .select("*", F.explode_outer(here["available_stock"]).alias("available_stock")).drop("stocks")
         .join(small_table(warehouses.select("warehouse_id", "warehouse_name"), DIMENSION_ROWS), "warehouse_id", "left")
-        .join(products.select("product_id", "product_name"), "product_id", "left")
-        .join(shoppers.select("customer_id", "customer_name"), "customer_id", "left")
     )
     return linked.select(
         "order_id", "shipment_id", "order_date", F.coalesce("implied_status", "order_status").alias("order_status"), "quantity", "customer_id", "customer_name", "product_id",
