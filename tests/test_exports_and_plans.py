@@ -171,3 +171,20 @@ def test_large_parents_give_the_same_orphans(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(checks, "PARENT_KEY_ROWS", 0)
     monkeypatch.setattr(carriers, "DIMENSION_ROWS", 0)
     assert all(same_rows(spark_rows(job(spark, odd_dir)), rows) for job, rows in zip(jobs, small))
+
+
+def test_linked_view_moves_its_wide_rows_once(spark, small_dir):
+    from shelfwise.operators.order_views import linked_order_view
+    from shelfwise.sources.tables import read_table
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        view = linked_order_view(*(read_table(spark, small_dir, t) for t in (
+            "order_book", "shoppers", "products", "shipments", "warehouses", "stock_snapshot")))
+        plan = view._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    # Each of the five tables that are not broadcast moves once, and the joined rows by order and by product.
+    assert plan.count("Exchange hashpartitioning") == 7
