@@ -336,6 +336,19 @@ def test_network_finds_credentials_that_no_pattern_knows(spark):
     assert np.mean([bool(secrets.find_secrets(t, net)) for t in texts[900:]]) <= 0.02
 
 
+def test_network_learns_from_every_text(spark):
+    # All credentials are made up for the test.
+    texts = [prose(60) + " /wiki/" + "-".join(draw.choices(WORDS, k=6)) for _ in range(1200)]
+    table = spark.createDataFrame(list(enumerate(texts[:900])), "doc_id long, text string")
+    among_others = spark.range(1000, 61_000).select("id", F.lit("").alias("text")).union(table).repartition(9)
+    net = secrets.train_secret_network(among_others, group_windows=900)
+    again = secrets.train_secret_network(table.repartition(7), group_windows=900)
+    assert (net.filters == again.filters).all() and net.threshold == again.threshold
+    fresh = [secrets.with_credential(t) for t in texts[900:]]
+    assert np.mean([any(a < end and start < b for _, a, b in secrets.find_secrets(t, net)) for t, start, end in fresh]) >= 0.9
+    assert np.mean([bool(secrets.find_secrets(t, net)) for t in texts[900:]]) <= 0.02
+
+
 def test_threshold_keeps_the_wanted_recall_on_labels_hard_to_tell_apart():
     # Secrets are one in ten of windows that all look alike, so every score is low.
     made = ["id " + "".join(draw.choices("0123456789abcdef", k=20)) for _ in range(800)]
