@@ -5,8 +5,8 @@ date order are rules of the entity tables that the stores holding them do not
 enforce; these jobs find every row that breaks one, so a data team can count,
 quarantine or fix them.
 
-Scale: each check is one scan of its table. Key checks aggregate partially
-before the shuffle. Foreign-key checks broadcast the parent keys when the
+Scale: each check is one scan of its table. Key checks deal large tables over
+as many tasks as their rows ask for. Foreign-key checks broadcast the parent keys when the
 parent is provably small and anti-join the child in one map-side scan; for a
 large parent they reduce the child column to its distinct values, anti-join
 those with the parent keys, and only then pick the child rows holding a
@@ -26,7 +26,7 @@ from shelfwise.schemas import (
     ENTITY_TABLES, FEEDS, ORDER_STATUSES, PRIMARY_KEYS, SCHEMAS, SERVICE_LEVELS, SHIPMENT_STATUSES,
 )
 from shelfwise.sources.exports import run_together
-from shelfwise.sources.tables import has_at_most
+from shelfwise.sources.tables import has_at_most, tasks_for
 
 # Columns the data model lets be NULL.
 OPTIONAL_COLUMNS = {("shipments", "actual_delivery")}
@@ -110,11 +110,19 @@ def required_violations(table: str, df: DataFrame) -> DataFrame:
                          F.explode(missing).alias("column"))
 
 
-def duplicate_key_violations(table: str, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Values of a key held by two or more rows: (table_name, rule, value, occurrences)."""
+def duplicate_key_violations(table: str, df: DataFrame, columns: tuple[str, ...], tasks: int | None = None) -> DataFrame:
+    """Values of a key held by two or more rows: (table_name, rule, value, occurrences).
+
+    Nearly all values differ, so grouping holds about one entry per row. ``tasks``
+    may carry an earlier count of the tasks that have to share them.
+    """
     present = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in columns))
+    keys = df.filter(present).select(*columns)
+    tasks = tasks or tasks_for(df)
+    if tasks > 1:
+        keys = keys.repartition(tasks, *columns)
     return (
-        df.filter(present).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
+        keys.groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
         .select(F.lit(table).alias("table_name"), F.lit(",".join(columns)).alias("rule"),
                 F.concat_ws("|", *(F.col(c).cast("string") for c in columns)).alias("value"),
@@ -241,6 +249,12 @@ def orphan_counts(child_table: str, child: DataFrame, column: str,
         F.lit(column).alias("rule"), "violations")
 
 
+def key_tasks(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """For every table with a unique key, how many tasks have to share its keys; the tables are counted together."""
+    names = sorted({name for name, _ in UNIQUE_RULES})
+    return dict(zip(names, run_together([lambda t=tables[name]: tasks_for(t) for name in names])))
+
+
 def small_parents(tables: dict[str, DataFrame]) -> dict[str, bool]:
     """For every parent of a foreign key, whether it is small enough to broadcast its keys.
 

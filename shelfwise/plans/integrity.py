@@ -28,8 +28,9 @@ def required_value_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_key_violations(spark: SparkSession, base: str) -> DataFrame:
     """Values of primary keys and unique columns held by more than one row."""
-    return _union([K.duplicate_key_violations(t, read_table(spark, base, t), cols)
-                   for t, cols in K.UNIQUE_RULES])
+    t = {name: read_table(spark, base, name) for name in ENTITY_TABLES}
+    tasks = K.key_tasks(t)
+    return _union([K.duplicate_key_violations(name, t[name], cols, tasks[name]) for name, cols in K.UNIQUE_RULES])
 
 
 def enum_violations(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from shelfwise.operators import integrity as K
 from shelfwise.plans.integrity import integrity_report
 from shelfwise.schemas import SCHEMAS
+from shelfwise.sources import tables
 from tests.conftest import same_rows, spark_rows
 
 D = date(2026, 6, 1)
@@ -87,3 +88,16 @@ def test_the_report_is_the_same_when_no_parent_is_small(spark, odd_dir, monkeypa
     in_one_scan = spark_rows(integrity_report(spark, odd_dir))
     monkeypatch.setattr(K, "PARENT_KEY_ROWS", 0)
     assert same_rows(spark_rows(integrity_report(spark, odd_dir)), in_one_scan)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_keys_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    # made-up shoppers: two of them have the same address
+    shoppers = spark.createDataFrame([(f"U{k}", "Ann", f"a{max(k, 1)}@mail.example", D) for k in range(95)], SCHEMAS["shoppers"])
+    found = K.duplicate_key_violations("shoppers", shoppers, ("email",))
+    assert spark_rows(found) == [("shoppers", "email", "a1@mail.example", 2)]
+    assert "hashpartitioning(email" in _plan(found) and ", 10), REPARTITION_BY_NUM" in _plan(found)
