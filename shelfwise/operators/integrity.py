@@ -5,13 +5,11 @@ date order are rules of the entity tables that the stores holding them do not
 enforce; these jobs find every row that breaks one, so a data team can count,
 quarantine or fix them.
 
-Scale: each check is one scan of its table. Key checks deal large tables over
-as many tasks as their rows ask for. Foreign-key checks broadcast the parent keys when the
-parent is provably small and anti-join the child in one map-side scan; for a
-large parent they reduce the child column to its distinct values, anti-join
-those with the parent keys, and only then pick the child rows holding a
-missing value, so a hot product or warehouse costs one row per task on the
-way to the join.
+Scale: each check is one scan of its table. Foreign-key checks broadcast the
+parent keys when the parent is provably small and anti-join the child in one
+map-side scan. The keys of larger tables are dealt over as many tasks as their
+number asks for, so what one task holds in memory does not grow with the tables.
+Rows pass by these keys as a stream: a hot product costs time, not memory.
 """
 
 from __future__ import annotations
@@ -147,19 +145,18 @@ def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: st
 
     A parent of at most PARENT_KEY_ROWS rows (checked by counting no more than
     that) has its keys broadcast, and the child is anti-joined in one map-side
-    scan without a shuffle. A larger parent is handled in two steps: distinct
-    child values are anti-joined with the parent keys, and the child rows
-    holding a missing value are then picked by a semi-join, so a hot value
-    reaches the first join as a single row.
+    scan without a shuffle. The keys of a larger parent are dealt over tasks
+    that hash their part of them and let the child rows pass, without sorting.
     """
     present = child.filter(F.col(column).isNotNull()).withColumn("value", F.col(column))
-    keys = parent.select(F.col(parent_column).alias("value")).distinct()
+    keys = parent.select(F.col(parent_column).alias("value"))
     if parent_is_small is None:
         parent_is_small = has_at_most(parent, PARENT_KEY_ROWS)
     if parent_is_small:
-        return present.join(F.broadcast(keys), "value", "left_anti")
-    missing = present.select("value").distinct().join(keys, "value", "left_anti")
-    return present.join(missing, "value", "left_semi")
+        return present.join(F.broadcast(keys.distinct()), "value", "left_anti")
+    tasks = tasks_for(child, parent)
+    return present.repartition(tasks, "value").join(
+        keys.repartition(tasks, "value").hint("shuffle_hash"), "value", "left_anti")
 
 
 def orphan_references(child_table: str, child: DataFrame, column: str,

@@ -101,3 +101,12 @@ def test_more_keys_are_shared_by_more_tasks(spark, monkeypatch):
     found = K.duplicate_key_violations("shoppers", shoppers, ("email",))
     assert spark_rows(found) == [("shoppers", "email", "a1@mail.example", 2)]
     assert "hashpartitioning(email" in _plan(found) and ", 10), REPARTITION_BY_NUM" in _plan(found)
+
+
+def test_keys_of_large_parents_are_shared_by_more_tasks_and_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    products = spark.createDataFrame([(f"P{k}", "Pen", "Office", None) for k in range(95)], SCHEMAS["products"])
+    orders = spark.createDataFrame([(f"O{k}", "U1", f"P{k}" if k else None, D, "Pending", 1) for k in range(97)], SCHEMAS["order_book"])
+    found = K.orphan_references("order_book", orders, "product_id", "products", products, "product_id", False)
+    assert sorted(spark_rows(found)) == [("order_book", "product_id", f"O{k}", f"P{k}") for k in (95, 96)]
+    assert _plan(found).count(", 10), REPARTITION_BY_NUM") >= 2 and "SortMergeJoin" not in _plan(found)
