@@ -229,6 +229,14 @@ def test_reparameterised_questions_are_found(spark, nothing):
     assert decontamination.contaminated(spark, nothing, bench).count() == 0
 
 
+def test_windows_of_texts_in_a_row_are_those_of_each_text():
+    codes, kinds, parts = np.arange(1, 13, dtype=np.uint64) << np.uint64(4), np.zeros(12, np.int8), np.array([7, 2, 3])
+    places, lengths, hashes = decontamination.windows(codes, kinds, parts, 5)
+    assert places.tolist() == [0, 1, 2, 7, 9] and lengths.tolist() == [5, 5, 5, 2, 3]
+    alone = [decontamination.windows(codes[a:b], kinds[a:b], np.array([b - a]), 5)[2].tolist() for a, b in ((0, 7), (7, 9), (9, 12))]
+    assert hashes.tolist() == sum(alone, [])
+
+
 def test_changed_names_may_open_sentences_and_have_more_words(spark):
     apples = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
     train = "A train leaves Boston at 40 km per hour and reaches Denver after 12 hours, how far did the train from Boston go"
